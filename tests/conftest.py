@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import tempfile
@@ -57,6 +58,8 @@ def _norm(value):
         if math.isnan(value):
             return None
         return round(value, 6)
+    if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
+        return pd.Timestamp(value).isoformat()
     if isinstance(value, pd.Timestamp):
         if value is pd.NaT:
             return None

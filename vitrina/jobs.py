@@ -18,7 +18,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrina.operators import merge, reports
+from vitrina.operators import analytics, feed, merge, reports
 from vitrina.schemas import CATALOG_TABLES
 from vitrina.session import work_folder
 from vitrina.sources.catalog import Catalog
@@ -128,3 +128,124 @@ def category_delete_cascade(spark: SparkSession, root: str) -> DataFrame:
     frames = merge.category_delete_cascade(c.category, c.page, c.product, c.size,
                                            c.removal_request)
     return _commit(spark, root, "category_delete_cascade", frames).read("removed")
+
+
+# -- export feed ------------------------------------------------------------
+
+def _feed(c: Catalog, category_ids: DataFrame | None = None, gender=FEED_GENDER,
+          course=FEED_COURSE, margin=FEED_MARGIN) -> DataFrame:
+    return feed.shop_feed(c.category, c.page, c.product, c.size, category_ids,
+                          gender, course, margin)
+
+
+def shop_feed(spark: SparkSession, root: str) -> DataFrame:
+    """The ordered import feed of every category, with the default form values."""
+    return feed.ordered(_feed(_catalog(spark, root)))
+
+
+def feed_parent_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Parent-row values of every product in the feed."""
+    c = _catalog(spark, root)
+    facts = feed.product_facts(c.product, c.page, c.size, FEED_COURSE, FEED_MARGIN)
+    return feed.feed_parent_rows(facts, FEED_GENDER)
+
+
+def feed_variant_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Variant-row values of every product in the feed, numbered per product."""
+    c = _catalog(spark, root)
+    facts = feed.product_facts(c.product, c.page, c.size, FEED_COURSE, FEED_MARGIN)
+    return feed.feed_variant_rows(facts)
+
+
+def feed_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Products and feed rows per category."""
+    c = _catalog(spark, root)
+    return feed.feed_row_counts(c.category, c.page, c.product, c.size)
+
+
+def product_size_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per product: size rows, variants, stock and the sorted size list."""
+    c = _catalog(spark, root)
+    return feed.product_size_summary(c.product, c.size)
+
+
+# -- prices and catalog analytics ---------------------------------------------
+
+def product_price_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored price repriced into roubles, with conversion failures flagged."""
+    return analytics.product_price_conversion(_catalog(spark, root).product,
+                                              FEED_COURSE, FEED_MARGIN)
+
+
+def price_stats_by_category(spark: SparkSession, root: str) -> DataFrame:
+    c = _catalog(spark, root)
+    return analytics.price_stats_by_category(c.product, c.page, FEED_COURSE, FEED_MARGIN)
+
+
+def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    c = _catalog(spark, root)
+    return analytics.approx_price_quantiles(c.product, c.page, FEED_COURSE, FEED_MARGIN)
+
+
+def currency_mix(spark: SparkSession, root: str) -> DataFrame:
+    c = _catalog(spark, root)
+    return analytics.currency_mix(c.product, c.page)
+
+
+def manufacturer_summary(spark: SparkSession, root: str) -> DataFrame:
+    c = _catalog(spark, root)
+    return analytics.manufacturer_summary(c.product, c.page, c.size)
+
+
+def top_manufacturers(spark: SparkSession, root: str) -> DataFrame:
+    c = _catalog(spark, root)
+    return analytics.top_manufacturers(c.product, c.page)
+
+
+def size_availability_by_category(spark: SparkSession, root: str) -> DataFrame:
+    c = _catalog(spark, root)
+    return analytics.size_availability_by_category(c.product, c.page, c.size)
+
+
+def approx_distinct_links(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_distinct_links(_catalog(spark, root).page)
+
+
+# -- crawl frontier and requests ------------------------------------------------
+
+def listing_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Listing-page URLs to fetch for pending categories."""
+    return analytics.listing_pages(_catalog(spark, root).category)
+
+
+def product_frontier(spark: SparkSession, root: str) -> DataFrame:
+    """Pending product pages still to fetch, and whether a stored fetch exists."""
+    c = _catalog(spark, root)
+    return analytics.product_frontier(c.page, c.product, c.snapshot)
+
+
+def random_page_batch(spark: SparkSession, root: str) -> DataFrame:
+    """A seeded random batch of pending pages to fetch next."""
+    return analytics.random_page_batch(_catalog(spark, root).page, BATCH_SIZE, BATCH_SEED)
+
+
+def stale_products(spark: SparkSession, root: str) -> DataFrame:
+    """Finished products whose page was not fetched for 30 days."""
+    c = _catalog(spark, root)
+    return analytics.stale_products(c.product, c.snapshot, CRAWL_CLOCK)
+
+
+def crawl_daily_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Fetches per day and page kind, with failures."""
+    c = _catalog(spark, root)
+    return analytics.crawl_daily_counts(c.snapshot, c.page, c.category)
+
+
+def seed_acceptance(spark: SparkSession, root: str) -> DataFrame:
+    c = _catalog(spark, root)
+    return analytics.seed_acceptance(c.crawl_request, c.category)
+
+
+def feed_request_params(spark: SparkSession, root: str) -> DataFrame:
+    c = _catalog(spark, root)
+    return analytics.feed_request_params(c.feed_request, c.category)
