@@ -17,10 +17,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vitrina.operators import analytics, feed, merge, reports
+from vitrina.operators import analytics, extract, feed, merge, reports, snapshots
 from vitrina.schemas import CATALOG_TABLES
 from vitrina.session import work_folder
+from vitrina.plans import crawl
 from vitrina.sources.catalog import Catalog
 from vitrina.sources.store import CatalogStore
 
@@ -249,3 +251,135 @@ def seed_acceptance(spark: SparkSession, root: str) -> DataFrame:
 def feed_request_params(spark: SparkSession, root: str) -> DataFrame:
     c = _catalog(spark, root)
     return analytics.feed_request_params(c.feed_request, c.category)
+
+
+# -- stored pages and extraction ----------------------------------------------
+
+def snapshot_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Newest usable stored document per URL."""
+    return snapshots.snapshot_latest(_catalog(spark, root).snapshot)
+
+
+def product_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Product record extracted from each URL's newest stored document."""
+    latest = snapshots.snapshot_latest(_catalog(spark, root).snapshot)
+    return extract.extract_product(latest).select(*extract.PRODUCT_RECORD_COLUMNS)
+
+
+def size_availability(spark: SparkSession, root: str) -> DataFrame:
+    """Size labels of each newest ready product page, with availability."""
+    latest = snapshots.snapshot_latest(_catalog(spark, root).snapshot)
+    return extract.size_labels(extract.extract_product(latest))
+
+
+def category_meta_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Pager and breadcrumb facts of each stored category page."""
+    c = _catalog(spark, root)
+    latest = snapshots.latest_for(c.snapshot, c.category.select("url"))
+    return extract.category_meta(extract.parse_category_pages(latest))
+
+
+def listing_link_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Product links on each URL's newest stored document."""
+    latest = snapshots.snapshot_latest(_catalog(spark, root).snapshot)
+    return extract.listing_links(extract.parse_listing_links(latest))
+
+
+def select_elements(spark: SparkSession, root: str) -> DataFrame:
+    """Every selector of the shop profile matched across all stored documents."""
+    snap = _catalog(spark, root).snapshot.filter("html IS NOT NULL")
+    return extract.select_elements(snap, extract.profile_selectors())
+
+
+# -- crawl stages ---------------------------------------------------------------
+
+def category_enrich(spark: SparkSession, root: str) -> DataFrame:
+    """Enrich pending categories from their newest stored page; returns the new table.
+
+    Categories whose page failed to parse are written to ``enrich_failures``
+    in the same version and stay pending.
+    """
+    c = _catalog(spark, root)
+    table, failures = crawl.enrich(c.category, c.snapshot, CRAWL_CLOCK)
+    store = _commit(spark, root, "category_enrich",
+                    {"category": table, "enrich_failures": failures})
+    return store.read("category")
+
+
+def link_discovery(spark: SparkSession, root: str) -> DataFrame:
+    """Add product links of stored listing pages as pending pages; returns the new table."""
+    c = _catalog(spark, root)
+    table = crawl.discover(c.category, c.page, c.snapshot, CRAWL_CLOCK)
+    return _commit(spark, root, "link_discovery", {"page": table}).read("page")
+
+
+def _ingest_version(spark: SparkSession, root: str, job: str):
+    c = _catalog(spark, root)
+    result = crawl.ingest(c.page, c.product, c.size, c.snapshot, CRAWL_CLOCK)
+    return _commit(spark, root, job, {"product": result.product, "size": result.size,
+                                      "page": result.page})
+
+
+def product_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert products from stored pages of pending pages; sizes and pages in the same version."""
+    return _ingest_version(spark, root, "product_ingest").read("product")
+
+
+def size_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """The size table after ingest, keyed by the product's (page_id, url) and label."""
+    store = _ingest_version(spark, root, "size_ingest")
+    product = store.read("product").select(F.col("id").alias("product_id"), "page_id", "url")
+    return store.read("size").join(product, "product_id").select(
+        "page_id", "url", "value", "available")
+
+
+def page_done_marking(spark: SparkSession, root: str) -> DataFrame:
+    """The page table after ingest marks stored pages done."""
+    return _ingest_version(spark, root, "page_done_marking").read("page")
+
+
+def _tables(c: Catalog) -> crawl.CatalogTables:
+    return crawl.CatalogTables(c.category, c.page, c.product, c.size)
+
+
+def catalog_build(spark: SparkSession, root: str) -> DataFrame:
+    """One crawl pass (enrich, discover, ingest) committed as one version.
+
+    Returns the per-table row counts of the new version.
+    """
+    c = _catalog(spark, root)
+    tables = crawl.crawl_pass(_tables(c), c.snapshot, CRAWL_CLOCK)
+    store = _commit(spark, root, "catalog_build", tables.as_dict())
+    return _version_summary(spark, store, 1)
+
+
+def catalog_build_fixpoint(spark: SparkSession, root: str, max_passes: int = 50) -> DataFrame:
+    """Repeat crawl passes until one changes nothing; one version per pass.
+
+    Returns the row counts of the final version and the number of passes.
+    """
+    c = _catalog(spark, root)
+    store = _store(spark, root, "catalog_build_fixpoint")
+    tables = _tables(c)
+    prints = {n: crawl.fingerprint(t) for n, t in tables.as_dict().items()}
+    passes = 0
+    while passes < max_passes:
+        passes += 1
+        store.commit(crawl.crawl_pass(tables, c.snapshot, CRAWL_CLOCK).as_dict())
+        written = store.catalog()
+        tables = _tables(written)
+        new_prints = {n: crawl.fingerprint(t) for n, t in tables.as_dict().items()}
+        if new_prints == prints:
+            break
+        prints = new_prints
+    return _version_summary(spark, store, passes)
+
+
+def _version_summary(spark: SparkSession, store, passes: int) -> DataFrame:
+    frames = [store.read(name).agg(F.count(F.lit(1)).alias("rows"))
+              .select(F.lit(name).alias("table_name"), "rows") for name in CATALOG_TABLES]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out.select("table_name", "rows", F.lit(store.version()).alias("version"),
+                      F.lit(passes).alias("passes"))
