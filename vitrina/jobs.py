@@ -19,7 +19,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.operators import analytics, extract, feed, merge, reports, snapshots
+from vitrina.operators import (analytics, audit, extract, feed, history, merge, quarantine,
+                               reports, snapshots)
 from vitrina.schemas import CATALOG_TABLES
 from vitrina.session import work_folder
 from vitrina.plans import crawl
@@ -383,3 +384,51 @@ def _version_summary(spark: SparkSession, store, passes: int) -> DataFrame:
         out = out.unionByName(f)
     return out.select("table_name", "rows", F.lit(store.version()).alias("version"),
                       F.lit(passes).alias("passes"))
+
+
+# -- histories, drift and data quality -------------------------------------------
+
+def price_history(spark: SparkSession, root: str) -> DataFrame:
+    """Price changes of each product page over its stored fetches."""
+    c = _catalog(spark, root)
+    return history.price_history(history.parsed_fetches(c.snapshot, c.page))
+
+
+def availability_history(spark: SparkSession, root: str) -> DataFrame:
+    """Availability changes of each size label over a page's stored fetches."""
+    c = _catalog(spark, root)
+    return history.availability_history(history.parsed_fetches(c.snapshot, c.page))
+
+
+def product_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Stored products that differ from their newest ready page."""
+    c = _catalog(spark, root)
+    return history.product_changes(c.product, c.snapshot)
+
+
+def snapshot_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Flag unusable stored fetches and write them to a quarantine table."""
+    c = _catalog(spark, root)
+    classified = quarantine.classify_snapshots(c.snapshot, c.page, FEED_COURSE, FEED_MARGIN)
+    flagged = quarantine.snapshot_quarantine(classified)
+    store = CatalogStore(spark, work_folder(spark, "snapshot_quarantine"))
+    store.commit({"quarantine": flagged})
+    return store.read("quarantine")
+
+
+def constraint_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Violations of the catalog's key, not-null and length rules."""
+    c = _catalog(spark, root)
+    return audit.constraint_audit({name: c.table(name) for name in CATALOG_TABLES})
+
+
+def ingest_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Pending pages per category by what ingest can do with them now."""
+    c = _catalog(spark, root)
+    return crawl.ingest_backlog(c.page, c.product, c.snapshot)
+
+
+def discovery_yield(spark: SparkSession, root: str) -> DataFrame:
+    """Listing pages stored and links found per pending category."""
+    c = _catalog(spark, root)
+    return crawl.discovery_yield(c.category, c.page, c.snapshot)
