@@ -23,7 +23,7 @@ from vitrina.operators import (analytics, audit, extract, feed, history, merge,
                                reports, snapshots)
 from vitrina.schemas import CATALOG_TABLES
 from vitrina.session import work_folder
-from vitrina.plans import crawl
+from vitrina.plans import crawl, export
 from vitrina.sources.catalog import Catalog
 from vitrina.sources.store import CatalogStore
 
@@ -146,6 +146,20 @@ def shop_feed(spark: SparkSession, root: str) -> DataFrame:
     return feed.ordered(_feed(_catalog(spark, root)))
 
 
+def shop_feed_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Write every category's feed as one CSV file; returns (category_id, file, rows)."""
+    path = work_folder(spark, "shop_feed_csv")
+    export.write_feed_csv(_feed(_catalog(spark, root)), path)
+    return export.feed_files(spark, path)
+
+
+def feed_request_exports(spark: SparkSession, root: str) -> DataFrame:
+    """The feed of every export form request, with its own rate, margin and gender."""
+    c = _catalog(spark, root)
+    rows = export.request_exports(c.feed_request, c.category, c.page, c.product, c.size)
+    return rows.orderBy("request_no", F.col("product_id").asc_nulls_first(), "row_seq")
+
+
 def feed_parent_rows(spark: SparkSession, root: str) -> DataFrame:
     """Parent-row values of every product in the feed."""
     c = _catalog(spark, root)

@@ -87,14 +87,23 @@ def _size_list(sizes: Column) -> Column:
 def product_facts(product: DataFrame, page: DataFrame, size: DataFrame,
                   course: float | Column = 1.0, margin: float | Column = 0.0) -> DataFrame:
     """One row per product with an existing page: the values its feed rows share."""
-    prods = category_products(product, page)
+    return facts_of(category_products(product, page), size, course, margin)
+
+
+def facts_of(prods: DataFrame, size: DataFrame, course: float | Column = 1.0,
+             margin: float | Column = 0.0, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Feed values of product rows that already carry their ``category_id``.
+
+    ``course`` and ``margin`` may be columns of ``prods`` (one export request
+    per row); ``carry`` names further columns to keep.
+    """
     joined = prods.join(sizes_per_product(size).withColumnRenamed("product_id", "id"), "id", "left")
     price, price_error = convert_price("price_cleaned", course, margin)
     qname = sanitize_quotes("name")
     sizes = F.coalesce(F.col("sizes"), F.array().cast(
         "array<struct<missing:boolean,value:string,available:boolean>>"))
     return joined.select(
-        "category_id", F.col("id").alias("product_id"),
+        *carry, "category_id", F.col("id").alias("product_id"),
         qname.alias("q_name"),
         sanitize_quotes("colors").alias("q_colors"),
         sanitize_quotes("description_html").alias("q_description_html"),
@@ -186,7 +195,8 @@ def _row_columns(kind: Column, seq: Column, value: Column, available: Column,
     return [cells.get(name, empty).alias(name) for name in FEED_COLUMNS]
 
 
-def product_feed_rows(facts: DataFrame, gender: str | Column = "") -> DataFrame:
+def product_feed_rows(facts: DataFrame, gender: str | Column = "",
+                      carry: tuple[str, ...] = ()) -> DataFrame:
     """Parent, variant and separator rows of every product, with order keys."""
     gender = gender if isinstance(gender, Column) else F.lit(gender)
     sizes = F.col("sizes")
@@ -207,14 +217,14 @@ def product_feed_rows(facts: DataFrame, gender: str | Column = "") -> DataFrame:
     exploded = facts.select("*", F.explode(rows).alias("_r"))
     r = F.col("_r")
     return exploded.select(
-        "category_id", "product_id", r["seq"].alias("row_seq"),
+        *carry, "category_id", "product_id", r["seq"].alias("row_seq"),
         *_row_columns(r["kind"], r["seq"], r["value"], r["available"], gender),
         F.when(r["kind"] == "separator", F.lit(False)).otherwise(F.col("price_error"))
         .alias("price_error"))
 
 
-def preamble_rows(categories: DataFrame) -> DataFrame:
-    """The three rows that open each category's feed."""
+def preamble_rows(categories: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """The three rows that open each category's feed (``categories`` has ``id``)."""
     def row(seq: int, cells: dict[int, str]) -> Column:
         values = [F.lit(cells.get(i, "")).alias(name) for i, name in enumerate(FEED_COLUMNS, 1)]
         return F.struct(F.lit(seq).alias("row_seq"), *values)
@@ -222,8 +232,8 @@ def preamble_rows(categories: DataFrame) -> DataFrame:
     header = row(0, dict(enumerate(HEADER_LABELS, 1)))
     rows = [header] + [row(k, {1: first, 23: link})
                        for k, (first, link) in enumerate(PLACEHOLDER_ROWS, 1)]
-    out = categories.select(F.col("id").alias("category_id"), F.inline(F.array(*rows)))
-    return out.select("category_id", F.lit(None).cast("bigint").alias("product_id"),
+    out = categories.select(*carry, F.col("id").alias("category_id"), F.inline(F.array(*rows)))
+    return out.select(*carry, "category_id", F.lit(None).cast("bigint").alias("product_id"),
                       "row_seq", *FEED_COLUMNS, F.lit(False).alias("price_error"))
 
 
