@@ -446,3 +446,78 @@ def discovery_yield(spark: SparkSession, root: str) -> DataFrame:
     """Listing pages stored and links found per pending category."""
     c = _catalog(spark, root)
     return crawl.discovery_yield(c.category, c.page, c.snapshot)
+
+
+# -- streams (run over the stored fetches until caught up) ------------------------
+
+def _snapshot_source(root: str) -> str:
+    return f"{root.rstrip('/')}/snapshot.parquet*"
+
+
+def stream_category_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Category metadata kept current from streamed fetches; the final table."""
+    from vitrina.streaming import catalog as streams
+    query, store = streams.category_refresh(
+        spark, _snapshot_source(root), root, work_folder(spark, "stream_category_refresh"),
+        CRAWL_CLOCK)
+    query.awaitTermination()
+    return store.read("category")
+
+
+def stream_link_discovery(spark: SparkSession, root: str) -> DataFrame:
+    """Pages added once per (category, url) from streamed listing pages; the final table."""
+    from vitrina.streaming import catalog as streams
+    query, store = streams.link_discovery(
+        spark, _snapshot_source(root), root, work_folder(spark, "stream_link_discovery"),
+        CRAWL_CLOCK)
+    query.awaitTermination()
+    return store.read("page")
+
+
+def stream_product_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Products drained from streamed product pages; the final product table."""
+    from vitrina.streaming import catalog as streams
+    query, store = streams.product_ingest(
+        spark, _snapshot_source(root), root, work_folder(spark, "stream_product_ingest"),
+        CRAWL_CLOCK)
+    query.awaitTermination()
+    return store.read("product")
+
+
+def stream_catalog_build(spark: SparkSession, root: str) -> DataFrame:
+    """Enrich, discover and ingest over one stream; row counts of the last version."""
+    from vitrina.streaming import catalog as streams
+    query, store = streams.catalog_build(
+        spark, _snapshot_source(root), root, work_folder(spark, "stream_catalog_build"),
+        CRAWL_CLOCK)
+    query.awaitTermination()
+    return _version_summary(spark, store, store.version())
+
+
+def stream_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Progress counts refreshed from the catalog's committed versions; the final table."""
+    from vitrina.streaming import monitor
+    catalog = _store(spark, root, "stream_progress_catalog")
+    query, store = monitor.progress(spark, catalog.root, work_folder(spark, "stream_progress"),
+                                    trigger=None)
+    query.awaitTermination()
+    return store.read("progress")
+
+
+def stream_price_history(spark: SparkSession, root: str) -> DataFrame:
+    """Price history maintained from streamed fetches; the final table."""
+    from vitrina.streaming import quality
+    query, store = quality.price_history(
+        spark, _snapshot_source(root), root, work_folder(spark, "stream_price_history"))
+    query.awaitTermination()
+    return store.read("price_history")
+
+
+def stream_snapshot_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantine kept as fetches stream in; the final flagged rows."""
+    from vitrina.streaming import quality
+    query, store = quality.snapshot_quarantine(
+        spark, _snapshot_source(root), root, work_folder(spark, "stream_snapshot_quarantine"),
+        FEED_COURSE, FEED_MARGIN)
+    query.awaitTermination()
+    return store.read("quarantine")
