@@ -521,3 +521,21 @@ def stream_snapshot_quarantine(spark: SparkSession, root: str) -> DataFrame:
         FEED_COURSE, FEED_MARGIN)
     query.awaitTermination()
     return store.read("quarantine")
+
+
+# -- product matching and classification ----------------------------------------
+
+def near_duplicate_products(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of products whose names and descriptions are nearly the same."""
+    from vitrina.operators import similarity
+    c = _catalog(spark, root)
+    return similarity.near_duplicate_products(c.product, c.page)
+
+
+def product_category_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Category predictions for every labelled product; a fifth is held out."""
+    from vitrina.operators import classify
+    c = _catalog(spark, root)
+    _, predictions = classify.train_and_predict(
+        classify.labelled_products(c.product, c.page, c.category))
+    return predictions
