@@ -57,7 +57,8 @@ def test_groups_match_pairwise(spark):
 
 def test_shingles_expression(spark):
     df = spark.createDataFrame([("A b, c d!",), ("",), ("one two",)], "t string")
-    got = [sorted(r.s) for r in df.select(similarity.shingles(F.col("t")).alias("s")).collect()]
+    w = df.select(similarity.words(F.col("t")).alias("w"))
+    got = [sorted(r.s) for r in w.select(similarity.shingles(F.col("w")).alias("s")).collect()]
     assert got == [["a b c", "b c d"], [], ["one two"]]
 
 

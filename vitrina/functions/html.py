@@ -293,3 +293,46 @@ def inner_html(node: Element, source: str) -> str:
 
 def has_element(root: Element, selector: Selector) -> bool:
     return bool(selector.select(root, first=True))
+
+
+class _FirstMatch(Exception):
+    pass
+
+
+class _AttributeScanner(HTMLParser):
+    def __init__(self, compound: "_Compound", attr: str):
+        super().__init__(convert_charrefs=True)
+        self.compound = compound
+        self.attr = attr
+        self.found: str | None = None
+
+    def handle_starttag(self, tag, attrs):
+        values: dict[str, str] = {}
+        for name, value in attrs:
+            values.setdefault(name, "" if value is None else value)
+        if self.compound.matches(Element(tag, values, None)):
+            self.found = values.get(self.attr, "")
+            raise _FirstMatch()
+
+    handle_startendtag = handle_starttag
+
+
+def first_attribute(source: str, selector: Selector, attr: str) -> str | None:
+    """``attr`` of the first element matching ``selector``, or None without a match.
+
+    A selector of one compound (no combinators, no ``:nth-child``) depends
+    only on the element itself, so the scan stops at the first match instead
+    of building the whole tree.
+    """
+    if len(selector.steps) == 1 and selector.steps[0][1].nth is None:
+        scanner = _AttributeScanner(selector.steps[0][1], attr)
+        try:
+            scanner.feed(source)
+            scanner.close()
+        except _FirstMatch:
+            return scanner.found
+        except Exception:  # a malformed tail ends the scan without a match
+            return None
+        return None
+    found = selector.select(parse(source), first=True)
+    return found[0].attrs.get(attr, "") if found else None

@@ -100,8 +100,7 @@ def _product_record(url: str, html: str | None, after: str | None,
         record["size_labels"] = [H.element_text(e) for e in sel["sizes"].select(root)]
         record["disabled_labels"] = [H.element_text(e) for e in sel["disabled_sizes"].select(root)]
         if after is not None:
-            clicked = sel["main_image"].select(H.parse(after), first=True)
-            record["back_picture"] = clicked[0].attrs.get("src", "") if clicked else ""
+            record["back_picture"] = H.first_attribute(after, sel["main_image"], "src") or ""
     except Exception as exc:  # one bad document must not fail the task
         record["error"] = f"{type(exc).__name__}: {exc}"
     return record

@@ -23,6 +23,10 @@ def build_session(master: str | None = None, app_name: str = "vitrina",
 
     AQE coalesces small shuffles and splits skewed join partitions at run
     time; the session zone is UTC because every stored timestamp is UTC.
+    HTML parsing costs far more CPU per shuffled byte than anything else in
+    these jobs, so coalesced partitions may be as small as 128 KB: small
+    inputs still spread the parse over every core, while large inputs
+    (partitions of many MB) are unaffected.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -31,6 +35,7 @@ def build_session(master: str | None = None, app_name: str = "vitrina",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128KB",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",

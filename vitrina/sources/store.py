@@ -18,7 +18,6 @@ import json
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vitrina.schemas import TABLES
 from vitrina.sources.catalog import Catalog, table_path
@@ -31,6 +30,8 @@ class CatalogStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_log"
+        self._head: dict | None = None
+        self._batches: set[str] | None = None
 
     # -- reading ---------------------------------------------------------
     def _records(self) -> DataFrame | None:
@@ -42,15 +43,23 @@ class CatalogStore:
             return None
 
     def head(self) -> dict | None:
-        """The newest commit record, or None for an empty store."""
+        """The newest commit record, or None for an empty store.
+
+        The store has one writer, so the record is read from the log once and
+        then kept up to date by this object's own commits.
+        """
+        if self._head is not None:
+            return self._head
         records = self._records()
         if records is None:
             return None
-        rows = records.orderBy(F.desc("version")).limit(1).collect()
+        rows = records.select("version", "batch_id", "committed_at", "tables").collect()
         if not rows:
             return None
-        row = rows[0].asDict()
+        self._batches = {r["batch_id"] for r in rows if r["batch_id"]}
+        row = max(rows, key=lambda r: r["version"]).asDict()
         row["tables"] = json.loads(row["tables"])
+        self._head = row
         return row
 
     def version(self) -> int:
@@ -58,10 +67,9 @@ class CatalogStore:
         return -1 if head is None else int(head["version"])
 
     def has_batch(self, batch_id: str) -> bool:
-        records = self._records()
-        if records is None:
+        if self.head() is None:
             return False
-        return records.filter(F.col("batch_id") == batch_id).limit(1).count() > 0
+        return batch_id in (self._batches or set())
 
     def paths(self) -> dict[str, str]:
         head = self.head()
@@ -81,11 +89,14 @@ class CatalogStore:
 
     # -- writing ---------------------------------------------------------
     def _log(self, version: int, batch_id: str | None, tables: dict[str, str]) -> None:
-        record = [(version, batch_id, dt.datetime.now(dt.timezone.utc).isoformat(),
-                   json.dumps(tables, sort_keys=True))]
+        committed = dt.datetime.now(dt.timezone.utc).isoformat()
+        record = [(version, batch_id, committed, json.dumps(tables, sort_keys=True))]
         (self.spark.createDataFrame(
             record, "version LONG, batch_id STRING, committed_at STRING, tables STRING")
          .coalesce(1).write.mode("append").json(self.log_path))
+        self._head = {"version": version, "batch_id": batch_id, "committed_at": committed,
+                      "tables": dict(tables)}
+        self._batches = (self._batches or set()) | ({batch_id} if batch_id else set())
 
     def register(self, sources: dict[str, str], batch_id: str | None = None) -> int:
         """Start (or extend) the store with existing tables, without copying.
