@@ -127,3 +127,31 @@ def test_discovery_yield_law(spark, sf001):
     added = jobs.link_discovery(spark, sf001).toPandas()
     added = added[added.id > page.id.max()].groupby("category_id").size().to_dict()
     assert {k: v for k, v in per_category.items() if v} == added
+
+
+def test_value_changes_across_days(spark):
+    import datetime as dt
+    import random
+
+    from vitrina.operators.history import value_changes
+    rng = random.Random(11)
+    start = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    rows, seen = [], set()
+    for key in ("hot", "a", "b"):
+        count = 400 if key == "hot" else 5
+        for _ in range(count):
+            t = start + dt.timedelta(minutes=rng.randrange(60 * 24 * 20))
+            if (key, t) in seen:
+                continue
+            seen.add((key, t))
+            rows.append((key, t, rng.choice(["x", "y", "y"])))
+    df = spark.createDataFrame(rows, "k string, t timestamp, v string")
+    got = sorted((r.k, r.t, r.v, r.p) for r in value_changes(df, ["k"], "t", "v", "p").collect())
+    want = []
+    for key in ("hot", "a", "b"):
+        prev = None
+        for _, t, v in sorted(r for r in rows if r[0] == key):
+            if prev is None or v != prev:
+                want.append((key, t, v, prev))
+            prev = v
+    assert got == sorted(want)
