@@ -146,7 +146,8 @@ def test_value_changes_across_days(spark):
             seen.add((key, t))
             rows.append((key, t, rng.choice(["x", "y", "y"])))
     df = spark.createDataFrame(rows, "k string, t timestamp, v string")
-    got = sorted((r.k, r.t, r.v, r.p) for r in value_changes(df, ["k"], "t", "v", "p").collect())
+    got = sorted((r.k, r.t.replace(tzinfo=dt.timezone.utc), r.v, r.p)
+                 for r in value_changes(df, ["k"], "t", "v", "p").collect())
     want = []
     for key in ("hot", "a", "b"):
         prev = None
