@@ -69,3 +69,24 @@ def test_category_hierarchy(spark):
     got = {r.path: (r.depth, r.parent, r.categories, r.below)
            for r in reports.category_hierarchy(category).collect()}
     assert got == {"A": (1, None, 1, 4), "A,B": (2, "A", 2, 3), "A,B,C": (3, "A,B", 1, 1)}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_labels_and_price_errors_match_sql(spark, folder):
+    from conftest import data_dir
+    from vitrina.operators import analytics
+    root = data_dir(folder)
+    assert_same(jobs.category_progress_labels(spark, root), duck(root),
+                reports.CATEGORY_PROGRESS_LABELS_SQL)
+    assert_same(jobs.product_price_errors(spark, root), duck(root),
+                analytics.product_price_errors_sql(90.0, 500.0))
+
+
+def test_split_counts_agree_with_progress(spark, sf001):
+    page = spark.read.parquet(f"{sf001}/page.parquet")
+    product = spark.read.parquet(f"{sf001}/product.parquet")
+    progress = {r.category_id: (r.done, r.total) for r in reports.category_progress(page, product).collect()}
+    done = {r.category_id: r.done for r in reports.done_count(page, product).collect()}
+    total = {r.category_id: r.total for r in reports.total_count(page, product).collect()}
+    assert total == {k: v[1] for k, v in progress.items()}
+    assert done == {k: v[0] for k, v in progress.items() if v[0] > 0}

@@ -84,6 +84,18 @@ def exportable_categories(spark: SparkSession, root: str) -> DataFrame:
     return reports.exportable_categories(c.category, reports.category_progress(c.page, c.product))
 
 
+def category_progress_labels(spark: SparkSession, root: str) -> DataFrame:
+    """The monitor's progress label per category, e.g. '23 из 40 (57%)'."""
+    c = _catalog(spark, root)
+    return reports.category_progress_labels(c.category, reports.category_progress(c.page, c.product))
+
+
+def product_price_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Products whose price cannot be repriced for export, to fix before exporting."""
+    c = _catalog(spark, root)
+    return analytics.product_price_errors(c.product, c.page, FEED_COURSE, FEED_MARGIN)
+
+
 def category_list(spark: SparkSession, root: str) -> DataFrame:
     """Categories in crawl priority order."""
     return reports.category_list(_catalog(spark, root).category)

@@ -219,6 +219,30 @@ WHERE (NOT c.is_done OR c.updated_at IS NULL) AND c.last_page >= 1
 """
 
 
+def pending_pages(page: DataFrame) -> DataFrame:
+    """(url, category_id, id) of pages not done: the product work queue."""
+    return page.filter(~F.col("is_done")).select("url", "category_id", "id")
+
+
+def product_price_errors(product: DataFrame, page: DataFrame, course: float = 1.0,
+                         margin: float = 0.0) -> DataFrame:
+    """Products whose euro or rouble price cannot be repriced, with their category."""
+    _, error = convert_price("price_cleaned", course, margin)
+    bad = product.select("id", "page_id", "url", "price_cleaned").filter(error)
+    pages = page.select(F.col("id").alias("page_id"), "category_id")
+    return bad.join(pages, "page_id", "left").select(
+        F.col("id").alias("product_id"), "category_id", "url", "price_cleaned")
+
+
+def product_price_errors_sql(course: float, margin: float) -> str:
+    value = _duck_converted(course, margin)
+    return f"""
+SELECT p.id AS product_id, g.category_id, p.url, p.price_cleaned
+FROM product p LEFT JOIN page g ON g.id = p.page_id
+WHERE (contains(p.price_cleaned, '€') OR contains(p.price_cleaned, 'руб.')) AND ({value}) IS NULL
+"""
+
+
 def finished_keys(product: DataFrame) -> DataFrame:
     """(page_id, url) of finished products."""
     return product.filter(F.col("is_done")).select("page_id", "url").distinct()

@@ -13,7 +13,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrina.functions.text import progress_pct
+from vitrina.functions.text import progress_label, progress_pct
+
+
+def page_products(page: DataFrame, product: DataFrame) -> DataFrame:
+    """Every page with its products (page_id, category_id, product_done); pages
+    without a product appear once with NULL."""
+    pages = page.select(F.col("id").alias("page_id"), "category_id")
+    products = product.select("page_id", F.col("is_done").alias("product_done"))
+    return pages.join(products, "page_id", "left")
+
+
+def done_count(page: DataFrame, product: DataFrame) -> DataFrame:
+    """(category_id, done): finished products per category; categories with none are absent."""
+    finished = product.filter(F.col("is_done")).select("page_id")
+    pages = page.select(F.col("id").alias("page_id"), "category_id")
+    return finished.join(pages, "page_id").groupBy("category_id") \
+        .agg(F.count(F.lit(1)).alias("done"))
+
+
+def total_count(page: DataFrame, product: DataFrame) -> DataFrame:
+    """(category_id, total): page rows joined to their products, per category."""
+    return page_products(page, product).groupBy("category_id") \
+        .agg(F.count(F.lit(1)).alias("total"))
 
 
 def category_progress(page: DataFrame, product: DataFrame) -> DataFrame:
@@ -23,9 +45,7 @@ def category_progress(page: DataFrame, product: DataFrame) -> DataFrame:
     times; ``done`` counts joined rows whose product is finished.  Products
     whose page is missing are ignored.
     """
-    pages = page.select(F.col("id").alias("page_id"), "category_id")
-    products = product.select("page_id", F.col("is_done").alias("product_done"))
-    joined = pages.join(products, "page_id", "left")
+    joined = page_products(page, product)
     counts = joined.groupBy("category_id").agg(
         F.count_if(F.coalesce(F.col("product_done"), F.lit(False))).alias("done"),
         F.count(F.lit(1)).alias("total"))
@@ -212,3 +232,24 @@ SELECT id, url, created_at, updated_at,
        retry, title, priority, last_page
 FROM category
 """
+
+
+def category_progress_labels(category: DataFrame, progress: DataFrame) -> DataFrame:
+    """The monitor's label per category: 'D из T (P%)', or no label without pages."""
+    joined = category.select(F.col("id").alias("category_id"), "title") \
+        .join(progress, "category_id", "left")
+    return joined.select(
+        "category_id", "title", F.coalesce("done", F.lit(0)).alias("done"),
+        F.coalesce("total", F.lit(0)).alias("total"),
+        F.when(F.coalesce(F.col("total"), F.lit(0)) > 0, progress_label("done", "total"))
+        .alias("label"))
+
+
+CATEGORY_PROGRESS_LABELS_SQL = f"""
+WITH progress AS ({CATEGORY_PROGRESS_SQL})
+SELECT c.id AS category_id, c.title, coalesce(p.done, 0) AS done, coalesce(p.total, 0) AS total,
+       CASE WHEN coalesce(p.total, 0) > 0
+            THEN CAST(p.done AS VARCHAR) || ' из ' || CAST(p.total AS VARCHAR) || ' ('
+                 || CAST(p.pct AS VARCHAR) || '%)' END AS label
+FROM category c LEFT JOIN progress p ON p.category_id = c.id
+"""
