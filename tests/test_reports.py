@@ -90,3 +90,57 @@ def test_split_counts_agree_with_progress(spark, sf001):
     total = {r.category_id: r.total for r in reports.total_count(page, product).collect()}
     assert total == {k: v[1] for k, v in progress.items()}
     assert done == {k: v[0] for k, v in progress.items() if v[0] > 0}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_hierarchy_matches_sql(spark, folder):
+    from conftest import data_dir
+    root = data_dir(folder)
+    assert_same(jobs.category_hierarchy(spark, root), duck(root), reports.CATEGORY_HIERARCHY_SQL)
+
+
+def test_approx_distinct_links_within_bound(spark, sf001):
+    from pyspark.sql import functions as F
+    exact = {r.category_id: r.n for r in spark.read.parquet(f"{sf001}/page.parquet")
+             .groupBy("category_id").agg(F.count_distinct("url").alias("n")).collect()}
+    got = {r.category_id: r.urls for r in jobs.approx_distinct_links(spark, sf001).collect()}
+    assert set(got) == set(exact)
+    assert all(abs(got[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+
+
+def test_approx_quantiles_rank_rule(spark, sf001):
+    import math
+    from vitrina.operators import analytics
+    page = spark.read.parquet(f"{sf001}/page.parquet")
+    product = spark.read.parquet(f"{sf001}/product.parquet")
+    values = {}
+    for r in analytics._converted_products(product, page, 90.0, 500.0).collect():
+        values.setdefault(r.category_id, []).append(r.value)
+    rows = jobs.approx_price_quantiles(spark, sf001).collect()
+    assert {r.category_id for r in rows} == set(values)
+    for r in rows:
+        xs = sorted(values[r.category_id])
+        n = len(xs)
+        assert r.products == n
+        for q, got in ((0.5, r.p50), (0.9, r.p90)):
+            target = math.ceil(q * n)
+            slack = max(1, math.ceil(0.01 * n))
+            ranks = [i + 1 for i, x in enumerate(xs) if x == got]
+            assert ranks and any(abs(k - target) <= slack for k in ranks)
+
+
+def test_random_page_batch(spark, sf001):
+    from vitrina.operators import analytics
+    page = spark.read.parquet(f"{sf001}/page.parquet")
+    pending = {r.id for r in page.filter("NOT is_done").collect()}
+    first = [tuple(r) for r in analytics.random_page_batch(page, 10, 1).collect()]
+    again = [tuple(r) for r in analytics.random_page_batch(page, 10, 1).collect()]
+    other = [tuple(r) for r in analytics.random_page_batch(page, 10, 2).collect()]
+    assert len(first) == 10 == len({r[0] for r in first}) and {r[0] for r in first} <= pending
+    assert sorted(first) == sorted(again) and sorted(first) != sorted(other)
+    small = page.filter("NOT is_done").limit(3)
+    assert analytics.random_page_batch(small, 10, 5).count() == 3
+    seen = set()
+    for seed in range(300):
+        seen |= {r.id for r in analytics.random_page_batch(small, 1, seed).collect()}
+    assert len(seen) == 3

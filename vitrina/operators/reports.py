@@ -215,6 +215,18 @@ def category_hierarchy(category: DataFrame) -> DataFrame:
         F.count_if("exact").alias("categories"), F.count(F.lit(1)).alias("below"))
 
 
+CATEGORY_HIERARCHY_SQL = """
+WITH t AS (SELECT string_split(title, ',') AS crumbs FROM category WHERE title <> ''),
+     n AS (SELECT array_to_string(crumbs[1:d], ',') AS path, d AS depth,
+                  CASE WHEN d > 1 THEN array_to_string(crumbs[1:d - 1], ',') END AS parent,
+                  d = len(crumbs) AS exact
+           FROM t, LATERAL (SELECT unnest(range(1, len(crumbs) + 1)) AS d))
+SELECT path, CAST(depth AS INTEGER) AS depth, parent,
+       count(*) FILTER (WHERE exact) AS categories, count(*) AS below
+FROM n GROUP BY path, depth, parent
+"""
+
+
 def category_mark_done(category: DataFrame, page: DataFrame) -> DataFrame:
     """Marks a category done once any of its pages is done (opt-in rule)."""
     finished = page.filter(F.col("is_done")).select(F.col("category_id").alias("id")).distinct()
