@@ -65,3 +65,13 @@ def test_delete_keeps_shared_url(spark):
         ("category", 1), ("page", 10), ("product", 20), ("size", 30)]
     assert sorted(r.id for r in out["page"].collect()) == [11, 12]
     assert sorted(r.id for r in out["product"].collect()) == [21, 22]
+
+
+def test_new_ids_follow_key_order(spark):
+    from vitrina.operators.ids import assign_ids
+    rows = [(c, f"u{(c * 37 + i * 11) % 97}") for c in range(1, 6) for i in range(40)]
+    new = spark.createDataFrame(rows, "category_id long, url string").distinct()
+    got = {(r.category_id, r.url): r.id for r in
+           assign_ids(new, ["category_id", "url"], 1000, partitions=7).collect()}
+    ordered = sorted(got)
+    assert [got[k] for k in ordered] == list(range(1001, 1001 + len(ordered)))

@@ -121,12 +121,3 @@ class CatalogStore:
             tables[name] = path
         self._log(version, batch_id, tables)
         return version
-
-
-def open_store(spark: SparkSession, root: str, source_root: str | None = None,
-               tables: tuple[str, ...] = ()) -> CatalogStore:
-    """Open a store, registering ``tables`` from ``source_root`` if it is new."""
-    store = CatalogStore(spark, root)
-    if store.head() is None and source_root is not None:
-        store.register({name: source_root for name in tables})
-    return store
