@@ -125,3 +125,18 @@ def test_progress_stream_follows_versions(spark, split):
     assert spark_rows(store.read("progress")) == spark_rows(want)
     status = store.read("status").collect()[0].status
     assert status.startswith('{"is_done":{')
+
+
+def test_catalog_build_stream(spark, split):
+    store = _run_in_two_halves(split, lambda src, cat, st: streams.catalog_build(
+        spark, src, cat, st, NOW, max_files_per_trigger=1))
+    start = {n: spark.read.parquet(f"{split[2]}/{n}.parquet") for n in ("category", "page", "product")}
+    for name, table in start.items():
+        got = store.read(name)
+        assert got.select("id").distinct().count() == got.count()
+        assert table.join(got, "id", "left_anti").count() == 0
+    single = jobs.catalog_build(spark, split[2]).collect()
+    rows = {r.table_name: r.rows for r in single}
+    # several passes ingest at least what one pass over all fetches does
+    assert store.read("product").count() >= rows["product"]
+    assert store.read("page").count() >= rows["page"]

@@ -39,16 +39,13 @@ WHERE r.rn = 1
 """
 
 
-def latest_for(snapshot: DataFrame, urls: DataFrame) -> DataFrame:
-    """Newest usable document of each URL in ``urls`` (a one-column frame)."""
+def latest_for(snapshot, urls: DataFrame) -> DataFrame:
+    """Newest usable document of each URL in ``urls`` (a one-column frame).
+
+    ``snapshot`` is a frame of stored fetches, or a store of fetches that can
+    look up URLs itself (``read_for``), such as a stream's bucketed log.
+    """
     wanted = urls.select("url").distinct()
+    if hasattr(snapshot, "read_for"):
+        return snapshot_latest(snapshot.read_for(wanted))
     return snapshot_latest(snapshot.join(wanted, "url", "left_semi"))
-
-
-def distinct_fetches(snapshot: DataFrame) -> DataFrame:
-    """One row per (url, fetched_at) with html: the one with the greatest html."""
-    usable = snapshot.filter(F.col("html").isNotNull())
-    agg = usable.groupBy("url", "fetched_at").agg(
-        F.max(F.struct("html", "html_after_click")).alias("s"))
-    return agg.select("url", "fetched_at", F.col("s.html").alias("html"),
-                      F.col("s.html_after_click").alias("html_after_click"))
