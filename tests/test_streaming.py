@@ -125,6 +125,8 @@ def test_progress_stream_follows_versions(spark, split):
     assert spark_rows(store.read("progress")) == spark_rows(want)
     status = store.read("status").collect()[0].status
     assert status.startswith('{"is_done":{')
+    published = spark.read.text(f"{store.root}/status.json").collect()
+    assert [r.value for r in published] == [status]
 
 
 def test_catalog_build_stream(spark, split):

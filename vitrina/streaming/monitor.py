@@ -4,7 +4,8 @@ The stream source is the commit log of a catalog store (one JSON record per
 committed version).  Each refresh reads the newest committed page and
 product tables, recomputes the per-category counts with partial aggregation,
 keeps the rows of categories whose counts did not change, and publishes the
-status document next to them.
+status document next to them, also as a one-line JSON text file
+(``status.json``) for the monitor to poll.
 """
 
 from __future__ import annotations
@@ -45,6 +46,9 @@ def progress(spark: SparkSession, catalog_store_root: str, store_root: str,
         unchanged = old.alias("o").join(fresh.alias("f"), same, "left_semi")
         changed = fresh.alias("f").join(old.alias("o"), same, "left_anti")
         table = unchanged.select(*cols).unionByName(changed.select(*cols))
-        return {"progress": table, "status": reports.status_json(table)}
+        status = reports.status_json(table)
+        # The polled document itself: one JSON text file, replaced on each refresh.
+        status.coalesce(1).write.mode("overwrite").text(f"{store.root}/status.json")
+        return {"progress": table, "status": status}
 
     return run_stream(commits, "progress", store, handle, trigger), store
