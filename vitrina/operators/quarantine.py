@@ -57,12 +57,12 @@ def classify_snapshots(snapshot: DataFrame, page_urls: DataFrame,
     parsed = staged.mapInPandas(_parse_flagged(profile), CLASSIFIED_FIELDS)
     _, price_error = convert_price(F.substring(clean_price("price_text"), 1, TEXT_LIMIT),
                                    course, margin)
-    verdict = (F.when(F.col("_cheap").isNotNull(), F.col("_cheap"))
+    reason = (F.when(F.col("_cheap").isNotNull(), F.col("_cheap"))
                 .when(~F.col("_parse"), F.lit(None))
                 .when(~F.col("ready"), F.lit("no_product"))
                 .when(price_error, F.lit("bad_price")))
     return parsed.select("url", "fetched_at", "html", "html_after_click", "copies",
-                         verdict.alias("reason"))
+                         reason.alias("reason"))
 
 
 CLASSIFIED_FIELDS = ("url string, html string, html_after_click string, fetched_at timestamp, "
