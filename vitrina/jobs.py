@@ -303,13 +303,13 @@ def category_meta_extract(spark: SparkSession, root: str) -> DataFrame:
     """Pager and breadcrumb facts of each stored category page."""
     c = _catalog(spark, root)
     latest = snapshots.latest_for(c.snapshot, c.category.select("url"))
-    return extract.category_meta(extract.parse_category_pages(latest))
+    return extract.extract_category_meta(latest)
 
 
 def listing_link_extract(spark: SparkSession, root: str) -> DataFrame:
     """Product links on each URL's newest stored document."""
     latest = snapshots.snapshot_latest(_catalog(spark, root).snapshot)
-    return extract.listing_links(extract.parse_listing_links(latest))
+    return extract.extract_product_links(latest)
 
 
 def select_elements(spark: SparkSession, root: str) -> DataFrame:

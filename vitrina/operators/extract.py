@@ -272,6 +272,17 @@ def category_meta(parsed: DataFrame, profile: ShopProfile = DEFAULT_PROFILE) ->
                       F.coalesce(valid, F.lit(False)).alias("valid"))
 
 
+def valid_category_meta(meta: DataFrame) -> DataFrame:
+    """Category pages that may update their category: parsed, with pages, a
+    pagination URL and at least one breadcrumb."""
+    return meta.filter(F.col("valid"))
+
+
+def extract_category_meta(docs: DataFrame, profile: ShopProfile = DEFAULT_PROFILE) -> DataFrame:
+    """(url, last_page, page_url, title, failed, valid) of category pages (url, html)."""
+    return category_meta(parse_category_pages(docs, profile), profile)
+
+
 def parse_listing_links(docs: DataFrame, profile: ShopProfile = DEFAULT_PROFILE) -> DataFrame:
     return _docs(docs, False).mapInPandas(_link_batches(profile), LINK_FIELDS)
 
@@ -283,6 +294,26 @@ def listing_links(parsed: DataFrame, profile: ShopProfile = DEFAULT_PROFILE) ->
         .distinct()
 
 
+def extract_product_links(docs: DataFrame, profile: ShopProfile = DEFAULT_PROFILE) -> DataFrame:
+    """(url, link): distinct absolute product links of listing pages (url, html)."""
+    return listing_links(parse_listing_links(docs, profile), profile)
+
+
+def ready_products(records: DataFrame) -> DataFrame:
+    """Records of pages that show a product (the product wrapper is present)."""
+    return records.filter(F.col("ready"))
+
+
+def extract_pictures(docs: DataFrame, profile: ShopProfile = DEFAULT_PROFILE) -> DataFrame:
+    """(url, front_picture, back_picture) of ready product pages.
+
+    The back picture is the main image after the second thumbnail was
+    clicked (``html_after_click``), '' when that fetch is missing.
+    """
+    return ready_products(extract_product(docs, profile)).select(
+        "url", "front_picture", "back_picture")
+
+
 def select_elements(docs: DataFrame, selectors: dict[str, tuple[str, bool]]) -> DataFrame:
     """Generic extraction: matches of named CSS selectors across documents.
 

@@ -69,7 +69,7 @@ def sizes_per_product(size: DataFrame) -> DataFrame:
     return size.groupBy("product_id").agg(F.sort_array(F.collect_list(entry)).alias("sizes"))
 
 
-def _stock(sizes: Column) -> Column:
+def product_stock(sizes: Column) -> Column:
     """Parent stock: 1 per available named size, 1 per unnamed size, 1 without sizes."""
     counted = F.aggregate(
         sizes, F.lit(0).cast("bigint"),
@@ -78,7 +78,7 @@ def _stock(sizes: Column) -> Column:
     return F.when(F.coalesce(F.size(sizes), F.lit(0)) <= 0, F.lit(1).cast("bigint")).otherwise(counted)
 
 
-def _size_list(sizes: Column) -> Column:
+def size_list(sizes: Column) -> Column:
     """Quote-sanitised size labels sorted by code point, joined with ','."""
     labels = F.transform(sizes, lambda s: F.translate(F.coalesce(s["value"], F.lit("")), '"', "'"))
     return F.coalesce(F.array_join(F.sort_array(labels), ","), F.lit(""))
@@ -113,7 +113,7 @@ def facts_of(prods: DataFrame, size: DataFrame, course: float | Column = 1.0,
         F.col("front_picture"), F.col("manufacturer"),
         price.alias("price"), price_error.alias("price_error"),
         keywords(qname).alias("tags"), sales_summary(qname).alias("summary"),
-        _stock(sizes).alias("stock"), _size_list(sizes).alias("size_list"),
+        product_stock(sizes).alias("stock"), size_list(sizes).alias("size_list"),
         sizes.alias("sizes"))
 
 
@@ -251,7 +251,12 @@ def shop_feed(category: DataFrame, page: DataFrame, product: DataFrame, size: Da
             category_ids.select(F.col("category_id").alias("id")).distinct(), "id", "left_semi")
     pages = page.join(categories.withColumnRenamed("id", "category_id"), "category_id", "left_semi")
     facts = product_facts(product, pages, size, course, margin)
-    return preamble_rows(categories).unionByName(product_feed_rows(facts, gender))
+    return feed_union(preamble_rows(categories), product_feed_rows(facts, gender))
+
+
+def feed_union(preamble: DataFrame, product_rows: DataFrame) -> DataFrame:
+    """All feed rows, duplicates kept; ``ORDER_KEYS`` put them in file order."""
+    return preamble.unionByName(product_rows)
 
 
 def ordered(feed: DataFrame) -> DataFrame:
@@ -295,7 +300,7 @@ def product_size_summary(product: DataFrame, size: DataFrame) -> DataFrame:
     count = F.size(sizes).cast("bigint")
     return joined.select("id", count.alias("sizes"),
                          F.greatest(count, F.lit(1).cast("bigint")).alias("variants"),
-                         _stock(sizes).alias("stock"), _size_list(sizes).alias("size_list"))
+                         product_stock(sizes).alias("stock"), size_list(sizes).alias("size_list"))
 
 
 PRODUCT_SIZE_SUMMARY_SQL = """
