@@ -144,3 +144,17 @@ def test_random_page_batch(spark, sf001):
     for seed in range(300):
         seen |= {r.id for r in analytics.random_page_batch(small, 1, seed).collect()}
     assert len(seen) == 3
+
+
+def test_daily_counts_use_utc_days(spark, sf001):
+    from conftest import duck, spark_rows, duck_rows
+    from vitrina.operators import analytics
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Vladivostok")
+    try:
+        got = [r for r in jobs.crawl_daily_counts(spark, sf001).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    want = duck(sf001).execute(analytics.CRAWL_DAILY_COUNTS_SQL).fetchall()
+    assert sorted((r.day, r.kind, r.rows, r.failed) for r in got) == sorted(
+        (w[0], w[1], w[2], w[3]) for w in want)

@@ -306,7 +306,10 @@ def crawl_daily_counts(snapshot: DataFrame, page: DataFrame, category: DataFrame
     """Fetches and failed fetches per UTC day and page kind."""
     product_urls = page.select("url").distinct().withColumn("_p", F.lit(True))
     category_urls = category.select("url").distinct().withColumn("_c", F.lit(True))
-    rows = snapshot.select("url", F.to_date("fetched_at").alias("day"),
+    # UTC calendar day, whatever the session time zone is.
+    utc_day = F.date_from_unix_date(F.floor(F.unix_micros("fetched_at") / F.lit(86_400_000_000))
+                                    .cast("int"))
+    rows = snapshot.select("url", utc_day.alias("day"),
                            F.col("html").isNull().alias("failed"))
     kinds = rows.join(product_urls, "url", "left").join(category_urls, "url", "left")
     kind = F.when(F.col("_p"), "product").when(F.col("_c"), "category").otherwise("other")
