@@ -44,6 +44,13 @@ def product_price_conversion(product: DataFrame, course: float = 1.0,
     return product.select("id", "price_cleaned", price.alias("price"), error.alias("price_error"))
 
 
+def export_price_sql(course: float, margin: float, column: str = "price_cleaned") -> str:
+    """SQL expression of the export price text of one stored price."""
+    value = _duck_converted(course, margin).replace("price_cleaned", column)
+    return (f"CASE WHEN NOT (contains({column}, '€') OR contains({column}, 'руб.')) THEN {column} "
+            f"WHEN ({value}) IS NULL THEN '' ELSE CAST(CAST({value} AS BIGINT) AS VARCHAR) END")
+
+
 def product_price_conversion_sql(course: float, margin: float) -> str:
     value = _duck_converted(course, margin)
     return f"""

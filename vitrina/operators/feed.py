@@ -312,3 +312,47 @@ SELECT p.id, count(s.product_id) AS sizes, greatest(count(s.product_id), 1) AS v
 FROM product p LEFT JOIN size s ON s.product_id = p.id
 GROUP BY p.id
 """
+
+
+def _q(expr: str) -> str:
+    """SQL text replacing double quotes with single quotes."""
+    return f"replace({expr}, '\"', '''')"
+
+
+def feed_parent_rows_sql(price_sql: str, gender: str) -> str:
+    """Reference SQL of the parent-row values; ``price_sql`` reprices ``price_cleaned``."""
+    return f"""
+WITH s AS (
+  SELECT product_id, count(*) AS n,
+         sum(CASE WHEN value = '' THEN 1 WHEN available THEN 1 ELSE 0 END) AS stock,
+         array_to_string(list_sort(list({_q("value")})), ',') AS labels
+  FROM size GROUP BY product_id)
+SELECT g.category_id, p.id AS product_id, {_q("p.name")} AS name,
+       'Купить ' || {_q("p.name")} AS summary,
+       replace({_q("p.name")}, ' ', ', ') AS tags,
+       ({price_sql}) AS price,
+       CAST(CASE WHEN s.n IS NULL THEN 1 ELSE s.stock END AS BIGINT) AS stock,
+       replace('<{{' || {_q("p.colors")} || '}}>', '<{{}}>', '') AS color,
+       replace('<{{' || coalesce(s.labels, '') || '}}>', '<{{}}>', '') AS size,
+       p.front_picture AS image_front, {_q("p.back_picture")} AS image_back,
+       '{gender}' AS gender
+FROM product p JOIN page g ON g.id = p.page_id LEFT JOIN s ON s.product_id = p.id
+"""
+
+
+def feed_variant_rows_sql(price_sql: str) -> str:
+    """Reference SQL of the variant-row values; ``price_sql`` reprices ``price_cleaned``."""
+    return f"""
+WITH v AS (
+  SELECT g.category_id, p.id AS product_id, p.colors, p.front_picture, p.back_picture,
+         ({price_sql}) AS price, s.value, s.available,
+         row_number() OVER (PARTITION BY p.id ORDER BY s.value NULLS LAST) AS row_seq
+  FROM product p JOIN page g ON g.id = p.page_id LEFT JOIN size s ON s.product_id = p.id)
+SELECT category_id, product_id, CAST(row_seq AS INTEGER) AS row_seq,
+       trim(coalesce({_q("value")}, '') || ', ' || {_q("colors")}, ', ') AS sku_name,
+       price, CAST(CASE WHEN available THEN 1 ELSE 0 END AS INTEGER) AS stock,
+       {_q("colors")} AS color, coalesce({_q("value")}, '') AS size,
+       CASE WHEN row_seq = 1 THEN front_picture ELSE '' END AS image_front,
+       CASE WHEN row_seq = 1 THEN {_q("back_picture")} ELSE '' END AS image_back
+FROM v
+"""
