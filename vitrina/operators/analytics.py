@@ -51,6 +51,13 @@ def export_price_sql(course: float, margin: float, column: str = "price_cleaned"
             f"WHEN ({value}) IS NULL THEN '' ELSE CAST(CAST({value} AS BIGINT) AS VARCHAR) END")
 
 
+def price_error_sql(course: float, margin: float, column: str = "price_cleaned") -> str:
+    """SQL expression: true when a euro or rouble price cannot be repriced."""
+    value = _duck_converted(course, margin).replace("price_cleaned", column)
+    return (f"coalesce((contains({column}, '€') OR contains({column}, 'руб.')) "
+            f"AND ({value}) IS NULL, false)")
+
+
 def product_price_conversion_sql(course: float, margin: float) -> str:
     value = _duck_converted(course, margin)
     return f"""

@@ -356,3 +356,69 @@ SELECT category_id, product_id, CAST(row_seq AS INTEGER) AS row_seq,
        CASE WHEN row_seq = 1 THEN {_q("back_picture")} ELSE '' END AS image_back
 FROM v
 """
+
+
+def shop_feed_sql(price_sql: str, error_sql: str, gender: str) -> str:
+    """Reference SQL of the whole feed of every category, with its order keys.
+
+    ``price_sql`` and ``error_sql`` reprice ``p.price_cleaned`` and flag a
+    price that cannot be repriced.
+    """
+    blanks = {c: "''" for c in FEED_COLUMNS}
+
+    def row(cells: dict[str, str]) -> str:
+        merged = dict(blanks, **cells)
+        return ", ".join(f"{merged[c]} AS {c}" for c in FEED_COLUMNS)
+
+    def literal(text: str) -> str:
+        return "'" + text.replace("'", "''") + "'"
+
+    header = row({c: literal(label) for c, label in zip(FEED_COLUMNS, HEADER_LABELS)})
+    placeholders = [row({FEED_COLUMNS[0]: literal(first), FEED_COLUMNS[22]: literal(link)})
+                    for first, link in PLACEHOLDER_ROWS]
+    shared = {
+        "name": "qname", "currency": f"'{CURRENCY}'", "price": "price", "compare_price": "'0'",
+        "purchase_price": "price", "stock_moscow": "'0'", "summary": "'Купить ' || qname",
+        "description": _q("description_html"), "status": f"'{STATUS_VISIBLE}'",
+        "product_type": f"'{PRODUCT_TYPE}'", "tags": "replace(qname, ' ', ', ')",
+        "title": "qname", "meta_keywords": "replace(qname, ' ', ', ')",
+        "meta_description": _q("description_text"), "storefront_url": _q("name_url"),
+        "manufacturer": "manufacturer", "brand": "manufacturer",
+    }
+    parent = row(dict(shared, orderable="stock", in_stock="stock", stock_europe="stock",
+                      gender=f"'{gender}'",
+                      color="replace('<{' || qcolors || '}>', '<{}>', '')",
+                      size="replace('<{' || labels || '}>', '<{}>', '')",
+                      image_front="front_picture", image_back=_q("back_picture")))
+    flag = "CAST(CASE WHEN available THEN 1 ELSE 0 END AS VARCHAR)"
+    variant = row(dict(shared, sku_name="trim(v || ', ' || qcolors, ', ')", orderable=flag,
+                       in_stock=flag, stock_europe=flag, color="qcolors", size="v",
+                       image_front="CASE WHEN row_seq = 1 THEN front_picture ELSE '' END",
+                       image_back=f"CASE WHEN row_seq = 1 THEN {_q('back_picture')} ELSE '' END"))
+    return f"""
+WITH s AS (
+  SELECT product_id, count(*) AS n,
+         sum(CASE WHEN value = '' THEN 1 WHEN available THEN 1 ELSE 0 END) AS stock,
+         array_to_string(list_sort(list({_q("value")})), ',') AS labels
+  FROM size GROUP BY product_id),
+pr AS (
+  SELECT g.category_id, p.id AS product_id, {_q("p.name")} AS qname, {_q("p.colors")} AS qcolors,
+         p.description_html, p.description_text, p.name_url, p.front_picture, p.back_picture,
+         p.manufacturer, ({price_sql}) AS price, ({error_sql}) AS price_error,
+         CAST(CASE WHEN s.n IS NULL THEN 1 ELSE s.stock END AS VARCHAR) AS stock,
+         coalesce(s.labels, '') AS labels, coalesce(s.n, 0) AS n
+  FROM product p JOIN page g ON g.id = p.page_id LEFT JOIN s ON s.product_id = p.id
+  WHERE g.category_id IN (SELECT id FROM category)),
+va AS (
+  SELECT pr.*, coalesce({_q("z.value")}, '') AS v, z.available,
+         row_number() OVER (PARTITION BY pr.product_id ORDER BY z.value NULLS LAST) AS row_seq
+  FROM pr LEFT JOIN size z ON z.product_id = pr.product_id)
+SELECT DISTINCT c.id AS category_id, CAST(NULL AS BIGINT) AS product_id, 0 AS row_seq, {header},
+       false AS price_error
+FROM category c
+UNION ALL SELECT DISTINCT c.id, CAST(NULL AS BIGINT), 1, {placeholders[0]}, false FROM category c
+UNION ALL SELECT DISTINCT c.id, CAST(NULL AS BIGINT), 2, {placeholders[1]}, false FROM category c
+UNION ALL SELECT category_id, product_id, 0, {parent}, price_error FROM pr
+UNION ALL SELECT category_id, product_id, CAST(row_seq AS INTEGER), {variant}, price_error FROM va
+UNION ALL SELECT category_id, product_id, CAST(greatest(n, 1) + 1 AS INTEGER), {row({})}, false FROM pr
+"""
