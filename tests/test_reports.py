@@ -158,3 +158,10 @@ def test_daily_counts_use_utc_days(spark, sf001):
     want = duck(sf001).execute(analytics.CRAWL_DAILY_COUNTS_SQL).fetchall()
     assert sorted((r.day, r.kind, r.rows, r.failed) for r in got) == sorted(
         (w[0], w[1], w[2], w[3]) for w in want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_status_json_matches_sql(spark, folder):
+    from conftest import data_dir
+    root = data_dir(folder)
+    assert_same(jobs.status_json(spark, root), duck(root), reports.STATUS_JSON_SQL)

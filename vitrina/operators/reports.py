@@ -89,6 +89,16 @@ def status_json(progress: DataFrame) -> DataFrame:
     return agg.select(doc.alias("status"))
 
 
+STATUS_JSON_SQL = f"""
+WITH progress AS ({CATEGORY_PROGRESS_SQL})
+SELECT '{{"is_done":{{' || coalesce(string_agg('"' || CAST(category_id AS VARCHAR) || '":' || CAST(done AS VARCHAR), ','
+                                   ORDER BY category_id) FILTER (WHERE done > 0), '')
+       || '}},"all":{{' || coalesce(string_agg('"' || CAST(category_id AS VARCHAR) || '":' || CAST(total AS VARCHAR), ','
+                                   ORDER BY category_id), '') || '}}}}' AS status
+FROM progress
+"""
+
+
 def _priority_position() -> F.Column:
     return F.row_number().over(Window.orderBy(F.desc("priority"), F.asc("id")))
 
