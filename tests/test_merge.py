@@ -75,3 +75,10 @@ def test_new_ids_follow_key_order(spark):
            assign_ids(new, ["category_id", "url"], 1000, partitions=7).collect()}
     ordered = sorted(got)
     assert [got[k] for k in ordered] == list(range(1001, 1001 + len(ordered)))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_seed_matches_sql(spark, folder):
+    root = data_dir(folder)
+    assert_same(jobs.category_seed(spark, root), duck(root),
+                merge.category_insert_sql("2026-06-15 00:00:00+00"))
