@@ -67,3 +67,10 @@ def test_request_exports(spark):
             assert got[no] == 3
         else:
             assert got[no] == counts[req.category_id]
+
+
+def test_request_exports_match_sql(spark):
+    from conftest import assert_same, duck
+    for folder in ("sf0.01", "odd"):
+        root = data_dir(folder)
+        assert_same(jobs.feed_request_exports(spark, root), duck(root), export.REQUEST_EXPORTS_SQL)

@@ -29,7 +29,7 @@ def _duck_number(text: str) -> str:
             f"AND isfinite(TRY_CAST({trimmed} AS DOUBLE)) THEN TRY_CAST({trimmed} AS DOUBLE) END")
 
 
-def _duck_converted(course: float, margin: float) -> str:
+def _duck_converted(course: float | str, margin: float | str) -> str:
     euro = _duck_number("trim(price_cleaned, '€')")
     rouble = _duck_number("trim(price_cleaned, 'руб.')")
     return (f"CASE WHEN contains(price_cleaned, '€') THEN ceil({euro} * {course} + {margin}) "
@@ -44,14 +44,14 @@ def product_price_conversion(product: DataFrame, course: float = 1.0,
     return product.select("id", "price_cleaned", price.alias("price"), error.alias("price_error"))
 
 
-def export_price_sql(course: float, margin: float, column: str = "price_cleaned") -> str:
+def export_price_sql(course: float | str, margin: float | str, column: str = "price_cleaned") -> str:
     """SQL expression of the export price text of one stored price."""
     value = _duck_converted(course, margin).replace("price_cleaned", column)
     return (f"CASE WHEN NOT (contains({column}, '€') OR contains({column}, 'руб.')) THEN {column} "
             f"WHEN ({value}) IS NULL THEN '' ELSE CAST(CAST({value} AS BIGINT) AS VARCHAR) END")
 
 
-def price_error_sql(course: float, margin: float, column: str = "price_cleaned") -> str:
+def price_error_sql(course: float | str, margin: float | str, column: str = "price_cleaned") -> str:
     """SQL expression: true when a euro or rouble price cannot be repriced."""
     value = _duck_converted(course, margin).replace("price_cleaned", column)
     return (f"coalesce((contains({column}, '€') OR contains({column}, 'руб.')) "

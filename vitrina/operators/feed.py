@@ -358,23 +358,24 @@ FROM v
 """
 
 
-def shop_feed_sql(price_sql: str, error_sql: str, gender: str) -> str:
-    """Reference SQL of the whole feed of every category, with its order keys.
+def _row_sql(cells: dict[str, str]) -> str:
+    merged = {c: "''" for c in FEED_COLUMNS}
+    merged.update(cells)
+    return ", ".join(f"{merged[c]} AS {c}" for c in FEED_COLUMNS)
 
-    ``price_sql`` and ``error_sql`` reprice ``p.price_cleaned`` and flag a
-    price that cannot be repriced.
-    """
-    blanks = {c: "''" for c in FEED_COLUMNS}
 
-    def row(cells: dict[str, str]) -> str:
-        merged = dict(blanks, **cells)
-        return ", ".join(f"{merged[c]} AS {c}" for c in FEED_COLUMNS)
+def _literal(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
 
-    def literal(text: str) -> str:
-        return "'" + text.replace("'", "''") + "'"
 
-    header = row({c: literal(label) for c, label in zip(FEED_COLUMNS, HEADER_LABELS)})
-    placeholders = [row({FEED_COLUMNS[0]: literal(first), FEED_COLUMNS[22]: literal(link)})
+def _feed_rows_sql(gender_sql: str) -> tuple[str, list[str], str, str, str]:
+    """SQL select lists of the header, placeholder, parent, variant and separator rows.
+
+    Parent and variant lists read the columns of the ``pr``/``va`` relations
+    built by the feed SQL below; ``gender_sql`` is the gender expression.
+    """
+    header = _row_sql({c: _literal(label) for c, label in zip(FEED_COLUMNS, HEADER_LABELS)})
+    placeholders = [_row_sql({FEED_COLUMNS[0]: _literal(first), FEED_COLUMNS[22]: _literal(link)})
                     for first, link in PLACEHOLDER_ROWS]
     shared = {
         "name": "qname", "currency": f"'{CURRENCY}'", "price": "price", "compare_price": "'0'",
@@ -385,28 +386,43 @@ def shop_feed_sql(price_sql: str, error_sql: str, gender: str) -> str:
         "meta_description": _q("description_text"), "storefront_url": _q("name_url"),
         "manufacturer": "manufacturer", "brand": "manufacturer",
     }
-    parent = row(dict(shared, orderable="stock", in_stock="stock", stock_europe="stock",
-                      gender=f"'{gender}'",
-                      color="replace('<{' || qcolors || '}>', '<{}>', '')",
-                      size="replace('<{' || labels || '}>', '<{}>', '')",
-                      image_front="front_picture", image_back=_q("back_picture")))
+    parent = _row_sql(dict(shared, orderable="stock", in_stock="stock", stock_europe="stock",
+                           gender=gender_sql,
+                           color="replace('<{' || qcolors || '}>', '<{}>', '')",
+                           size="replace('<{' || labels || '}>', '<{}>', '')",
+                           image_front="front_picture", image_back=_q("back_picture")))
     flag = "CAST(CASE WHEN available THEN 1 ELSE 0 END AS VARCHAR)"
-    variant = row(dict(shared, sku_name="trim(v || ', ' || qcolors, ', ')", orderable=flag,
-                       in_stock=flag, stock_europe=flag, color="qcolors", size="v",
-                       image_front="CASE WHEN row_seq = 1 THEN front_picture ELSE '' END",
-                       image_back=f"CASE WHEN row_seq = 1 THEN {_q('back_picture')} ELSE '' END"))
-    return f"""
-WITH s AS (
+    variant = _row_sql(dict(shared, sku_name="trim(v || ', ' || qcolors, ', ')", orderable=flag,
+                            in_stock=flag, stock_europe=flag, color="qcolors", size="v",
+                            image_front="CASE WHEN row_seq = 1 THEN front_picture ELSE '' END",
+                            image_back=f"CASE WHEN row_seq = 1 THEN {_q('back_picture')} ELSE '' END"))
+    return header, placeholders, parent, variant, _row_sql({})
+
+
+_SIZES_SQL = f"""
   SELECT product_id, count(*) AS n,
          sum(CASE WHEN value = '' THEN 1 WHEN available THEN 1 ELSE 0 END) AS stock,
          array_to_string(list_sort(list({_q("value")})), ',') AS labels
-  FROM size GROUP BY product_id),
-pr AS (
-  SELECT g.category_id, p.id AS product_id, {_q("p.name")} AS qname, {_q("p.colors")} AS qcolors,
-         p.description_html, p.description_text, p.name_url, p.front_picture, p.back_picture,
-         p.manufacturer, ({price_sql}) AS price, ({error_sql}) AS price_error,
+  FROM size GROUP BY product_id"""
+
+_PRODUCT_SQL = f"""g.category_id, p.id AS product_id, {_q("p.name")} AS qname,
+         {_q("p.colors")} AS qcolors, p.description_html, p.description_text, p.name_url,
+         p.front_picture, p.back_picture, p.manufacturer,
          CAST(CASE WHEN s.n IS NULL THEN 1 ELSE s.stock END AS VARCHAR) AS stock,
-         coalesce(s.labels, '') AS labels, coalesce(s.n, 0) AS n
+         coalesce(s.labels, '') AS labels, coalesce(s.n, 0) AS n"""
+
+
+def shop_feed_sql(price_sql: str, error_sql: str, gender: str) -> str:
+    """Reference SQL of the whole feed of every category, with its order keys.
+
+    ``price_sql`` and ``error_sql`` reprice ``p.price_cleaned`` and flag a
+    price that cannot be repriced.
+    """
+    header, placeholders, parent, variant, blank = _feed_rows_sql(_literal(gender))
+    return f"""
+WITH s AS ({_SIZES_SQL}),
+pr AS (
+  SELECT {_PRODUCT_SQL}, ({price_sql}) AS price, ({error_sql}) AS price_error
   FROM product p JOIN page g ON g.id = p.page_id LEFT JOIN s ON s.product_id = p.id
   WHERE g.category_id IN (SELECT id FROM category)),
 va AS (
@@ -420,5 +436,39 @@ UNION ALL SELECT DISTINCT c.id, CAST(NULL AS BIGINT), 1, {placeholders[0]}, fals
 UNION ALL SELECT DISTINCT c.id, CAST(NULL AS BIGINT), 2, {placeholders[1]}, false FROM category c
 UNION ALL SELECT category_id, product_id, 0, {parent}, price_error FROM pr
 UNION ALL SELECT category_id, product_id, CAST(row_seq AS INTEGER), {variant}, price_error FROM va
-UNION ALL SELECT category_id, product_id, CAST(greatest(n, 1) + 1 AS INTEGER), {row({})}, false FROM pr
+UNION ALL SELECT category_id, product_id, CAST(greatest(n, 1) + 1 AS INTEGER), {blank}, false FROM pr
+"""
+
+
+def request_feed_sql(requests_sql: str, price_sql: str, error_sql: str) -> str:
+    """Reference SQL of the feeds of export requests.
+
+    ``requests_sql`` yields (request_no, category_id, gender, course, margin)
+    of servable requests; ``price_sql``/``error_sql`` reprice
+    ``p.price_cleaned`` with the request's ``r.course`` and ``r.margin``.
+    """
+    header, placeholders, parent, variant, blank = _feed_rows_sql("req_gender")
+    return f"""
+WITH r AS ({requests_sql}),
+s AS ({_SIZES_SQL}),
+pr AS (
+  SELECT r.request_no, r.gender AS req_gender, {_PRODUCT_SQL},
+         ({price_sql}) AS price, ({error_sql}) AS price_error
+  FROM r JOIN page g ON g.category_id = r.category_id JOIN product p ON p.page_id = g.id
+  LEFT JOIN s ON s.product_id = p.id),
+va AS (
+  SELECT pr.*, coalesce({_q("z.value")}, '') AS v, z.available,
+         row_number() OVER (PARTITION BY pr.request_no, pr.product_id
+                            ORDER BY z.value NULLS LAST) AS row_seq
+  FROM pr LEFT JOIN size z ON z.product_id = pr.product_id)
+SELECT request_no, category_id, CAST(NULL AS BIGINT) AS product_id, 0 AS row_seq, {header},
+       false AS price_error
+FROM r
+UNION ALL SELECT request_no, category_id, CAST(NULL AS BIGINT), 1, {placeholders[0]}, false FROM r
+UNION ALL SELECT request_no, category_id, CAST(NULL AS BIGINT), 2, {placeholders[1]}, false FROM r
+UNION ALL SELECT request_no, category_id, product_id, 0, {parent}, price_error FROM pr
+UNION ALL SELECT request_no, category_id, product_id, CAST(row_seq AS INTEGER), {variant},
+                 price_error FROM va
+UNION ALL SELECT request_no, category_id, product_id, CAST(greatest(n, 1) + 1 AS INTEGER), {blank},
+                 false FROM pr
 """

@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vitrina.operators.analytics import feed_request_params
+from vitrina.operators.analytics import (FEED_REQUEST_PARAMS_SQL, export_price_sql,
+                                        feed_request_params, price_error_sql)
 from vitrina.operators.feed import (FEED_COLUMNS, category_products, facts_of,
-                                    preamble_rows, product_feed_rows)
+                                    preamble_rows, product_feed_rows, request_feed_sql)
 
 CSV_OPTIONS = {
     "quoteAll": "true", "quote": '"', "escape": '"', "sep": ",", "lineSep": "\n",
@@ -72,3 +73,18 @@ def request_exports(feed_request: DataFrame, category: DataFrame, page: DataFram
     body = product_feed_rows(facts, F.col("_gender"), ("request_no",))
     head = preamble_rows(req.withColumnRenamed("category_id", "id"), ("request_no",))
     return head.unionByName(body)
+
+
+# Servable requests numbered in submission order (NULLs first, as Spark sorts).
+NUMBERED_REQUESTS_SQL = f"""
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY requested_at, category_id, gender NULLS FIRST,
+                                     course NULLS FIRST, margin NULLS FIRST) AS request_no,
+         category_id, gender, course, margin, param_error
+  FROM ({FEED_REQUEST_PARAMS_SQL}))
+WHERE NOT param_error
+"""
+
+REQUEST_EXPORTS_SQL = request_feed_sql(
+    NUMBERED_REQUESTS_SQL, export_price_sql("r.course", "r.margin", "p.price_cleaned"),
+    price_error_sql("r.course", "r.margin", "p.price_cleaned"))
