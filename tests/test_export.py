@@ -74,3 +74,17 @@ def test_request_exports_match_sql(spark):
     for folder in ("sf0.01", "odd"):
         root = data_dir(folder)
         assert_same(jobs.feed_request_exports(spark, root), duck(root), export.REQUEST_EXPORTS_SQL)
+
+
+def test_split_parts_concatenate_to_the_feed(spark):
+    root = data_dir("sf0.01")
+    rows = jobs._feed(jobs._catalog(spark, root))
+    out = os.path.join(tempfile.mkdtemp(prefix="feed-parts-"), "csv")
+    export.write_feed_csv(rows, out, parts=16)
+    hot = sorted(glob.glob(os.path.join(out, "category_id=7", "*.csv")))
+    assert len(hot) > 1
+    text = "".join(open(f, encoding="utf-8", newline="").read() for f in hot)
+    lines = list(csv.reader(io.StringIO(text)))
+    expected = jobs.shop_feed(spark, root).filter("category_id = 7").collect()
+    assert [r[0] for r in lines] == [r.name for r in expected]
+    assert [r[36] for r in lines] == [r.size for r in expected]

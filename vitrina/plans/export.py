@@ -4,7 +4,9 @@ CSV files follow the shop importer's format: comma separated, every field
 quoted, quotes doubled, ``\\n`` line ends, the three preamble rows written as
 data.  Rows are hash-partitioned by category and sorted inside each
 partition, so each category's feed is written by one task into one file in
-feed order, and no feed is ever collected to the driver.
+feed order (or, opt-in, range-partitioned into ordered part files so a very
+large category is written by many tasks), and no feed is ever collected to
+the driver.
 """
 
 from __future__ import annotations
@@ -24,10 +26,19 @@ CSV_OPTIONS = {
 }
 
 
-def write_feed_csv(feed: DataFrame, path: str) -> None:
-    """Write one CSV file per category under ``path/category_id=<id>/``."""
-    ordered = feed.repartition("category_id").sortWithinPartitions(
-        "category_id", F.col("product_id").asc_nulls_first(), "row_seq")
+def write_feed_csv(feed: DataFrame, path: str, parts: int | None = None) -> None:
+    """Write each category's feed under ``path/category_id=<id>/``.
+
+    By default a category is one CSV file, written by one task.  With
+    ``parts``, rows are range-partitioned on the feed order into that many
+    tasks, so a very large category is written in parallel as several part
+    files whose names sort in feed order (concatenated they are the feed).
+    """
+    keys = ["category_id", F.col("product_id").asc_nulls_first(), "row_seq"]
+    if parts:
+        ordered = feed.repartitionByRange(int(parts), *keys).sortWithinPartitions(*keys)
+    else:
+        ordered = feed.repartition("category_id").sortWithinPartitions(*keys)
     ordered.select("category_id", *FEED_COLUMNS).write.mode("errorifexists") \
         .partitionBy("category_id").options(**CSV_OPTIONS).csv(path)
 
