@@ -153,3 +153,34 @@ def test_product_ingest_matches_python(spark, folder):
     got = jobs.product_ingest(spark, root)
     assert spark_rows(got.select(*cols)) == rows_of(expected)
     assert got.select("id").distinct().count() == got.count() == len(expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_size_ingest_matches_python(spark, folder):
+    root = data_dir(folder)
+    page = pd.read_parquet(f"{root}/page.parquet")
+    product = pd.read_parquet(f"{root}/product.parquet")
+    size = pd.read_parquet(f"{root}/size.parquet")
+    newest = _newest(root)
+    finished = set(zip(product[product.is_done].page_id, product[product.is_done].url))
+    labels = {}
+    for p in page[~page.is_done].itertuples():
+        if (p.id, p.url) in finished or p.url not in newest:
+            continue
+        el = H.parse(newest[p.url].html)
+        if not H.Selector(".ContentAreaWrapper").select(el):
+            continue
+        shown = [H.element_text(e) for e in H.Selector(".ICVariationSelect li > button").select(el)]
+        off = {H.element_text(e) for e in H.Selector(".ICVariationSelect li.disabled > button").select(el)}
+        labels[(p.id, p.url)] = {v: v not in off for v in shown}
+    products = jobs.product_ingest(spark, root).toPandas()
+    key_of = {r.id: (r.page_id, r.url) for r in products.itertuples()}
+    want = {}
+    for r in size.itertuples():
+        if r.product_id in key_of:
+            want[(*key_of[r.product_id], r.value)] = r.available
+    for (page_id, url), seen in labels.items():
+        for value, available in seen.items():
+            want[(page_id, url, value)] = available
+    got = {(r.page_id, r.url, r.value): r.available for r in jobs.size_ingest(spark, root).collect()}
+    assert got == want
