@@ -7,9 +7,19 @@ each ``<root>/<table>.parquet``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from vitrina.llm import bpe
 from vitrina.llm import near_duplicates as near
+from vitrina.llm import quality, token_files, toxicity
+from vitrina.llm.ftrl import labelled_sample
+from vitrina.session import work_folder
+
+#: The text classifiers learn from at most this many labelled documents.
+MOST_LABELLED = 20_000
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -19,3 +29,56 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Each document's near-duplicate component (three-word shingles, similarity 0.85 or more)."""
     return near.near_duplicates(_table(spark, root, "documents"), percent=85, width=3)
+
+
+def _tokenizer(name: str, folder: str | None) -> str:
+    """Path of a tokenizer file, by default in the folder that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def _fold(folds: int) -> Column:
+    """Which of a number of folds a document is in, by the checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's quality score; a quarter of the labels is held out for checks of the model."""
+    docs, held_out = _table(spark, root, "documents"), _fold(4) == 2
+    sample = labelled_sample(docs, _table(spark, root, "labels").filter(~held_out), "doc_id", "text",
+                             "quality", MOST_LABELLED)
+    score = quality.quality_score(F.col("text"), quality.train_quality(sample))
+    return docs.select("doc_id", held_out.alias("held_out"), score.alias("score")) \
+        .withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's toxicity and its offending sentences; a fifth of the labels is held out."""
+    docs, held_out = _table(spark, root, "documents"), _fold(5) == 0
+    sample = labelled_sample(docs, _table(spark, root, "labels").filter(~held_out), "doc_id", "text",
+                             "toxic", MOST_LABELLED)
+    found = toxicity.toxicity(F.col("text"), toxicity.train_toxicity(sample))
+    return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).select(
+        "doc_id", "held_out", F.col("found.score").alias("score"),
+        (F.col("found.score") >= 0.5).cast("int").alias("predicted"), F.col("found.sentences").alias("sentences"))
+
+
+def document_encoding(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Number and digest of each document's byte-pair ids, and the digest of the text they decode to."""
+    with open(_tokenizer("byte_bpe_50k.json", tokenizers), encoding="utf-8") as file:
+        definition = file.read()
+    encoded = bpe.encode(_table(spark, root, "documents"), "doc_id", "text", definition)
+    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(listed, 256).alias("ids_sha256"),
+                          F.sha2(bpe.decode(F.col("ids"), definition), 256).alias("decoded_sha256"))
+
+
+def document_token_files(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Write all documents' ids to token files and report on each document as read back from them."""
+    with open(_tokenizer("word_bpe_49k.json", tokenizers), encoding="utf-8") as file:
+        definition = file.read()
+    folder = work_folder(spark, "token_files")
+    token_files.write_token_files(_table(spark, root, "documents"), folder, definition, end=2)
+    return token_files.read_token_files(spark, folder).select(
+        F.col("key").alias("doc_id"), "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"))

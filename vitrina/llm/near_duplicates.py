@@ -117,6 +117,17 @@ def _full_sets(docs: DataFrame, key: str, text: str, nodes: DataFrame, width: in
         .mapInArrow(read, "node binary, shingles array<long>")
 
 
+def _settled(table: DataFrame, rows_each: int = 50_000) -> DataFrame:
+    """A checkpointed table in as few partitions as its rows need.
+
+    The link tables are small next to the documents and go through many
+    joins; spread over every shuffle partition, each join would write
+    thousands of nearly empty files.
+    """
+    table = table.checkpoint()
+    return table.coalesce(table.count() // rows_each + 1)
+
+
 def connected_labels(links: DataFrame) -> DataFrame:
     """(node, label) for every node of ``links`` (a, b): label is the smallest node it reaches.
 
@@ -133,8 +144,8 @@ def connected_labels(links: DataFrame) -> DataFrame:
         lower = labels.join(near, "node").select(
             "node", F.col("label").alias("old"), F.least("label", "near").alias("label"))
         onward = labels.select(F.col("node").alias("label"), F.col("label").alias("next"))
-        lower = lower.join(onward, "label", "left").select(
-            "node", "old", F.least("label", "next").alias("label")).checkpoint()
+        lower = _settled(lower.join(onward, "label", "left").select(
+            "node", "old", F.least("label", "next").alias("label")))
         labels = lower.select("node", "label")
         if lower.filter(F.col("old") != F.col("label")).isEmpty():
             return labels
@@ -161,11 +172,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
         F.min("key").alias("key"), F.first("buckets").alias("buckets"))
     member = nodes.select("node", "key", F.explode("buckets").alias("bucket"))
     shared = member.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
-    member = member.join(shared, "bucket").checkpoint()
+    member = _settled(member.join(shared, "bucket"))
     fullness = member.groupBy("node").agg(F.sum("size").alias("fullness"))
     sets = _full_sets(docs, key, text, member.select("key").distinct(), width).checkpoint()
-    member = member.join(fullness, "node").select(
-        "bucket", F.struct("fullness", "node").alias("member")).checkpoint()
+    member = _settled(member.join(fullness, "node").select(
+        "bucket", F.struct("fullness", "node").alias("member")))
 
     links = tried = labels = None
     while True:
@@ -183,11 +194,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
             edges = edges.join(tried, ["node", "hub"], "left_anti")
         a = sets.select("node", F.col("shingles").alias("own"))
         b = sets.select(F.col("node").alias("hub"), F.col("shingles").alias("other"))
-        checked = edges.join(a, "node").join(b, "hub").select(
+        checked = _settled(edges.join(a, "node").join(b, "hub").select(
             "node", "hub", (F.size("own") + F.size("other")).alias("total"),
             F.size(F.array_intersect("own", "other")).alias("common")).select(
             "node", "hub", (F.lit(100) * F.col("common")
-                            >= F.lit(percent) * (F.col("total") - F.col("common"))).alias("linked")).checkpoint()
+                            >= F.lit(percent) * (F.col("total") - F.col("common"))).alias("linked")))
         found = checked.filter("linked").select(F.col("node").alias("a"), F.col("hub").alias("b"))
         if found.isEmpty():
             break
@@ -196,8 +207,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
         pairs = checked.select("node", "hub")
         tried = pairs if tried is None else tried.union(pairs)
         # A hub has met its whole bucket; the next round takes another one.
-        member = member.join(hubs.select("bucket", F.col("hub.node").alias("met")), "bucket", "left") \
-            .filter("met is null or member.node != met").drop("met").checkpoint()
+        # Buckets of one component have nothing left to find.
+        member = _settled(member.join(hubs.select("bucket", F.col("hub.node").alias("met")), "bucket")
+                          .filter("member.node != met").drop("met"))
 
     if labels is None:
         named = nodes.select("node", F.col("key").alias("component_id"))
