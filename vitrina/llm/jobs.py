@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.llm import bpe
+from vitrina.llm import bpe, decontaminate
 from vitrina.llm import near_duplicates as near
 from vitrina.llm import quality, token_files, toxicity
 from vitrina.llm.ftrl import labelled_sample
@@ -82,3 +82,10 @@ def document_token_files(spark: SparkSession, root: str, tokenizers: str | None
     return token_files.read_token_files(spark, folder).select(
         F.col("key").alias("doc_id"), "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"))
+
+
+def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document repeats passages of benchmark items."""
+    found = decontaminate.contamination(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
