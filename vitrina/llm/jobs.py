@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from vitrina.llm import bpe, decontaminate
 from vitrina.llm import near_duplicates as near
-from vitrina.llm import quality, token_files, toxicity
+from vitrina.llm import quality, token_files, toxicity, warc
 from vitrina.llm.ftrl import labelled_sample
 from vitrina.session import work_folder
 
@@ -89,3 +89,14 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     found = decontaminate.contamination(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def page_captures(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages to WARC archives and report on each capture as read back from them."""
+    folder = work_folder(spark, "warc")
+    warc.write_warc(_table(spark, root, "pages"), folder)
+    found = warc.captures(warc.read_warc(spark, folder, payloads=False))
+    return found.select(
+        F.col("metadata.fields")["source-key"].cast("long").alias("page_id"), "response.payload_bytes",
+        "response.payload_digest", F.col("response.type").alias("record_type"),
+        F.col("refers_to_metadata.fields")["source-key"].cast("long").alias("refers_to"))
