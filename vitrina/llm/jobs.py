@@ -12,9 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.llm import bpe, decontaminate
+from vitrina.llm import bpe, chat, decontaminate
 from vitrina.llm import near_duplicates as near
-from vitrina.llm import quality, token_files, toxicity, warc
+from vitrina.llm import nearest, quality, token_files, toxicity, warc
 from vitrina.llm.ftrl import labelled_sample
 from vitrina.session import work_folder
 
@@ -100,3 +100,14 @@ def page_captures(spark: SparkSession, root: str) -> DataFrame:
         F.col("metadata.fields")["source-key"].cast("long").alias("page_id"), "response.payload_bytes",
         "response.payload_digest", F.col("response.type").alias("record_type"),
         F.col("refers_to_metadata.fields")["source-key"].cast("long").alias("refers_to"))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest others of every twentieth embedding, by inner product."""
+    vectors = _table(spark, root, "embeddings")
+    return nearest.nearest_neighbours(vectors, vectors.filter("vec_id % 20 = 0"), k=20)
+
+
+def conversation_perspectives(spark: SparkSession, root: str) -> DataFrame:
+    """Every conversation as a training example for each of its speakers."""
+    return chat.perspectives(_table(spark, root, "conversations"))
