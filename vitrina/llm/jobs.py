@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from vitrina.llm import bpe, chat, decontaminate
 from vitrina.llm import near_duplicates as near
-from vitrina.llm import nearest, quality, token_files, toxicity, warc
+from vitrina.llm import nearest, quality, secrets, token_files, toxicity, warc
 from vitrina.llm.ftrl import labelled_sample
 from vitrina.session import work_folder
 
@@ -111,3 +111,9 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def conversation_perspectives(spark: SparkSession, root: str) -> DataFrame:
     """Every conversation as a training example for each of its speakers."""
     return chat.perspectives(_table(spark, root, "conversations"))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Every long character run of the documents, with the probability that it is a credential."""
+    found = secrets.find_secrets(_table(spark, root, "documents"))
+    return found.select("doc_id", "start", "end", "score", (F.col("score") >= 0.5).alias("is_secret"))
