@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrina.llm.ftrl import Ftrl, fit_shards
-from vitrina.llm.words import SPACED_AND_MARKS, WordHasher, text_bytes, word_ngrams
+from vitrina.llm.words import SPACED_AND_MARKS, WordHasher, parts, text_bytes, word_ngrams
 
 BITS = 18
 
@@ -41,7 +41,8 @@ def train_quality(sample: DataFrame, epochs: int = 4) -> np.ndarray:
     """
 
     def fit(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
-        rows = _features(WordHasher(SPACED_AND_MARKS), texts)
+        hasher = WordHasher(SPACED_AND_MARKS)
+        rows = [row for part in parts(texts) for row in _features(hasher, part)]
         model = Ftrl((1 << BITS) + 1, alpha=1.0, l1=0.3, l2=0.1)
         order = np.random.default_rng(1)
         for _ in range(epochs):
@@ -64,7 +65,7 @@ def quality_score(text: Column, weights: np.ndarray) -> Column:
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         hasher = state.setdefault("hasher", WordHasher(SPACED_AND_MARKS))
-        out = [weights[at] @ values for at, values in _features(hasher, texts)]
+        out = [weights[at] @ values for part in parts(texts) for at, values in _features(hasher, part)]
         return pa.array(1 / (1 + np.exp(-np.clip(np.array(out, float) + weights[-1], -30, 30))))
 
     return score(text.cast("binary"))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrina.llm.ftrl import Ftrl, fit_shards
-from vitrina.llm.words import SPACED_AND_MARKS, WordHasher, text_bytes, word_ngrams
+from vitrina.llm.words import SPACED_AND_MARKS, WordHasher, parts, text_bytes, word_ngrams
 
 BITS = 20
 
@@ -58,7 +58,7 @@ class _Sentences:
         """Coordinates and sentence numbers of one row's n-grams, and its number of sentences."""
         own = np.r_[self.bounds[row]:self.bounds[row + 1],
                     self.words + self.pair_bounds[row]:self.words + self.pair_bounds[row + 1]]
-        return self.at[own], self.sentence[own] - self.rows[row], int(self.rows[row + 1] - self.rows[row])
+        return self.at[own].astype(np.int32), (self.sentence[own] - self.rows[row]).astype(np.int32), int(self.rows[row + 1] - self.rows[row])
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -68,14 +68,17 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 def fit_sentences(texts: pa.Array, labels: np.ndarray, epochs: int, alpha: float = 2.0, l1: float = 2.0,
                   l2: float = 0.001, least: int = 5) -> np.ndarray:
     """Weights of one shard of labelled documents; n-grams in fewer than ``least`` of them get none."""
-    batch = _Sentences(WordHasher(SPACED_AND_MARKS), texts)
+    hasher = WordHasher(SPACED_AND_MARKS)
     model = Ftrl((1 << BITS) + 1, alpha=alpha, l1=l1, l2=l2)
-    parts = [batch.row(row) for row in range(len(texts))]
+    found = []
+    for part in parts(texts):
+        batch = _Sentences(hasher, part)
+        found += [batch.row(row) for row in range(len(part))]
     documents = np.zeros(1 << BITS, np.int32)
-    for at, _, _ in parts:
+    for at, _, _ in found:
         documents[np.unique(at)] += 1
     rows = []
-    for at, sentence, count in parts:
+    for at, sentence, count in found:
         known = documents[at] >= least
         at, sentence = at[known], sentence[known]
         distinct, inverse = np.unique(at, return_inverse=True)
@@ -116,8 +119,7 @@ def toxicity(text: Column, weights: np.ndarray, worst: float = 0.5) -> Column:
     state = {}
     span = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())])
 
-    @F.arrow_udf("score double, sentences array<struct<start: int, end: int, score: double>>")
-    def score(texts: pa.Array) -> pa.Array:
+    def judged(texts: pa.Array) -> pa.Array:
         batch = _Sentences(state.setdefault("hasher", WordHasher(SPACED_AND_MARKS)), texts)
         own = _sigmoid(np.bincount(batch.sentence, weights[batch.at], batch.count) + weights[-1] + PRIOR)
         harmless = np.zeros(batch.count + 1)
@@ -135,4 +137,8 @@ def toxicity(text: Column, weights: np.ndarray, worst: float = 0.5) -> Column:
         return pa.StructArray.from_arrays([pa.array(scores + 0.0), pa.array(found, pa.list_(span))],
                                           ["score", "sentences"])
 
+    @F.arrow_udf("score double, sentences array<struct<start: int, end: int, score: double>>")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([judged(part) for part in parts(texts)] or [judged(texts)])
+
     return score(text.cast("binary"))

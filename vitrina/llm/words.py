@@ -123,11 +123,19 @@ def word_ngrams(hashes: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.
     return mix(combined[keep[:len(combined)]]), out
 
 
-def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch with about ``most_bytes`` in a text column, one row at least."""
-    _, offsets = text_bytes(batch.column(column))
+def parts(texts: pa.Array, most_bytes: int = 2 << 20) -> Iterator[pa.Array]:
+    """A column in slices of about ``most_bytes``, one row at least: what working memory follows."""
+    _, offsets = text_bytes(texts)
     at = 0
-    while at < batch.num_rows:
+    while at < len(texts):
         end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + most_bytes, "right")) - 1)
-        yield batch.slice(at, end - at)
+        yield texts.slice(at, end - at)
         at = end
+
+
+def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+    """A batch in slices by the size of a text column."""
+    at = 0
+    for part in parts(batch.column(column)):
+        yield batch.slice(at, len(part))
+        at += len(part)
