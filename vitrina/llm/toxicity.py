@@ -1,7 +1,7 @@
 """Toxicity of documents and the sentences that cause it, learnt from document labels only.
 
 Multiple-instance learning: every sentence has a probability of its own from
-hashed words and word pairs, and a document is toxic unless all its sentences
+hashed words, their beginnings and word pairs, and a document is toxic unless all its sentences
 are harmless (noisy-or).  The gradient of a document's error reaches each
 sentence in proportion to its share of the blame, so the model finds the
 offending sentences without ever seeing a sentence label.
@@ -19,6 +19,9 @@ from vitrina.llm.words import SPACED_AND_MARKS, WordHasher, parts, text_bytes, w
 
 BITS = 20
 
+#: Bytes at a word's beginning that are features of their own, for inflected words.
+STEMS = (4, 6)
+
 #: A sentence starts out as toxic with this log-odds: hardly.
 PRIOR = -5.0
 
@@ -27,7 +30,7 @@ _ENDS[[ord(c) for c in ".!?\n"]] = True
 
 
 class _Sentences:
-    """The n-grams of a batch of texts, by sentence."""
+    """The features of a batch of texts, by sentence."""
 
     def __init__(self, hasher: WordHasher, texts: pa.Array):
         data, offsets = text_bytes(texts)
@@ -41,23 +44,23 @@ class _Sentences:
         leads = np.ones(len(hashes), bool)  # words with a next word in their row
         leads[bounds[1:][np.diff(bounds) > 0] - 1] = False
         shift = np.uint64(64 - BITS)
-        #: Coordinate and sentence of each n-gram: all single words, then all pairs.
-        self.at = np.concatenate([hashes >> shift, pairs >> shift]).astype(np.int64)
+        #: Coordinate and sentence of each feature: words, their beginnings, then pairs.
+        self.at = np.concatenate([hashes >> shift, *(hasher.stem_hashes >> shift), pairs >> shift]).astype(np.int64)
         names, word_sentence = np.unique(of_word, return_inverse=True)
-        self.sentence = np.concatenate([word_sentence, word_sentence[leads]])
+        kinds = 1 + len(hasher.stems)
+        self.sentence = np.concatenate([word_sentence] * kinds + [word_sentence[leads]])
         self.count = len(names)
         first_byte = np.flatnonzero(begins)
         self.spans = np.stack([first_byte[names - 1], np.append(first_byte, len(data))[names]]) \
             if self.count else np.zeros((2, 0), np.int64)
-        #: Row i has the words of bounds[i]:bounds[i + 1] and the sentences rows[i]:rows[i + 1].
-        self.bounds, self.pair_bounds, self.words = bounds, pair_bounds, len(hashes)
+        #: Row i has the features group[i]:group[i + 1] of each group and the sentences rows[i]:rows[i + 1].
+        self.groups = [bounds + k * len(hashes) for k in range(kinds)] + [pair_bounds + kinds * len(hashes)]
         self.rows = np.searchsorted(self.spans[0], offsets)
         self.data, self.offsets = data, offsets
 
     def row(self, row: int) -> tuple[np.ndarray, np.ndarray, int]:
-        """Coordinates and sentence numbers of one row's n-grams, and its number of sentences."""
-        own = np.r_[self.bounds[row]:self.bounds[row + 1],
-                    self.words + self.pair_bounds[row]:self.words + self.pair_bounds[row + 1]]
+        """Coordinates and sentence numbers of one row's features, and its number of sentences."""
+        own = np.concatenate([np.arange(group[row], group[row + 1]) for group in self.groups])
         return self.at[own].astype(np.int32), (self.sentence[own] - self.rows[row]).astype(np.int32), int(self.rows[row + 1] - self.rows[row])
 
 
@@ -67,8 +70,8 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 def fit_sentences(texts: pa.Array, labels: np.ndarray, epochs: int, alpha: float = 2.0, l1: float = 2.0,
                   l2: float = 0.001, least: int = 5) -> np.ndarray:
-    """Weights of one shard of labelled documents; n-grams in fewer than ``least`` of them get none."""
-    hasher = WordHasher(SPACED_AND_MARKS)
+    """Weights of one shard of labelled documents; features in fewer than ``least`` of them get none."""
+    hasher = WordHasher(SPACED_AND_MARKS, STEMS)
     model = Ftrl((1 << BITS) + 1, alpha=alpha, l1=l1, l2=l2)
     found = []
     for part in parts(texts):
@@ -120,7 +123,7 @@ def toxicity(text: Column, weights: np.ndarray, worst: float = 0.5) -> Column:
     span = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())])
 
     def judged(texts: pa.Array) -> pa.Array:
-        batch = _Sentences(state.setdefault("hasher", WordHasher(SPACED_AND_MARKS)), texts)
+        batch = _Sentences(state.setdefault("hasher", WordHasher(SPACED_AND_MARKS, STEMS)), texts)
         own = _sigmoid(np.bincount(batch.sentence, weights[batch.at], batch.count) + weights[-1] + PRIOR)
         harmless = np.zeros(batch.count + 1)
         np.cumsum(np.log1p(-own), out=harmless[1:])

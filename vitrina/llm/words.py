@@ -57,10 +57,15 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class WordHasher:
-    """Hashes the words of many rows at once; make one per task."""
+    """Hashes the words of many rows at once; make one per task.
 
-    def __init__(self, classes: np.ndarray = SPACED):
-        self.classes = classes
+    With ``stems``, numbers of bytes, it also hashes each word's beginnings of
+    these lengths; ``stem_hashes`` then has a row for each length.
+    """
+
+    def __init__(self, classes: np.ndarray = SPACED, stems: tuple[int, ...] = ()):
+        self.classes, self.stems = classes, stems
+        self.stem_hashes = np.empty((len(stems), 0), np.uint64)
         self.forward = _powers(_BASE, BLOCK_BYTES)
         self.backward = _powers(_BASE_INVERSE, BLOCK_BYTES)
 
@@ -71,7 +76,7 @@ class WordHasher:
         """
         first = np.zeros(len(data) + 1, bool)
         first[offsets] = True
-        hashes, starts = [], []
+        hashes, starts, stems = [], [], []
         classes = self.classes
         at = 0
         while at < len(data):
@@ -99,7 +104,11 @@ class WordHasher:
             np.cumsum(_WEIGHTS[block] * forward[:len(block)], out=sums[1:])
             hashes.append(mix((sums[stop] - sums[begin]) * backward[begin]))
             starts.append(begin + at)
+            if self.stems:
+                cuts = np.minimum(begin + np.array(self.stems)[:, None], stop)
+                stems.append(mix((sums[cuts] - sums[begin]) * backward[begin] + np.uint64(1)))
             at = end
+        self.stem_hashes = np.concatenate(stems, axis=1) if stems else np.empty((len(self.stems), 0), np.uint64)
         if not hashes:
             return np.empty(0, np.uint64), np.empty(0, np.int64), np.zeros(len(offsets), np.int64)
         starts = np.concatenate(starts)
