@@ -23,13 +23,13 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrina.llm.words import slices
+from vitrina.llm.words import per_worker, slices
 
 #: How byte-level tokenizers cut a text before encoding its pieces.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Pieces and token pairs remembered per task; beyond it, memory starts afresh.
-MOST_REMEMBERED = 400_000
+#: Pieces and token pairs remembered per Python worker; beyond it, memory starts afresh.
+MOST_REMEMBERED = 250_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -171,7 +171,7 @@ def encode(docs: DataFrame, key: str, text: str, definition: str) -> DataFrame:
     """
 
     def ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(Vocabulary(definition))
+        encoder = per_worker(("pieces", hash(definition)), lambda: Encoder(Vocabulary(definition)))
         for batch in batches:
             for part in slices(batch, "text"):
                 rows = [encoder(t or "") for t in part.column("text").to_pylist()]

@@ -20,33 +20,53 @@ documents in ascending order of their keys.
 from __future__ import annotations
 
 import os
+import re
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from itertools import accumulate
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.llm.words import slices
+from vitrina.llm.bpe import byte_letters
+from vitrina.llm.words import per_worker, slices
 
 BITS = 20
-LANES = 1024
+LANES = 4096
 STEPS = 256
 #: A block ends with the document that brings it to this many ids.
 BLOCK_TOKENS = 1 << 20
-#: Words whose ids a task remembers.
-MOST_REMEMBERED = 400_000
+#: Words, and pieces of words, whose ids a Python worker remembers.
+MOST_REMEMBERED = 450_000
 
 _LOW = np.uint64(1 << 31)
 
 
+class _Remembered(dict):
+    """Results by key, worked out when first asked for; starts afresh when full."""
+
+    def __init__(self, find: Callable[[Any], bytes]):
+        super().__init__()
+        self.find = find
+
+    def __missing__(self, key: Any) -> bytes:
+        if len(self) >= MOST_REMEMBERED:
+            self.clear()
+        found = self[key] = self.find(key)
+        return found
+
+
 class WordTokenizer:
     """Ids of whole texts from a tokenizer that drops white space.
 
     Such a tokenizer encodes each word by itself, so every distinct word goes
-    through it once.
+    through it once.  Most words are Latin letters, with punctuation at their
+    end.  If the tokenizer lowers case, encodes letters and punctuation apart
+    and works on bytes, its model gets these two pieces directly.
     """
 
     def __init__(self, definition: str):
@@ -56,20 +76,35 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[bytes, bytes] = {}
-
-    def __call__(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of each text, as 32-bit integers in a row."""
-        rows = [text.split() for text in texts]
-        new = list(set().union(*rows).difference(self.known))
-        if len(self.known) + len(new) > MOST_REMEMBERED:
-            self.known.clear()
-            new = list(set().union(*rows))
-        for at in range(0, len(new), 10_000):
-            words = new[at:at + 10_000]
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-            self.known.update(zip(words, (np.array(e.ids, "<u4").tobytes() for e in found)))
-        return [b"".join(map(self.known.__getitem__, row)) for row in rows]
+        self.model = self.tokenizer.model
+        self.letters = {byte: letter for letter, byte in byte_letters().items()}
+        self.plain = re.compile(r"([A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u00FF]*)([!-&(-/:;=?-@\[-`{-~]*)")
+        self.pieces = _Remembered(self._piece)
+        self.words = _Remembered(self._word)
+        tried = [w.encode() for w in ("the", "The,", "\u00C9t\u00E9...", "x|", "%%%", "Stra\u00DFe!!")]
+        if any(self._word(w) != self._whole(w.decode()) for w in tried):
+            self.words = _Remembered(lambda word: self._whole(word.decode()))
+
+    def _whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _piece(self, piece: str) -> bytes:
+        if not piece.isascii():
+            piece = piece.encode().decode("latin-1").translate(self.letters)
+        return array("I", [token.id for token in self.model.tokenize(piece)]).tobytes()
+
+    def _word(self, word: bytes) -> bytes:
+        text = word.decode()
+        plain = self.plain.fullmatch(text)
+        if not plain:
+            return self._whole(text)
+        letters, marks = plain.groups()
+        found = self.pieces[letters.lower()] if letters else b""
+        return found + self.pieces[marks] if marks else found
+
+    def __call__(self, text: bytes) -> bytes:
+        """The ids of a text, as 32-bit integers in a row."""
+        return b"".join(map(self.words.__getitem__, text.split()))
 
 
 class Coder:
@@ -137,7 +172,7 @@ def _token_blocks(docs: DataFrame, key: str, text: str, definition: str, end: in
     """Blocks of whole documents with plain ids, in key order within each range of keys."""
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, stop = WordTokenizer(definition), np.array([end], "<u4").tobytes()
+        tokenizer, stop = per_worker(("words", hash(definition)), lambda: WordTokenizer(definition)), np.array([end], "<u4").tobytes()
         keys, rows, size, before, part = [], [], 0, 0, 0
 
         def block() -> pa.RecordBatch:
@@ -148,8 +183,8 @@ def _token_blocks(docs: DataFrame, key: str, text: str, definition: str, end: in
         for batch in batches:
             for piece in slices(batch, "text"):
                 part = piece.column("part")[0].as_py()
-                found = tokenizer([t or b"" for t in piece.column("text").to_pylist()])
-                for name, ids in zip(piece.column("key").to_pylist(), found):
+                for name, value in zip(piece.column("key").to_pylist(), piece.column("text").to_pylist()):
+                    ids = tokenizer(value or b"")
                     keys.append(name)
                     rows.append(ids + stop)
                     size += len(ids) // 4 + 1

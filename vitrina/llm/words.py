@@ -8,7 +8,10 @@ polynomial over its bytes, read off one running sum.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import sys
+from collections.abc import Callable, Hashable, Iterator
+from types import ModuleType
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -132,6 +135,18 @@ def word_ngrams(hashes: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.
     return mix(combined[keep[:len(combined)]]), out
 
 
+def per_worker(key: Hashable, make: Callable[[], Any]) -> Any:
+    """An object that costs much to build, kept for later tasks of the same Python worker.
+
+    Tasks bring their own copies of this package's modules, so it is kept in a
+    module of its own.
+    """
+    kept = vars(sys.modules.setdefault("_vitrina_worker", ModuleType("_vitrina_worker")))
+    if key not in kept:
+        kept[key] = make()
+    return kept[key]
+
+
 def parts(texts: pa.Array, most_bytes: int = 2 << 20) -> Iterator[pa.Array]:
     """A column in slices of about ``most_bytes``, one row at least: what working memory follows."""
     _, offsets = text_bytes(texts)
