@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 import itertools
 import random
 
@@ -34,25 +35,51 @@ def _products(spark):
     return spark.createDataFrame(rows, "id long, name string, description_text string"), rows
 
 
-def _jaccard(a, b):
-    return len(a & b) / len(a | b) if a | b else 1.0
-
-
 def _sh(name, text):
     words = f"{name} {text}".lower().split()
     return {" ".join(words[i:i + 3]) for i in range(max(len(words) - 2, 1))} if words else set()
 
 
+def _pairwise_groups(sets, percent=80):
+    group = {pid: pid for pid in sets}
+
+    def top(pid):
+        while group[pid] != pid:
+            pid = group[pid]
+        return pid
+
+    for (a, sa), (b, sb) in itertools.combinations(sets.items(), 2):
+        if sa and sb and 100 * len(sa & sb) >= percent * len(sa | sb):
+            a, b = sorted((top(a), top(b)))
+            group[b] = a
+    named = {pid: top(pid) for pid in sets}
+    sizes = collections.Counter(named.values())
+    return {(pid, g, sizes[g]) for pid, g in named.items() if sizes[g] > 1}
+
+
 def test_groups_match_pairwise(spark):
     product, rows = _products(spark)
-    groups = {r.product_id: r.group_id for r in similarity.near_duplicate_groups(product, 0.8).collect()}
-    sets = {pid: _sh(n, t) for pid, n, t in rows}
-    for (a, sa), (b, sb) in itertools.combinations(sets.items(), 2):
-        if sa and sb and _jaccard(sa, sb) >= 0.9:
-            assert groups.get(a) is not None and groups.get(a) == groups.get(b)
-    for pid, gid in groups.items():
-        assert _jaccard(sets[pid], sets[gid]) >= 0.8
-    assert all(gid == min(p for p, g in groups.items() if g == gid) for gid in groups.values())
+    got = {tuple(r) for r in similarity.similar_text_groups(similarity.product_text(product)).collect()}
+    assert got == _pairwise_groups({pid: _sh(n, t) for pid, n, t in rows})
+
+
+def test_identical_texts_group_beside_a_half_similar_one(spark):
+    # Made-up texts: 2 and 3 are the same, 1 shares half of their words.
+    text = [f"w{i}" for i in range(40)]
+    rows = [(1, "a", " ".join(text[:30] + [f"x{i}" for i in range(10)])), (2, "a", " ".join(text)),
+            (3, "a", " ".join(text))]
+    product = spark.createDataFrame(rows, "id long, name string, description_text string")
+    got = similarity.similar_text_groups(similarity.product_text(product)).collect()
+    assert sorted(map(tuple, got)) == [(2, 2, 2), (3, 2, 2)]
+
+
+def test_bridging_texts_join_one_group(spark):
+    # Made-up chain: each text shares 4/5 with its neighbours only.
+    words = [f"w{i}" for i in range(160)]
+    rows = [(k, "", " ".join(words[6 * k:6 * k + 72])) for k in range(12)]
+    product = spark.createDataFrame(rows, "id long, name string, description_text string")
+    got = {tuple(r) for r in similarity.similar_text_groups(similarity.product_text(product)).collect()}
+    assert got == _pairwise_groups({pid: _sh("", t) for pid, _, t in rows}) and len(got) == 12
 
 
 def test_shingles_expression(spark):

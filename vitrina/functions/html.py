@@ -263,26 +263,19 @@ def leading_text(node: Element) -> str | None:
     return text or None
 
 
-def _collect(node: Element, out: list[str]) -> None:
-    for child in node.children:
-        if isinstance(child, Element):
-            if child.tag in RAW_TEXT_TAGS:
-                continue
-            block = child.tag in BLOCK_TAGS
-            if block:
-                out.append(" ")
-            _collect(child, out)
-            if block:
-                out.append(" ")
-        else:
-            out.append(child)
-
-
 def element_text(node: Element) -> str:
     if node.tag in RAW_TEXT_TAGS:
         return ""
     parts: list[str] = []
-    _collect(node, parts)
+    # A stack of its own: pages may nest deeper than Python functions can.
+    stack: list[Element | str] = node.children[::-1]
+    while stack:
+        child = stack.pop()
+        if not isinstance(child, Element):
+            parts.append(child)
+        elif child.tag not in RAW_TEXT_TAGS:
+            space = [" "] if child.tag in BLOCK_TAGS else []
+            stack += [*space, *child.children[::-1], *space]
     return _SPACE_RUN.sub(" ", "".join(parts)).strip()
 
 

@@ -63,8 +63,8 @@ def converted_value(price: Column | str, course: Column | float = 1.0,
     rouble = parse_decimal(F.btrim(p, F.lit(ROUBLE)))
     raw = (F.when(p.contains(EURO), euro * course + margin)
             .when(p.contains(ROUBLE), rouble + margin))
-    # ceil() of a double is a BIGINT; keep it only while it fits.
-    return F.when(F.abs(raw) < F.lit(9.0e18), F.ceil(raw).cast("double"))
+    # ceil() of a double is a BIGINT; from 2^53 up every double is whole already.
+    return F.when(F.abs(raw) < F.lit(2.0 ** 53), F.ceil(raw).cast("double")).otherwise(raw)
 
 
 def is_convertible(price: Column | str) -> Column:
@@ -85,7 +85,7 @@ def convert_price(price: Column | str, course: Column | float = 1.0,
     convertible = is_convertible(p)
     text = (F.when(~convertible, p)
              .when(value.isNull(), F.lit(""))
-             .otherwise(value.cast("bigint").cast("string")))
+             .otherwise(F.format_string("%.0f", value + 0.0)))
     error = F.coalesce(convertible & value.isNull(), F.lit(False))
     return text, error
 

@@ -74,7 +74,7 @@ def last_page(labels: Column | str) -> Column:
     not an integer.
     """
     a = _col(labels)
-    second_last = F.trim(F.try_element_at(a, F.lit(-2)))
+    second_last = F.regexp_replace(F.try_element_at(a, F.lit(-2)), r"(?U)^\s+|\s+$", "")
     as_int = F.when(second_last.rlike(r"^[+-]?[0-9]+$"), second_last.try_cast("int"))
     return F.when(F.size(a) == 0, F.lit(1)).when(F.size(a) == 1, F.lit(None)).otherwise(as_int)
 

@@ -34,6 +34,10 @@ CATEGORY_BASE = "https://www.ride-gear.example/shop/ru_RU/"
 LINK_BASE = "https://www.ride-gear.example/shop/ru_RU"
 # Default export form values: gender label, euro-to-rouble rate, rouble margin.
 FEED_GENDER = "Мужской"
+
+# Snapshot files that one batch of the ingest stream takes, so that a backlog
+# is worked off in batches of bounded size.
+INGEST_FILES = 100
 FEED_COURSE = 90.0
 FEED_MARGIN = 500.0
 BATCH_SEED = 42
@@ -161,8 +165,9 @@ def shop_feed(spark: SparkSession, root: str) -> DataFrame:
 def shop_feed_csv(spark: SparkSession, root: str) -> DataFrame:
     """Write every category's feed as one CSV file; returns (category_id, file, rows)."""
     path = work_folder(spark, "shop_feed_csv")
-    export.write_feed_csv(_feed(_catalog(spark, root)), path)
-    return export.feed_files(spark, path)
+    rows = _feed(_catalog(spark, root))
+    export.write_feed_csv(rows, path)
+    return export.feed_files(spark, path, rows)
 
 
 def feed_request_exports(spark: SparkSession, root: str) -> DataFrame:
@@ -380,17 +385,20 @@ def catalog_build(spark: SparkSession, root: str) -> DataFrame:
     return _version_summary(spark, store, 1)
 
 
-def catalog_build_fixpoint(spark: SparkSession, root: str, max_passes: int = 50) -> DataFrame:
+def catalog_build_fixpoint(spark: SparkSession, root: str, max_passes: int | None = None) -> DataFrame:
     """Repeat crawl passes until one changes nothing; one version per pass.
 
-    Returns the row counts of the final version and the number of passes.
+    Returns the row counts of the final version and the number of passes.  A
+    catalog that still changes after ``max_passes`` raises an error.
     """
     c = _catalog(spark, root)
     store = _store(spark, root, "catalog_build_fixpoint")
     tables = _tables(c)
     prints = {n: crawl.fingerprint(t) for n, t in tables.as_dict().items()}
     passes = 0
-    while passes < max_passes:
+    while True:
+        if max_passes is not None and passes >= max_passes:
+            raise RuntimeError(f"the catalog still changes after {passes} passes")
         passes += 1
         store.commit(crawl.crawl_pass(tables, c.snapshot, CRAWL_CLOCK).as_dict())
         written = store.catalog()
@@ -491,7 +499,7 @@ def stream_product_ingest(spark: SparkSession, root: str) -> DataFrame:
     from vitrina.streaming import catalog as streams
     query, store = streams.product_ingest(
         spark, _snapshot_source(root), root, work_folder(spark, "stream_product_ingest"),
-        CRAWL_CLOCK)
+        CRAWL_CLOCK, max_files_per_trigger=INGEST_FILES)
     query.awaitTermination()
     return store.read("product")
 
@@ -544,6 +552,14 @@ def near_duplicate_products(spark: SparkSession, root: str) -> DataFrame:
     return similarity.near_duplicate_products(c.product, c.page)
 
 
+def near_duplicate_groups_fixed(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of product texts that share four fifths of their word triples or more."""
+    from vitrina.operators import similarity
+    texts = spark.read.parquet(f"{root.rstrip('/')}/product_text.parquet")
+    return similarity.similar_text_groups(similarity.product_text(texts)) \
+        .select("id", "group_id", F.col("members").cast("bigint").alias("members"))
+
+
 def product_category_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Category predictions for every labelled product; a fifth is held out."""
     from vitrina.operators import classify

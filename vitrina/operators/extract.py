@@ -171,14 +171,13 @@ def _element_batches(selectors: dict[str, tuple[str, bool]]):
                     continue
                 try:
                     root = H.parse(html)
+                    rows += [(url, name, pos, el.tag, H.element_text(el), H.leading_text(el),
+                              dict(el.attrs), None)
+                             for name, (selector, first) in compiled.items()
+                             for pos, el in enumerate(selector.select(root, first=first))]
                 except Exception as exc:  # report the document instead of failing
                     rows.append((url, None, None, None, None, None, None,
                                  f"{type(exc).__name__}: {exc}"))
-                    continue
-                for name, (selector, first) in compiled.items():
-                    for pos, el in enumerate(selector.select(root, first=first)):
-                        rows.append((url, name, pos, el.tag, H.element_text(el),
-                                     H.leading_text(el), dict(el.attrs), None))
             yield pd.DataFrame(rows, columns=columns)
     return run
 
@@ -300,8 +299,12 @@ def extract_product_links(docs: DataFrame, profile: ShopProfile = DEFAULT_PROFIL
 
 
 def ready_products(records: DataFrame) -> DataFrame:
-    """Records of pages that show a product (the product wrapper is present)."""
-    return records.filter(F.col("ready"))
+    """Records of pages that show a product (the product wrapper is present).
+
+    A record that could not be read to its end has an ``error`` and is no
+    product: its page stays pending.
+    """
+    return records.filter(F.col("ready") & F.col("error").isNull())
 
 
 def extract_pictures(docs: DataFrame, profile: ShopProfile = DEFAULT_PROFILE) -> DataFrame:

@@ -242,13 +242,12 @@ def shop_feed(category: DataFrame, page: DataFrame, product: DataFrame, size: Da
               course: float | Column = 1.0, margin: float | Column = 0.0) -> DataFrame:
     """The complete feed of the requested categories (all categories by default).
 
-    Unknown ids give nothing; an empty category gives its preamble only.
+    Unknown ids and empty categories give their preamble only.
     Order the result by ``ORDER_KEYS`` (``product_id`` NULLs first).
     """
-    categories = category.select("id").distinct()
-    if category_ids is not None:
-        categories = categories.join(
-            category_ids.select(F.col("category_id").alias("id")).distinct(), "id", "left_semi")
+    wanted = category.select("id") if category_ids is None \
+        else category_ids.select(F.col("category_id").alias("id"))
+    categories = wanted.distinct()
     pages = page.join(categories.withColumnRenamed("id", "category_id"), "category_id", "left_semi")
     facts = product_facts(product, pages, size, course, margin)
     return feed_union(preamble_rows(categories), product_feed_rows(facts, gender))

@@ -98,14 +98,14 @@ def _parse_flagged(profile: extract.ShopProfile):
 
 def snapshot_quarantine(classified: DataFrame) -> DataFrame:
     """(url, fetched_at, reason, rows): flagged stored rows per time and reason."""
-    null_rows = classified.filter(F.col("reason") == "null_html").select(
-        "url", "fetched_at", "reason", F.col("copies").alias("rows"))
-    dupes = classified.filter(F.col("html").isNotNull() & (F.col("copies") > 1)).select(
-        "url", "fetched_at", F.lit("duplicate").alias("reason"),
-        (F.col("copies") - 1).alias("rows"))
-    others = classified.filter(F.col("reason").isNotNull() & (F.col("reason") != "null_html")) \
-        .select("url", "fetched_at", "reason", F.lit(1).cast("bigint").alias("rows"))
-    flagged = null_rows.unionByName(dupes).unionByName(others)
+    # All findings of a row at once, so that no document is parsed for each of them.
+    own = F.struct("reason", F.when(F.col("reason") == "null_html", F.col("copies")).otherwise(F.lit(1).cast("bigint"))
+                   .alias("rows"))
+    repeated = F.struct(F.lit("duplicate").alias("reason"), (F.col("copies") - 1).alias("rows"))
+    flagged = classified.select("url", "fetched_at", F.explode(F.array_compact(F.array(
+        F.when(F.col("reason").isNotNull(), own),
+        F.when(F.col("html").isNotNull() & (F.col("copies") > 1), repeated)))).alias("found")) \
+        .select("url", "fetched_at", "found.reason", "found.rows")
     return flagged.groupBy("url", "fetched_at", "reason").agg(
         F.sum("rows").cast("bigint").alias("rows"))
 

@@ -10,10 +10,11 @@ global window is cheap.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrina.functions.text import progress_label, progress_pct
+from vitrina.operators.ids import assign_ids
 
 
 def page_products(page: DataFrame, product: DataFrame) -> DataFrame:
@@ -99,15 +100,20 @@ FROM progress
 """
 
 
-def _priority_position() -> F.Column:
-    return F.row_number().over(Window.orderBy(F.desc("priority"), F.asc("id")))
+def _by_priority(rows: DataFrame) -> DataFrame:
+    """Rows with their ``position`` by priority, highest first, ties by id.
+
+    Numbered over ranges of the order, so that no task gets the whole table.
+    """
+    keyed = rows.withColumns({"_unset": F.col("priority").isNull(), "_lower": -F.col("priority").cast("int")})
+    return assign_ids(keyed, ["_unset", "_lower", "id"], 0, "position") \
+        .withColumn("position", F.col("position").cast("int")).drop("_unset", "_lower")
 
 
 def category_list(category: DataFrame) -> DataFrame:
     """Categories by priority, highest first, ties by id: the crawl work order."""
-    return category.select(
-        _priority_position().alias("position"), "id", "url", "title", "last_page",
-        "created_at", "updated_at")
+    return _by_priority(category).select(
+        "position", "id", "url", "title", "last_page", "created_at", "updated_at")
 
 
 CATEGORY_LIST_SQL = """
@@ -123,8 +129,7 @@ def pending_filter() -> F.Column:
 
 
 def pending_categories(category: DataFrame) -> DataFrame:
-    return category.filter(pending_filter()).select(
-        _priority_position().alias("position"), "id", "url", "last_page")
+    return _by_priority(category.filter(pending_filter())).select("position", "id", "url", "last_page")
 
 
 PENDING_CATEGORIES_SQL = """
@@ -138,8 +143,8 @@ WHERE NOT is_done OR updated_at IS NULL
 def category_dashboard(category: DataFrame, progress: DataFrame) -> DataFrame:
     """Monitor rows: each category with its counts, in crawl priority order."""
     joined = category.join(progress.withColumnRenamed("category_id", "id"), "id", "left")
-    return joined.select(
-        _priority_position().alias("position"), "id", "url", "title", "last_page",
+    return _by_priority(joined).select(
+        "position", "id", "url", "title", "last_page",
         "created_at", "updated_at",
         F.coalesce("done", F.lit(0)).cast("bigint").alias("done"),
         F.coalesce("total", F.lit(0)).cast("bigint").alias("total"),

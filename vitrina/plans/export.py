@@ -11,13 +11,14 @@ the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.operators.analytics import (FEED_REQUEST_PARAMS_SQL, export_price_sql,
                                         feed_request_params, price_error_sql)
 from vitrina.operators.feed import (FEED_COLUMNS, category_products, facts_of,
                                     preamble_rows, product_feed_rows, request_feed_sql)
+from vitrina.operators.ids import assign_ids
 
 CSV_OPTIONS = {
     "quoteAll": "true", "quote": '"', "escape": '"', "sep": ",", "lineSep": "\n",
@@ -38,7 +39,9 @@ def write_feed_csv(feed: DataFrame, path: str, parts: int | None = None) -> None
     if parts:
         ordered = feed.repartitionByRange(int(parts), *keys).sortWithinPartitions(*keys)
     else:
-        ordered = feed.repartition("category_id").sortWithinPartitions(*keys)
+        # A hash of the id, not the id itself: Spark may take the union below for
+        # already dealt by category_id and leave each of its inputs in place.
+        ordered = feed.repartition(F.xxhash64("category_id", F.lit("file"))).sortWithinPartitions(*keys)
     ordered.select("category_id", *FEED_COLUMNS).write.mode("errorifexists") \
         .partitionBy("category_id").options(**CSV_OPTIONS).csv(path)
 
@@ -50,21 +53,23 @@ def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
         .withColumn("file", F.input_file_name())
 
 
-def feed_files(spark: SparkSession, path: str) -> DataFrame:
-    """(category_id, file, rows) of written feed files."""
-    return read_feed_csv(spark, path).groupBy("category_id", "file") \
-        .agg(F.count(F.lit(1)).alias("rows"))
+def feed_files(spark: SparkSession, path: str, feed: DataFrame) -> DataFrame:
+    """(category_id, file, rows) of the files that ``feed`` was written to, one per category.
 
+    The file names come from the folder's listing and the rows from the feed:
+    a cell may hold line breaks, so lines of a file are not its rows.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true") \
+        .option("pathGlobFilter", "*.csv").load(path).select(
+            F.regexp_extract("path", r"category_id=(-?\d+)/", 1).cast("bigint").alias("category_id"),
+            F.col("path").alias("file"))
+    return files.join(feed.groupBy("category_id").agg(F.count(F.lit(1)).alias("rows")), "category_id")
 
-def numbered_requests(feed_request: DataFrame, category: DataFrame) -> DataFrame:
-    """Parsed form requests with a request number in submission order.
 
-    The request table holds one row per form submission; numbering it with a
-    global window is cheap at that size.
-    """
-    params = feed_request_params(feed_request, category)
-    order = Window.orderBy("requested_at", "category_id", "gender", "course", "margin")
-    return params.withColumn("request_no", F.row_number().over(order).cast("bigint"))
+def numbered_requests(feed_request: DataFrame, category: DataFrame) -> DataFrame:
+    """Parsed form requests with a request number in submission order."""
+    return assign_ids(feed_request_params(feed_request, category),
+                      ["requested_at", "category_id", "gender", "course", "margin"], 0, "request_no")
 
 
 def request_exports(feed_request: DataFrame, category: DataFrame, page: DataFrame,

@@ -52,14 +52,16 @@ def build_session(master: str | None = None, app_name: str = "vitrina",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Falls back to the SparkContext checkpoint folder when only that was set,
-    and then to a folder inside the SQL warehouse, which is where the session
-    already keeps managed tables.  A machine-local path is never guessed.
+    Falls back to the SparkContext checkpoint folder when only that was set.
+    With neither, a local session uses a folder in its SQL warehouse; on a
+    cluster that could be one machine's disk, so there it is an error.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_vitrina_checkpoints"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)

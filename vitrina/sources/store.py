@@ -39,7 +39,9 @@ class CatalogStore:
             return self.spark.read.schema(
                 "version LONG, batch_id STRING, committed_at STRING, tables STRING"
             ).json(self.log_path)
-        except AnalysisException:
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def head(self) -> dict | None:
