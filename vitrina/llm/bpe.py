@@ -29,7 +29,7 @@ from vitrina.llm.words import per_worker, slices
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Pieces and token pairs remembered per Python worker; beyond it, memory starts afresh.
-MOST_REMEMBERED = 250_000
+MOST_REMEMBERED = 200_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -179,6 +179,7 @@ def encode(docs: DataFrame, key: str, text: str, definition: str) -> DataFrame:
                 np.cumsum([len(r) // 4 for r in rows], out=offsets[1:])
                 found = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(rows), np.int32)))
                 yield pa.RecordBatch.from_arrays([part.column("key"), found], ["key", "ids"])
+            batch = part = None  # let go of this batch before the next one is read
 
     return docs.select(F.col(key).alias("key"), F.col(text).alias("text")) \
         .mapInArrow(ids, f"key {docs.schema[key].dataType.simpleString()}, ids array<int>") \

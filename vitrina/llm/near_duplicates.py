@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrina.llm.words import WordHasher, mix, slices, text_bytes, word_ngrams
+from vitrina.operators.links import shared_buckets, similar_groups
 from vitrina.session import checkpoint_root
 
 
@@ -99,7 +100,7 @@ def sketches(docs: DataFrame, key: str, text: str, width: int, bands: int, rows:
 
 
 def _full_sets(docs: DataFrame, key: str, text: str, nodes: DataFrame, width: int) -> DataFrame:
-    """(node, shingles) of the given nodes, read again from one document of each."""
+    """(node, items) of the given nodes, read again from one document of each."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
@@ -109,46 +110,12 @@ def _full_sets(docs: DataFrame, key: str, text: str, nodes: DataFrame, width: in
                 yield pa.RecordBatch.from_arrays([
                     pa.array([_digest(s) for s in sets], pa.binary()),
                     pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
-                ], ["node", "shingles"])
+                ], ["node", "items"])
 
     return docs.select(F.col(key).cast("long").alias("key"), F.col(text).cast("binary").alias("text")) \
         .join(nodes.select(F.col("key").alias("wanted")), F.col("key").eqNullSafe(F.col("wanted")), "left_semi") \
         .select("text") \
-        .mapInArrow(read, "node binary, shingles array<long>")
-
-
-def _settled(table: DataFrame, rows_each: int = 50_000) -> DataFrame:
-    """A checkpointed table in as few partitions as its rows need.
-
-    The link tables are small next to the documents and go through many
-    joins; spread over every shuffle partition, each join would write
-    thousands of nearly empty files.
-    """
-    table = table.checkpoint()
-    return table.coalesce(table.count() // rows_each + 1)
-
-
-def connected_labels(links: DataFrame) -> DataFrame:
-    """(node, label) for every node of ``links`` (a, b): label is the smallest node it reaches.
-
-    Each round takes the smallest label next to a node and then that label's
-    own label, so stars settle at once and long chains in a logarithmic
-    number of rounds.
-    """
-    both = links.select("a", "b").union(links.select(F.col("b"), F.col("a"))).distinct().checkpoint()
-    labels = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near")) \
-        .select("node", F.least("node", "near").alias("label")).checkpoint()
-    while True:
-        near = both.join(labels, both["b"] == labels["node"]).groupBy(F.col("a").alias("node")) \
-            .agg(F.min("label").alias("near"))
-        lower = labels.join(near, "node").select(
-            "node", F.col("label").alias("old"), F.least("label", "near").alias("label"))
-        onward = labels.select(F.col("node").alias("label"), F.col("label").alias("next"))
-        lower = _settled(lower.join(onward, "label", "left").select(
-            "node", "old", F.least("label", "next").alias("label")))
-        labels = lower.select("node", "label")
-        if lower.filter(F.col("old") != F.col("label")).isEmpty():
-            return labels
+        .mapInArrow(read, "node binary, items array<long>")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80,
@@ -170,47 +137,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     rows_in = sketches(docs, key, text, width, bands, rows).checkpoint()
     nodes = rows_in.filter("node is not null").groupBy("node").agg(
         F.min("key").alias("key"), F.first("buckets").alias("buckets"))
-    member = nodes.select("node", "key", F.explode("buckets").alias("bucket"))
-    shared = member.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
-    member = _settled(member.join(shared, "bucket"))
-    fullness = member.groupBy("node").agg(F.sum("size").alias("fullness"))
-    sets = _full_sets(docs, key, text, member.select("key").distinct(), width).checkpoint()
-    member = _settled(member.join(fullness, "node").select(
-        "bucket", F.struct("fullness", "node").alias("member")))
-
-    links = tried = labels = None
-    while True:
-        state = member.select("bucket", "member", F.col("member.node").alias("node"))
-        if labels is None:
-            state = state.withColumn("label", F.col("node"))
-        else:
-            state = state.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-        hubs = state.groupBy("bucket").agg(
-            F.max_by(F.struct("node", "label"), "member").alias("hub"),
-            F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high")
-        edges = state.join(hubs, "bucket").filter("label != hub.label") \
-            .select("node", F.col("hub.node").alias("hub")).distinct()
-        if tried is not None:
-            edges = edges.join(tried, ["node", "hub"], "left_anti")
-        a = sets.select("node", F.col("shingles").alias("own"))
-        b = sets.select(F.col("node").alias("hub"), F.col("shingles").alias("other"))
-        checked = _settled(edges.join(a, "node").join(b, "hub").select(
-            "node", "hub", (F.size("own") + F.size("other")).alias("total"),
-            F.size(F.array_intersect("own", "other")).alias("common")).select(
-            "node", "hub", (F.lit(100) * F.col("common")
-                            >= F.lit(percent) * (F.col("total") - F.col("common"))).alias("linked")))
-        found = checked.filter("linked").select(F.col("node").alias("a"), F.col("hub").alias("b"))
-        if found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
-        labels = connected_labels(links)
-        pairs = checked.select("node", "hub")
-        tried = pairs if tried is None else tried.union(pairs)
-        # A hub has met its whole bucket; the next round takes another one.
-        # Buckets of one component have nothing left to find.
-        member = _settled(member.join(hubs.select("bucket", F.col("hub.node").alias("met")), "bucket")
-                          .filter("member.node != met").drop("met"))
-
+    member = shared_buckets(nodes.select("node", F.explode("buckets").alias("bucket")))
+    compared = nodes.select("node", "key").join(member.select("node").distinct(), "node", "left_semi")
+    labels = similar_groups(member, _full_sets(docs, key, text, compared, width).checkpoint(), percent)
     if labels is None:
         named = nodes.select("node", F.col("key").alias("component_id"))
     else:
