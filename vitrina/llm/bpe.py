@@ -23,7 +23,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrina.llm.words import per_worker, slices
+from vitrina.llm.words import bound_batches, per_worker, slices
 
 #: How byte-level tokenizers cut a text before encoding its pieces.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -181,6 +181,7 @@ def encode(docs: DataFrame, key: str, text: str, definition: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part.column("key"), found], ["key", "ids"])
             batch = part = None  # let go of this batch before the next one is read
 
+    bound_batches(docs.sparkSession)
     return docs.select(F.col(key).alias("key"), F.col(text).alias("text")) \
         .mapInArrow(ids, f"key {docs.schema[key].dataType.simpleString()}, ids array<int>") \
         .withColumnRenamed("key", key)

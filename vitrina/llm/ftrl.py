@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrina.llm.words import bound_batches
+
 
 class Ftrl:
     """Per-coordinate FTRL-proximal learner; coordinates without enough evidence stay at zero."""
@@ -40,6 +42,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, key: str, text: str, lab
     A key labelled more than once counts once, with its smallest label; null
     labels and documents without a label are left out.
     """
+    bound_batches(docs.sparkSession)
     chosen = labels.filter(F.col(label).isNotNull() & F.col(key).isNotNull()) \
         .groupBy(F.col(key).alias("key")).agg(F.min(label).cast("int").alias("label")) \
         .orderBy(F.xxhash64("key"), "key").limit(most_rows)

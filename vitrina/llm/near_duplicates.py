@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrina.llm.words import WordHasher, mix, slices, text_bytes, word_ngrams
+from vitrina.llm.words import WordHasher, bound_batches, mix, slices, text_bytes, word_ngrams
 from vitrina.operators.links import shared_buckets, similar_groups
 from vitrina.session import checkpoint_root
 
@@ -134,6 +134,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     and its rows are kept.
     """
     checkpoint_root(docs.sparkSession)
+    bound_batches(docs.sparkSession)
     rows_in = sketches(docs, key, text, width, bands, rows).checkpoint()
     nodes = rows_in.filter("node is not null").groupBy("node").agg(
         F.min("key").alias("key"), F.first("buckets").alias("buckets"))

@@ -19,7 +19,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrina.llm.words import slices
+from vitrina.llm.words import bound_batches, slices
 
 _RUN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}"
 
@@ -143,6 +143,7 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", most_
     documents, chosen by a hash; all documents are searched.  Null and empty
     texts have no candidates; repeated rows repeat theirs.
     """
+    bound_batches(docs.sparkSession)
     sample = docs.filter(F.pmod(F.xxhash64(key), F.lit(docs.count() // most_sampled + 1)) == 0)
     dictionary = common_words(sample, text)
     forest = train_forest(candidates(sample, dictionary, key, text))

@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.llm.bpe import byte_letters
-from vitrina.llm.words import per_worker, slices
+from vitrina.llm.words import bound_batches, per_worker, slices
 
 BITS = 20
 LANES = 4096
@@ -212,6 +212,7 @@ def write_token_files(docs: DataFrame, folder: str, definition: str, end: int, k
     come first; documents that share a key are all kept, side by side.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     plain = f"{folder}/plain"
     _token_blocks(docs, key, text, definition, end).write.option("compression", "zstd").parquet(plain)
     tokens = spark.read.parquet(plain)
