@@ -69,16 +69,11 @@ class Encoder:
         special = "|".join(regex.escape(t) for t in sorted(vocabulary.special, key=len, reverse=True))
         self.special = regex.compile(f"({special})") if special else None
         self.automaton = ahocorasick.Automaton()
-        #: The parts that stand at a token's left and right edge while it is
-        #: put together, each with the rank of the merge that takes it up.
-        self.edges: dict[int, tuple[list, list]] = {}
-        made_of = {}
-        for token, i in sorted(vocabulary.ids.items(), key=lambda item: len(item[0])):
-            made_of[token] = self._last_merge(token)
+        self.made_of = {token: self._last_merge(token) for token in vocabulary.ids}
+        for token, i in vocabulary.ids.items():
             # A token that its own bytes aren't encoded as never comes out.
-            if made_of[token] is not None:
+            if self.made_of[token] is not None:
                 self.automaton.add_word(token.decode("latin-1"), i)
-                self.edges[i] = self._edge(token, 0, made_of), self._edge(token, 1, made_of)
         self.automaton.make_automaton()
         self.lengths = {i: len(token) for token, i in vocabulary.ids.items()}
         self.may_follow: dict[tuple[int, int], bool] = {}
@@ -96,12 +91,16 @@ class Encoder:
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return last
 
-    def _edge(self, token: bytes, side: int, made_of: dict) -> list[tuple[bytes, float]]:
-        edge, taken = [(token, float("inf"))], made_of[token]
+    def _edge(self, token: bytes, side: int) -> list[tuple[bytes, float]]:
+        """The parts at a token's left (0) or right (1) edge while it is put together.
+
+        Each comes with the rank of the merge that takes it up.
+        """
+        edge, taken = [(token, float("inf"))], self.made_of[token]
         while taken:
             part = taken[side]
             edge.append((part, self.vocabulary.merges[taken]))
-            taken = made_of[part]
+            taken = self.made_of[part]
         return edge
 
     def _compatible(self, first: int, second: int) -> bool:
@@ -111,10 +110,11 @@ class Encoder:
         part at the second one's left edge before either is taken up by its
         own token.  At equal ranks the merge further left comes first.
         """
-        ranks = self.vocabulary.merges
+        ranks, tokens = self.vocabulary.merges, self.vocabulary.tokens
         fits = True
-        for left, left_taken in self.edges[first][1]:
-            for right, right_taken in self.edges[second][0]:
+        starts = self._edge(tokens[second], 0)
+        for left, left_taken in self._edge(tokens[first], 1):
+            for right, right_taken in starts:
                 rank = ranks.get((left, right))
                 if rank is not None and rank < left_taken and rank <= right_taken:
                     fits = False
@@ -180,6 +180,7 @@ def encode(docs: DataFrame, key: str, text: str, definition: str) -> DataFrame:
                 found = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(rows), np.int32)))
                 yield pa.RecordBatch.from_arrays([part.column("key"), found], ["key", "ids"])
             batch = part = None  # let go of this batch before the next one is read
+        encoder.known.clear()  # other stages may need the worker's memory
 
     bound_batches(docs.sparkSession)
     return docs.select(F.col(key).alias("key"), F.col(text).alias("text")) \
