@@ -67,12 +67,14 @@ class _Space:
         return (np.column_stack([rows, np.zeros(len(rows))]) @ self.rotation).astype(np.float32)
 
 
-def _survivors(queries: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, vector) that may be among a query's ``k`` nearest of these vectors."""
+def _survivors(queries: np.ndarray, vectors: np.ndarray, k: int, within: np.ndarray
+               ) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (query, vector) that may be among a query's ``k`` nearest, at squared distances ``within``."""
     width = vectors.shape[1]
     seeds = vectors[:4 * k]
     reached = ((queries * queries).sum(1)[:, None] + (seeds * seeds).sum(1) - 2 * queries @ seeds.T)
     limit = np.partition(reached, k - 1, axis=1)[:, k - 1] if len(seeds) > k else np.full(len(queries), np.inf)
+    limit = np.minimum(limit, within)
     q, v, so_far = None, None, None
     for at in range(0, width, COLUMNS_AT_ONCE):
         own_q, own_v = queries[:, at:at + COLUMNS_AT_ONCE], vectors[:, at:at + COLUMNS_AT_ONCE]
@@ -158,19 +160,16 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, key: str
                 rows, ranks = np.nonzero(wanted)
                 yield pa.RecordBatch.from_arrays([
                     batch.column("id").take(pa.array(rows)), batch.column("v").take(pa.array(rows)),
-                    pa.array(order[rows, ranks], pa.int32())], ["id", "v", "list"])
+                    pa.array(order[rows, ranks], pa.int32()), pa.array(ranks == 0)], ["id", "v", "list", "first"])
 
-    def packed(table: DataFrame, name: str, at_once: int, parts: DataFrame) -> DataFrame:
+    def packed(table: DataFrame, name: str, at_once: int) -> DataFrame:
         """Rows of a list, about ``at_once`` together."""
+        parts = table.groupBy("list").agg(F.count(F.lit(1)).alias("size"))
         part = F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / at_once))
         return table.join(F.broadcast(parts), "list").groupBy("list", part.alias("part")).agg(
-            F.collect_list(F.struct("id", "v")).alias(name)).select("list", name)
+            F.collect_list(F.struct(*[c for c in table.columns if c != "list"])).alias(name)).select("list", name)
 
-    probing = asked.mapInArrow(probe, "id long, v array<double>, list int").checkpoint()
-    held = placed.groupBy("list").agg(F.count(F.lit(1)).alias("size"))
-    asking = probing.groupBy("list").agg(F.count(F.lit(1)).alias("size"))
-    work = packed(placed, "vectors", VECTORS_AT_ONCE, held) \
-        .join(packed(probing, "queries", QUERIES_AT_ONCE, asking), "list").select("vectors", "queries")
+    probing = asked.mapInArrow(probe, "id long, v array<double>, list int, first boolean").checkpoint()
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -178,17 +177,32 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, key: str
                 own, asked_here = batch.column("vectors")[row].values, batch.column("queries")[row].values
                 ids, theirs = own.field("id").to_numpy(), asked_here.field("id").to_numpy()
                 rows, wanted = _matrix(own.field("v")), _matrix(asked_here.field("v"))
-                q, v = _survivors(space.queries(wanted), space.vectors(rows), k + 1)
-                other = theirs[q] != ids[v]
-                q, v = q[other], v[other]
+                least = asked_here.field("least").to_numpy()
+                within = 2 * longest ** 2 - 2 * longest * least / np.linalg.norm(wanted, axis=1)
+                q, v = _survivors(space.queries(wanted), space.vectors(rows), k + 1, within)
                 scores = np.einsum("ij,ij->i", wanted[q], rows[v])
+                useful = (theirs[q] != ids[v]) & (scores >= least[q] - 1e-9 * longest ** 2)
+                q, v, scores = q[useful], v[useful], scores[useful]
                 order = np.lexsort((ids[v], -scores, q))
                 q, v, scores = q[order], v[order], scores[order]
                 best = np.arange(len(q)) - np.searchsorted(q, q) < k
                 yield pa.RecordBatch.from_arrays([pa.array(theirs[q[best]]), pa.array(ids[v[best]]),
                                                   pa.array(scores[best])], ["query_id", "id", "score"])
 
-    found = work.mapInArrow(search, "query_id long, id long, score double").distinct()
+    def compared(queries_of_lists: DataFrame) -> DataFrame:
+        return packed(placed, "vectors", VECTORS_AT_ONCE) \
+            .join(packed(queries_of_lists, "queries", QUERIES_AT_ONCE), "list").select("vectors", "queries") \
+            .mapInArrow(search, "query_id long, id long, score double")
+
+    # What a query finds in its nearest list is what vectors of its other lists have to reach.
+    near = compared(probing.filter("first").select("list", "id", "v", F.lit(float("-inf")).alias("least"))).distinct() \
+        .checkpoint()
     ranks = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+    best = near.withColumn("rank", F.row_number().over(ranks)).filter(F.col("rank") <= k) \
+        .groupBy(F.col("query_id").alias("id")).agg(F.count(F.lit(1)).alias("n"), F.min("score").alias("least")) \
+        .filter(F.col("n") == k).select("id", "least")
+    others = probing.filter("not first").join(best, "id", "left") \
+        .select("list", "id", "v", F.coalesce("least", F.lit(float("-inf"))).alias("least"))
+    found = near.union(compared(others)).distinct()
     return found.withColumn("rank", F.row_number().over(ranks)).filter(F.col("rank") <= k) \
         .select("query_id", "rank", F.col("id").alias(key), "score")
