@@ -12,6 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrina.session import shuffles_removed
+
+#: Up to this many edges (two node names each) are sent to every task.
+MOST_BROADCAST = 50_000
+
 
 def settled(table: DataFrame, rows_each: int = 50_000) -> DataFrame:
     """A checkpointed table in as few partitions as its rows need.
@@ -52,6 +57,25 @@ def shared_buckets(member: DataFrame) -> DataFrame:
     return settled(member.join(shared, "bucket").select("bucket", "node", "size"))
 
 
+def _compared(edges: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(node, hub, linked) for every edge, by the full sets of both ends.
+
+    Later rounds have few edges; sent to every task, they leave all sets that
+    take no part where they are.
+    """
+    edges = settled(edges)
+    own = sets.select("node", F.col("items").alias("own"))
+    other = sets.select(F.col("node").alias("hub"), F.col("items").alias("other"))
+    if edges.count() <= MOST_BROADCAST:
+        other = other.join(F.broadcast(edges.select("hub").distinct()), "hub", "left_semi")
+        edges = F.broadcast(edges)
+    common = edges.join(own, "node").join(other, "hub").select(
+        "node", "hub", (F.size("own") + F.size("other")).alias("total"),
+        F.size(F.array_intersect("own", "other")).alias("common"))
+    return settled(common.select("node", "hub", (
+        F.lit(100) * F.col("common") >= F.lit(percent) * (F.col("total") - F.col("common"))).alias("linked")))
+
+
 def similar_groups(member: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
     """(node, label) of every node linked with another one; None without any link.
 
@@ -59,6 +83,11 @@ def similar_groups(member: DataFrame, sets: DataFrame, percent: int) -> DataFram
     distinct ``items``.  Two nodes are linked when their sets' Jaccard
     similarity is ``percent`` / 100 or more.
     """
+    with shuffles_removed(sets.sparkSession):
+        return _linked_groups(member, sets, percent)
+
+
+def _linked_groups(member: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
     fullness = member.groupBy("node").agg(F.sum("size").alias("fullness"))
     member = settled(member.join(fullness, "node").select("bucket", F.struct("fullness", "node").alias("member")))
     links = tried = labels = None
@@ -75,13 +104,7 @@ def similar_groups(member: DataFrame, sets: DataFrame, percent: int) -> DataFram
             .select("node", F.col("hub.node").alias("hub")).distinct()
         if tried is not None:
             edges = edges.join(tried, ["node", "hub"], "left_anti")
-        a = sets.select("node", F.col("items").alias("own"))
-        b = sets.select(F.col("node").alias("hub"), F.col("items").alias("other"))
-        checked = settled(edges.join(a, "node").join(b, "hub").select(
-            "node", "hub", (F.size("own") + F.size("other")).alias("total"),
-            F.size(F.array_intersect("own", "other")).alias("common")).select(
-            "node", "hub", (F.lit(100) * F.col("common")
-                            >= F.lit(percent) * (F.col("total") - F.col("common"))).alias("linked")))
+        checked = _compared(edges, sets, percent)
         found = checked.filter("linked").select(F.col("node").alias("a"), F.col("hub").alias("b"))
         if found.isEmpty():
             return labels
