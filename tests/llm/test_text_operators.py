@@ -56,6 +56,32 @@ def test_near_duplicates_match_all_pairs(spark):
     assert all(got[k].kept == (group[k] == k) for k in got)
 
 
+def test_near_duplicates_within_a_template_family(spark):
+    # Made-up texts on one template, most pairs just below the threshold, some with a closer copy.
+    rng = random.Random(5)
+    template = [f"t{k}" for k in range(300)]
+
+    def changed(words, count):
+        words = list(words)
+        for at in rng.sample(range(len(words) // 3), count):
+            words[3 * at] = f"x{rng.randrange(10 ** 9)}"
+        return words
+
+    texts = [changed(template, 6) for _ in range(500)]
+    texts += [changed(text, 7) for text in texts[:60]]
+    sets = [{tuple(words[k:k + 3]) for k in range(len(words) - 2)} for words in texts]
+    group = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    assert 50 < sum(g != k for k, g in enumerate(group)) < 100
+    docs = docs_of(spark, [" ".join(words) for words in texts])
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs, percent=85, width=3).collect()}
+    assert [got[k] for k in range(len(texts))] == group
+
+
 def test_contamination_by_hand(spark):
     item = " ".join(f"q{k}" for k in range(15))
     texts = [None, "", item.upper(), "before " + " ".join(item.split()[1:14]) + "! after", " ".join(item.split()[:12]),

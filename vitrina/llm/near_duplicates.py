@@ -10,10 +10,12 @@
    to a hub.  The hub is the member whose buckets are fullest: in a group of
    edited copies that is the text they were made from.
 4. Each edge is confirmed on the full shingle sets.  Buckets that still hold
-   several components get another hub, until a round confirms no new link.
+   several components get another hub, until a round links few of those it compared.
+5. Members of buckets that hold several components even then are joined on
+   their rarest shingles, which finds every similar pair among them.
 
-The number of edges is the number of bucket members times the few rounds,
-whatever the size of a group.
+The number of edges to hubs is the number of bucket members times the few
+rounds, whatever the size of a group.
 """
 
 from __future__ import annotations

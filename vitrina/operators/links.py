@@ -4,7 +4,10 @@ Sets that may be similar share a bucket.  Within a bucket each member is
 compared with one hub only, so the work follows the number of members, not of
 pairs.  The hub is the member whose buckets are fullest: among edited copies
 that is the text they were made from.  Buckets that still hold several groups
-get another hub, until a round confirms no new link.
+get another hub, until a round links few of those it compared.  Members of
+buckets that hold several groups even then, such as texts on one template, have
+only been compared with hubs; all their similar pairs are found by their rarest
+items.
 """
 
 from __future__ import annotations
@@ -12,11 +15,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrina.operators.prefixes import possible_pairs
 from vitrina.session import shuffles_removed
 
 #: Up to this many edges (two node names each) are sent to every task.
 MOST_BROADCAST = 50_000
 
+#: Hubs are worth another round while one in so many comparisons gives a link.
+FEW = 10
+
 
 def settled(table: DataFrame, rows_each: int = 50_000) -> DataFrame:
     """A checkpointed table in as few partitions as its rows need.
@@ -87,16 +94,20 @@ def similar_groups(member: DataFrame, sets: DataFrame, percent: int) -> DataFram
         return _linked_groups(member, sets, percent)
 
 
+def _labelled(member: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """(bucket, member, node, label) of bucket members; a node without links is its own label."""
+    state = member.select("bucket", "member", F.col("member.node").alias("node"))
+    if labels is None:
+        return state.withColumn("label", F.col("node"))
+    return state.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+
+
 def _linked_groups(member: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
     fullness = member.groupBy("node").agg(F.sum("size").alias("fullness"))
     member = settled(member.join(fullness, "node").select("bucket", F.struct("fullness", "node").alias("member")))
     links = tried = labels = None
     while True:
-        state = member.select("bucket", "member", F.col("member.node").alias("node"))
-        if labels is None:
-            state = state.withColumn("label", F.col("node"))
-        else:
-            state = state.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+        state = _labelled(member, labels)
         hubs = state.groupBy("bucket").agg(
             F.max_by(F.struct("node", "label"), "member").alias("hub"),
             F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high")
@@ -105,13 +116,28 @@ def _linked_groups(member: DataFrame, sets: DataFrame, percent: int) -> DataFram
         if tried is not None:
             edges = edges.join(tried, ["node", "hub"], "left_anti")
         checked = _compared(edges, sets, percent)
+        # A hub has met its whole bucket, and buckets of one group have nothing left to find.
+        member = settled(member.join(hubs.select("bucket", F.col("hub.node").alias("met")), "bucket")
+                         .filter("member.node != met").drop("met"))
         found = checked.filter("linked").select(F.col("node").alias("a"), F.col("hub").alias("b"))
         if found.isEmpty():
-            return labels
+            break
         links = found if links is None else links.union(found)
         labels = connected_labels(links)
+        if FEW * found.count() < checked.count():
+            break
         pairs = checked.select("node", "hub")
         tried = pairs if tried is None else tried.union(pairs)
-        # A hub has met its whole bucket, and buckets of one group have nothing left to find.
-        member = settled(member.join(hubs.select("bucket", F.col("hub.node").alias("met")), "bucket")
-                         .filter("member.node != met").drop("met"))
+
+    state = _labelled(member, labels)
+    several = state.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high")
+    left = settled(state.join(several, "bucket", "left_semi").select("node", "label").distinct())
+    count = left.count()
+    if not count:
+        return labels
+    own = sets.join(F.broadcast(left) if count <= MOST_BROADCAST else left, "node").select("node", "label", "items")
+    found = _compared(possible_pairs(own, percent), sets, percent).filter("linked") \
+        .select(F.col("node").alias("a"), F.col("hub").alias("b"))
+    if found.isEmpty():
+        return labels
+    return connected_labels(found if links is None else links.union(found))
