@@ -18,9 +18,11 @@ from vitrina.llm.joins import narrow
 from vitrina.session import work_folder
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    gone = narrow(ids.select(F.col("doc_id").alias("gone")).distinct())
-    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("gone")), "left_anti")
+def _without(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """Documents without the ones in ``found`` (doc_id, text_hash); ids may be null or shared by several texts."""
+    gone = narrow(found.select(F.col("doc_id").alias("gone"), F.col("text_hash").alias("gone_hash")).distinct())
+    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("gone")) & (F.xxhash64("text") == F.col("gone_hash")),
+                     "left_anti")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -32,9 +34,9 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group, and one of rows repeated exactly."""
-    found = near_duplicates.near_duplicates(docs).select("doc_id", "kept").checkpoint()
+    found = near_duplicates.near_duplicates(docs).select("doc_id", "text_hash", "kept").checkpoint()
     left = _without(docs, found.filter(~F.col("kept")))
-    repeated = found.filter("kept").groupBy("doc_id").count().filter("count > 1")
+    repeated = found.filter("kept").groupBy("doc_id", "text_hash").count().filter("count > 1")
     return left if repeated.isEmpty() else left.dropDuplicates(["doc_id", "text"])
 
 

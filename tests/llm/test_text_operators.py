@@ -197,6 +197,20 @@ def test_secrets_are_found_and_redacted(spark):
     assert [r.text for r in clean if r.doc_id % 4 != 2] == [t for k, t in enumerate(texts) if k % 4 != 2]
 
 
+def test_stages_drop_only_the_found_text_of_an_id(spark, tmp_path):
+    # Made-up documents: clean texts share a null id or an id with a near copy and with a benchmark passage.
+    clean = [" ".join(f"{name}{k}" for k in range(60)) for name in "abcd"]
+    copy, passage = clean[0] + " more", " ".join(f"q{k}" for k in range(20))
+    rows = [(1, clean[0]), (None, copy), (None, clean[1]), (7, copy + " words"), (7, clean[2]), (7, clean[3])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert {tuple(r) for r in left.collect()} == {rows[0], rows[2], rows[4], rows[5]}
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(None, passage), (None, clean[1]), (7, passage + " end"), (7, clean[2])]
+    left = corpus_pipeline.drop_contaminated(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path))
+    assert {tuple(r) for r in left.collect()} == {rows[1], rows[3]}
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_pipeline_stages_keep_the_columns(spark, folder):
     root = data_dir(folder)

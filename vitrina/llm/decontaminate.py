@@ -84,7 +84,7 @@ def _places(docs: DataFrame, key: str, text: str, tokens: list[int], widths: lis
 def contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
                   item: str = "item_id", item_text: str = "text", window: int = 13,
                   one_in: int = 20) -> DataFrame:
-    """(key, n_words, n_hit, items, contaminated) for every row of ``docs``.
+    """(key, text_hash, n_words, n_hit, items, contaminated) for every row of ``docs``.
 
     ``n_hit`` counts the words inside any occurrence of a window, ``items``
     lists the items with such windows as sorted strings, and a document is
@@ -136,6 +136,6 @@ def contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", te
                         F.col("key").eqNullSafe(F.col("k")) & (F.col("text_hash") == F.col("h"))) \
         .select("k", "h", "n_hit", "items")
     return rows.join(marked, F.col("key").eqNullSafe(F.col("k")) & (F.col("text_hash") == F.col("h")), "left") \
-        .select(F.col("key").alias(key), "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+        .select(F.col("key").alias(key), "text_hash", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
                 F.coalesce("items", F.array().cast("array<string>")).alias("items")) \
         .withColumn("contaminated", (F.col("n_hit") > 0) & (F.lit(one_in) * F.col("n_hit") >= F.col("n_words")))

@@ -28,7 +28,7 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Each document's near-duplicate component (three-word shingles, similarity 0.85 or more)."""
-    return near.near_duplicates(_table(spark, root, "documents"), percent=85, width=3)
+    return near.near_duplicates(_table(spark, root, "documents"), percent=85, width=3).drop("text_hash")
 
 
 def _tokenizer(name: str, folder: str | None) -> str:

@@ -83,7 +83,7 @@ def _digest(hashes: np.ndarray) -> bytes | None:
 
 
 def sketches(docs: DataFrame, key: str, text: str, width: int, bands: int, rows: int) -> DataFrame:
-    """(key, n_shingles, node, buckets): one row per document; node names its shingle set."""
+    """(key, text_hash, n_shingles, node, buckets): one row per document; node names its shingle set."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, sketcher = WordHasher(), _Sketcher(bands, rows)
@@ -91,14 +91,15 @@ def sketches(docs: DataFrame, key: str, text: str, width: int, bands: int, rows:
             for part in slices(batch, "text"):
                 sets = shingle_sets(hasher, part.column("text"), width)
                 yield pa.RecordBatch.from_arrays([
-                    part.column("key"),
+                    part.column("key"), part.column("text_hash"),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([_digest(s) for s in sets], pa.binary()),
                     pa.array([sketcher(s) if len(s) else None for s in sets], pa.list_(pa.int64())),
-                ], ["key", "n_shingles", "node", "buckets"])
+                ], ["key", "text_hash", "n_shingles", "node", "buckets"])
 
-    return docs.select(F.col(key).cast("long").alias("key"), F.col(text).cast("binary").alias("text")) \
-        .mapInArrow(sketch, "key long, n_shingles long, node binary, buckets array<long>")
+    return docs.select(F.col(key).cast("long").alias("key"), F.xxhash64(text).alias("text_hash"),
+                       F.col(text).cast("binary").alias("text")) \
+        .mapInArrow(sketch, "key long, text_hash long, n_shingles long, node binary, buckets array<long>")
 
 
 def _full_sets(docs: DataFrame, key: str, text: str, nodes: DataFrame, width: int) -> DataFrame:
@@ -122,7 +123,7 @@ def _full_sets(docs: DataFrame, key: str, text: str, nodes: DataFrame, width: in
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80,
                     width: int = 5, bands: int = 25, rows: int = 5) -> DataFrame:
-    """(key, n_shingles, component_id, kept) for every row of ``docs``.
+    """(key, text_hash, n_shingles, component_id, kept) for every row of ``docs``.
 
     Documents are linked when their ``width``-word shingle sets have a Jaccard
     similarity of ``percent`` / 100 or more; ``component_id`` is the smallest
@@ -151,6 +152,6 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
         least = named.groupBy("label").agg(F.min("key").alias("component_id"))
         named = named.join(least, "label").select("node", "component_id")
     return rows_in.join(named, "node", "left").select(
-        F.col("key").alias(key), "n_shingles",
+        F.col("key").alias(key), "text_hash", "n_shingles",
         F.when(F.col("node").isNull(), F.col("key")).otherwise(F.col("component_id")).alias("component_id")) \
         .withColumn("kept", F.col(key).eqNullSafe(F.col("component_id")))
