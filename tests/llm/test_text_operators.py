@@ -211,6 +211,18 @@ def test_stages_drop_only_the_found_text_of_an_id(spark, tmp_path):
     assert {tuple(r) for r in left.collect()} == {rows[1], rows[3]}
 
 
+def test_short_and_odd_passwords_are_redacted(spark):
+    # Made-up credentials, and harmless words after the same names.
+    texts = [f'login with token = "{hashlib.sha1(str(k).encode()).hexdigest()}" please' for k in range(60)]
+    texts += ["the password: required field is the key: the one", "an extraordinarilylongword here"] * 60
+    texts += ['set password = "Xy7kd92q" now', 'use "pwd": "p@ss!word#2024$x", then', "dbPassword=a1&b2;c3; user=me",
+              "key: 'two w0rds and/0123456789abcdefX'."]
+    clean = [r.text for r in corpus_pipeline.redact_secrets(spark, docs_of(spark, texts), "").orderBy("doc_id").collect()]
+    assert clean[-4:] == ['set password = "[secret]" now', 'use "pwd": "[secret]", then', "dbPassword=[secret]; user=me",
+                          "key: '[secret]'."]
+    assert clean[60:180] == texts[60:180] and all("[secret]" in text for text in clean[:60])
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_pipeline_stages_keep_the_columns(spark, folder):
     root = data_dir(folder)

@@ -1,7 +1,8 @@
-"""Credentials in texts: long character runs, judged by a random forest.
+"""Credentials in texts: long character runs and assigned values, judged by a random forest.
 
 Every run of letters, digits and ``+ / _ -`` of 16 characters or more is a
-candidate.  Most of them are harmless: long words, addresses, numbers.  A
+candidate, and so is every value assigned to a credential name, whatever its
+length and characters.  Most of them are harmless: long words, addresses, numbers.  A
 forest trained on labelled findings tells them apart by length, character
 transitions, how much of the run dictionary words cover, whether it is part of
 a path or an address, and the words next to it.
@@ -21,11 +22,19 @@ from pyspark.sql import functions as F
 
 from vitrina.llm.words import bound_batches, slices
 
-_RUN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}"
+_RUN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}")
 
 #: Names that credentials are assigned to.
 CREDENTIAL_WORDS = ("password", "passwd", "pwd", "token", "secret", "key", "apikey", "auth", "bearer", "credential")
 
+#: A credential name at the end of a text, as a word or the last part of a camelCase name.
+_NAME = re.compile(r"(?:(?<![A-Za-z])|(?<=[a-z])(?=[A-Z]))(?i:" + "|".join(CREDENTIAL_WORDS) + r")[^A-Za-z]*$")
+
+_ASSIGNED = re.compile(r"[\"'`\]]{0,2}[^\S\n]*[=:]+>?[^\S\n]*")
+
+#: A quoted value up to its closing quote; any other one up to a space, a quote, a tag or the next assignment.
+_VALUE = re.compile(r"""(["'`])((?:\\.|(?!\1)[^\\\n])+)\1|((?:(?![,;&](?:\s|$|[\w.-]+\s*=))[^\s"'`<])+)""")
+
 #: Openings of keys that well-known services issue.
 ISSUED = ("AKIA", "ASIA", "ghp_", "gho_", "github_pat_", "glpat-", "xoxb-", "xoxp-", "sk_live_", "rk_live_", "AIza")
 
@@ -49,6 +58,23 @@ def _kind(c: str) -> int:
     return 0 if c.isdigit() else 1 if c.islower() else 2 if c.isupper() else 3
 
 
+def _spans(text: str) -> list[tuple[int, int]]:
+    """(start, end) of every candidate, in order; a run inside an assigned value is one of its own."""
+    spans = {match.span() for match in _RUN.finditer(text)}
+    for sign in _ASSIGNED.finditer(text):
+        at = sign.start()
+        name = _NAME.search(text[max(0, at - 40):at]) if text[at - 1:at].isalnum() else None
+        if name and not re.search(r"\s", name[0]):
+            value = _VALUE.match(text, sign.end())
+            if value:
+                start, end = value.span(2 if value[1] else 3)
+                if not value[1]:  # the end of a sentence or a bracket around the assignment
+                    end = start + len(text[start:end].rstrip(".)]}"))
+                if end > start:
+                    spans.add((start, end))
+    return sorted(spans)
+
+
 def _features(text: str, start: int, end: int, dictionary: frozenset[str]) -> list[float]:
     run = text[start:end]
     size, lowered = len(run), run.lower()
@@ -66,8 +92,7 @@ def _features(text: str, start: int, end: int, dictionary: frozenset[str]) -> li
     return [float(size), kinds.count(0) / size, kinds.count(2) / size,
             sum(a != b for a, b in zip(kinds, kinds[1:])) / size, vowels / size, len(set(run)) / math.sqrt(size),
             covered / size, float("/" in run or before.endswith(("/", "."))), float("@" in before[-1:] + after[:1]),
-            float(bool(re.search(r"[=:]\s*[\"']?$", before))),
-            float(bool(words_before) and words_before[-1] in CREDENTIAL_WORDS),
+            float(bool(re.search(r"[=:]>?\s*[\"'`]?$", before))), float(bool(_NAME.search(before))),
             float(bool(words_before) and words_before[-1] in dictionary),
             float(bool(words_after) and words_after[0] in dictionary)]
 
@@ -83,18 +108,17 @@ def candidates(docs: DataFrame, dictionary: list[str], key: str = "doc_id", text
     known_words = frozenset(dictionary)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        run = re.compile(_RUN)
         for batch in batches:
             for part in slices(batch, "text"):
                 rows, starts, ends, features, known = [], [], [], [], []
                 for row, value in enumerate(part.column("text").to_pylist()):
-                    for match in run.finditer(value or ""):
-                        own = _features(value, match.start(), match.end(), known_words)
+                    for start, end in _spans(value or ""):
+                        own = _features(value, start, end, known_words)
                         rows.append(row)
-                        starts.append(match.start())
-                        ends.append(match.end())
+                        starts.append(start)
+                        ends.append(end)
                         features.append(own)
-                        known.append(_settled_by_form(match.group(), own))
+                        known.append(_settled_by_form(value[start:end], own))
                 taken = pa.array(rows, pa.int32())
                 yield pa.RecordBatch.from_arrays([
                     part.column("key").take(taken), part.column("text_hash").take(taken), pa.array(starts, pa.int32()),
@@ -110,8 +134,11 @@ def _settled_by_form(run: str, features: list[float]) -> bool | None:
     named = dict(zip(FEATURES, features))
     if run.startswith(ISSUED) and len(run) >= 20 and named["class changes"] > 0.05:
         return True
-    if named["assigned"] and named["credential word before"] and named["digits"]:
-        return True
+    if named["assigned"] and named["credential word before"]:
+        if named["digits"] and (len(run) >= 16 or named["digits"] < 1):
+            return True
+        if len(run) < 16:  # a common word is none, other words and numbers may be
+            return False if named["dictionary"] == 1 else None
     if not named["digits"] and not named["assigned"] or named["digits"] == 1 or named["address"]:
         return False
     return None
@@ -151,7 +178,9 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", most_
 
 
 def redacted(text: Column, spans: Column, put: str = "[secret]") -> Column:
-    """A text with ``put`` in place of each of its ``spans`` (start, end), which don't overlap."""
-    return F.aggregate(F.sort_array(spans, asc=False), text, lambda done, span: F.concat(
+    """A text with ``put`` in place of each of its ``spans`` (start, end); one inside another goes with it."""
+    outer = F.filter(spans, lambda span: ~F.exists(spans, lambda other: (
+        (other["start"] <= span["start"]) & (other["end"] >= span["end"]) & (other != span))))
+    return F.aggregate(F.sort_array(outer, asc=False), text, lambda done, span: F.concat(
         F.substring(done, F.lit(1), span["start"]), F.lit(put),
         F.substring(done, span["end"] + 1, F.length(done))))
