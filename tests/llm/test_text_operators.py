@@ -223,6 +223,17 @@ def test_short_and_odd_passwords_are_redacted(spark):
     assert clean[60:180] == texts[60:180] and all("[secret]" in text for text in clean[:60])
 
 
+def test_rare_secrets_are_learnt_from(spark):
+    # Made-up texts: five credentials among many addresses, and a value whose name does not give it away.
+    value = [hashlib.sha1(str(k).encode()).hexdigest() for k in range(6)]
+    rows = [(k, f"write to extraordinarilylong{k}@mail.example.com today") for k in range(45_000)]
+    rows += [(k, f'some words token = "{v}" and more') for k, v in zip((50000, 50002, 50004, 50005, 50007), value)]
+    rows.append((60_000, f'some words other = "{value[5]}" and more'))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = [r.score for r in secrets.find_secrets(docs).filter("doc_id >= 50000").collect()]
+    assert len(scores) == 6 and min(scores) > 0
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_pipeline_stages_keep_the_columns(spark, folder):
     root = data_dir(folder)

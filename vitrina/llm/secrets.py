@@ -163,18 +163,25 @@ def scored(found: DataFrame, forest: RandomForestClassificationModel | None) ->
         .drop("features", "known", "vector", "rawPrediction", "probability", "prediction")
 
 
-def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", most_sampled: int = 20_000) -> DataFrame:
+def labelled_findings(found: DataFrame, key: str, most_each: int) -> DataFrame:
+    """The labelled ones of all candidates, at most ``most_each`` of each label or so, chosen by a hash."""
+    labelled = found.filter("known is not null")
+    parts = {r["known"]: r["count"] // most_each + 1 for r in labelled.groupBy("known").count().collect()}
+    one_in = F.when(F.col("known"), F.lit(parts.get(True, 1))).otherwise(F.lit(parts.get(False, 1)))
+    return labelled.filter(F.pmod(F.xxhash64(key, "text_hash", "start"), one_in) == 0)
+
+
+def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", most_labelled: int = 20_000) -> DataFrame:
     """(key, text_hash, start, end, score) of every candidate of every text.
 
-    The dictionary and the labelled findings come from about ``most_sampled``
-    documents, chosen by a hash; all documents are searched.  Null and empty
-    texts have no candidates; repeated rows repeat theirs.
+    The dictionary counts the words of all documents.  The forest learns from
+    the labelled findings of all documents, about ``most_labelled`` of each
+    label at most, so rare secrets are all learnt from.  Null and empty texts
+    have no candidates; repeated rows repeat theirs.
     """
     bound_batches(docs.sparkSession)
-    sample = docs.filter(F.pmod(F.xxhash64(key), F.lit(docs.count() // most_sampled + 1)) == 0)
-    dictionary = common_words(sample, text)
-    forest = train_forest(candidates(sample, dictionary, key, text))
-    return scored(candidates(docs, dictionary, key, text), forest)
+    found = candidates(docs, common_words(docs, text), key, text).checkpoint()
+    return scored(found, train_forest(labelled_findings(found, key, most_labelled)))
 
 
 def redacted(text: Column, spans: Column, put: str = "[secret]") -> Column:
