@@ -81,3 +81,15 @@ def test_every_speaker_is_the_assistant_once(spark):
                         "<|im_start|>assistant\nHello<|im_end|>\n<|im_start|>user name=unknown\n<|im_end|>\n")
     assert [bob.text[s.start:s.start + s.length] for s in bob.learnt] == ["Hello"]
     assert found[3, "ann", 0].n_messages == 64 and found[3, "ann", 1].n_messages == 36
+
+
+def test_every_part_opens_with_the_system_message(spark):
+    # Made-up chat of 150 messages after a system message.
+    rows = [(1, 0, "system", "Be kind.")] + [(1, k, "ann" if k % 2 else "bob", f"m{k}") for k in range(1, 151)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    parts = chat.perspectives(turns).filter("assistant = 'ann'").orderBy("part").collect()
+    head = "<|im_start|>system\nBe kind.<|im_end|>\n"
+    assert [r.n_messages for r in parts] == [64, 64, 23] and all(r.text.startswith(head) for r in parts)
+    said = [line[:-len("<|im_end|>")] for r in parts for line in r.text[len(head):].split("\n") if line.startswith("m")]
+    assert said == [f"m{k}" for k in range(1, 151)]
+    assert [r.text[s.start:s.start + s.length] for r in parts for s in r.learnt] == [f"m{k}" for k in range(1, 151, 2)]

@@ -22,7 +22,9 @@ def perspectives(turns: DataFrame, conversation: str = "conv_id", turn: str = "t
     nobody's point of view, so a conversation of the narrator alone gives no
     example.  A null speaker is called ``unknown`` and a null text is empty.
     Marks of the chat format inside a text are broken up by a space.  Long
-    conversations come in parts of ``messages_per_part`` messages.
+    conversations come in parts of ``messages_per_part`` messages; joined in
+    order they give the whole dialogue.  When the narrator opens a conversation,
+    that message also heads every later part, where ``n_messages`` leaves it out.
 
     ``learnt`` lists (start, length) in characters of what the assistant says.
     """
@@ -32,11 +34,18 @@ def perspectives(turns: DataFrame, conversation: str = "conv_id", turn: str = "t
         F.regexp_replace(F.coalesce(text, F.lit("")), r"<\|(im_start|im_end)\|>", "<| $1 |>").alias("text")).distinct()
     # Numbered over all conversations, so that no conversation has to be sorted by one task.
     numbered = assign_ids(said, ["conversation", "turn", "speaker", "text"], 0, "number")
-    first = numbered.groupBy("conversation").agg(F.min("number").alias("first"))
+    ends = numbered.groupBy("conversation").agg(F.min("number").alias("first"), F.max("number").alias("last"))
     same = F.col("conversation").eqNullSafe(F.col("c"))
-    parts = numbered.join(first.withColumnRenamed("conversation", "c"), same) \
-        .withColumn("part", F.floor((F.col("number") - F.col("first")) / messages_per_part).cast("int")) \
+
+    def part_of(number):
+        return F.floor((F.col(number) - F.col("first")) / messages_per_part).cast("int")
+
+    opening = (F.col("number") == F.col("first")) & (F.col("speaker") == narrator)
+    parts = numbered.join(ends.withColumnRenamed("conversation", "c"), same) \
+        .withColumn("own", part_of("number")) \
+        .withColumn("part", F.explode(F.when(opening, F.sequence(F.lit(0), part_of("last"))).otherwise(F.array("own")))) \
         .groupBy("conversation", "part").agg(
+            F.count_if(F.col("own") == F.col("part")).cast("int").alias("n_messages"),
             F.sort_array(F.collect_list(F.struct("number", "speaker", "text"))).alias("messages"))
     speakers = said.filter(F.col("speaker") != narrator) \
         .select(F.col("conversation").alias("c"), F.col("speaker").alias("assistant")).distinct()
@@ -54,5 +63,5 @@ def perspectives(turns: DataFrame, conversation: str = "conv_id", turn: str = "t
     nothing = F.array().cast("array<struct<start: int, length: int>>")
     whole = F.aggregate("messages", F.struct(F.lit("").alias("text"), nothing.alias("learnt")), render)
     return parts.join(speakers, same).select(
-        F.col("conversation").alias(conversation), "assistant", "part", F.size("messages").alias("n_messages"),
+        F.col("conversation").alias(conversation), "assistant", "part", "n_messages",
         whole.alias("example")).select(conversation, "assistant", "part", "n_messages", "example.text", "example.learnt")
