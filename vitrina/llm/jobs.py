@@ -8,13 +8,14 @@ each ``<root>/<table>.parquet``.
 from __future__ import annotations
 
 import os
+from itertools import cycle
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.llm import bpe, chat, decontaminate
+from vitrina.llm import bpe, chat, decontaminate, divergence, mixing
 from vitrina.llm import near_duplicates as near
-from vitrina.llm import nearest, quality, secrets, token_files, toxicity, warc
+from vitrina.llm import nearest, quality, resampling, secrets, token_files, toxicity, warc
 from vitrina.llm.ftrl import labelled_sample
 from vitrina.session import work_folder
 
@@ -117,3 +118,23 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Every long character run of the documents, with the probability that it is a credential."""
     found = secrets.find_secrets(_table(spark, root, "documents"))
     return found.select("doc_id", "start", "end", "score", (F.col("score") >= 0.5).alias("is_secret"))
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A tenth of all documents of 20 words or more, drawn by how much their words resemble the benchmark's."""
+    return resampling.resample(_table(spark, root, "documents"), _table(spark, root, "benchmark"), longest=1)
+
+
+def source_mixture(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document a mix takes in which sources weigh 5, 2 and 1 in turn."""
+    docs = _table(spark, root, "documents")
+    sources = docs.select("source").distinct().orderBy(F.asc_nulls_last("source")).collect()
+    mixture = mixing.mix(docs, dict(zip([row["source"] for row in sources], cycle((5, 2, 1)))))
+    taken = mixture.pieces.groupBy("row").agg(F.sum("words").alias("taken"))
+    return mixture.documents.join(taken, "row", "left").select(
+        "doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """What sets each source of a language apart: its distance from the others, and its outstanding terms."""
+    return divergence.source_divergence(_table(spark, root, "documents"))
