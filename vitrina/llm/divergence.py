@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,23 +29,28 @@ from vitrina.llm.words import bound_batches, slices
 from vitrina.session import checkpoint_root
 
 #: Counts that a task holds before it hands them on.
-MOST_HELD = 200_000
+MOST_HELD = 400_000
 
 
 def term_counts(docs: DataFrame, text: str, lang: str, source: str) -> DataFrame:
-    """(lang, source, term, n, docs): occurrences of each term in a source, and how many documents have it."""
+    """(lang, source, term, n, docs): occurrences of each term, and how many documents have it.
+
+    Every task counts its own documents, so a term comes up once or a few times for each.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[tuple[str, str], tuple[Counter[bytes], Counter[bytes]]] = {}
 
         def counted() -> pa.RecordBatch:
-            rows = [(*group, term, n, having[term]) for group, (found, having) in held.items()
-                    for term, n in found.items()]
+            own = pa.array(np.repeat(np.arange(len(held)), [len(found) for found, _ in held.values()]))
+            columns = [
+                pa.array([lang for lang, _ in held], pa.string()).take(own),
+                pa.array([source for _, source in held], pa.string()).take(own),
+                pa.array([term for found, _ in held.values() for term in found], pa.binary()),
+                pa.array([n for found, _ in held.values() for n in found.values()], pa.int64()),
+                pa.array([having[term] for found, having in held.values() for term in found], pa.int64())]
             held.clear()
-            columns = zip(*rows) if rows else [()] * 5
-            kinds = (pa.string(), pa.string(), pa.binary(), pa.int64(), pa.int64())
-            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                              ["lang", "source", "term", "n", "docs"])
+            return pa.RecordBatch.from_arrays(columns, ["lang", "source", "term", "n", "docs"])
 
         for batch in batches:
             for part in slices(batch, "text"):
@@ -63,8 +69,7 @@ def term_counts(docs: DataFrame, text: str, lang: str, source: str) -> DataFrame
     return docs.select(_named(lang).alias("lang"), _named(source).alias("source"),
                        F.col(text).cast("binary").alias("text")) \
         .mapInArrow(count, "lang string, source string, term binary, n long, docs long") \
-        .groupBy("lang", "source", F.col("term").cast("string").alias("term")) \
-        .agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+        .withColumn("term", F.col("term").cast("string"))
 
 
 def _named(column: str) -> Column:
@@ -87,29 +92,30 @@ def _source_pairs(used: DataFrame, groups: DataFrame) -> DataFrame:
     has and those that neither has.  The last two follow from how many terms a
     source has at each count, so only shared terms are joined.
     """
-    a = groups.select("lang", "terms", F.col("source").alias("a"), F.col("total").alias("total_a"))
-    b = groups.select("lang", F.col("source").alias("b"), F.col("total").alias("total_b"))
+    groups = groups.withColumn("none", F.expr(_share("0", "total")))
+    a = groups.select("lang", "terms", F.col("source").alias("a"), F.col("none").alias("none_a"))
+    b = groups.select("lang", F.col("source").alias("b"), F.col("none").alias("none_b"))
     pairs = narrow(a.join(b, "lang").filter("a < b"))
-
-    def summed(cells: DataFrame, each: str) -> DataFrame:
-        return cells.withColumn("value", F.col("size") * F.expr(each)).groupBy("lang", "a", "b").agg(
-            F.sum("value").alias("value"))
-
-    none_a, none_b = _share("0", "total_a"), _share("0", "total_b")
-    own_a, own_b = _share("n_a", "total_a"), _share("n_b", "total_b")
-    neither = _difference(none_a, none_b)
-    both = used.select("lang", "term", F.col("source").alias("a"), F.col("n").alias("n_a")).join(
-        used.select("lang", "term", F.col("source").alias("b"), F.col("n").alias("n_b")), ["lang", "term"]) \
-        .filter("a < b").groupBy("lang", "a", "b", "n_a", "n_b").agg(F.count(F.lit(1)).alias("size"))
-    counts = used.groupBy("lang", "source", "n").agg(F.count(F.lit(1)).alias("size")).checkpoint()
+    neither = _difference("none_a", "none_b")
+
+    def summed(rows: DataFrame, each: str) -> DataFrame:
+        return rows.groupBy("lang", "a", "b").agg(F.sum(F.expr(each)).alias("value"))
+
+    # A share follows from a source's count: one for each cell of equal counts.
+    cells = narrow(used.groupBy("lang", "source", "n").agg(F.count(F.lit(1)).alias("size"))
+                   .join(groups, ["lang", "source"])
+                   .select("lang", "source", "n", "size", F.expr(_share("n", "total")).alias("share")))
+    shares = used.join(cells, ["lang", "source", "n"]).select("lang", "term", "source", "share")
+    both = shares.withColumnsRenamed({"source": "a", "share": "p"}).join(
+        shares.withColumnsRenamed({"source": "b", "share": "q"}), ["lang", "term"]).filter("a < b")
     parts = [
         pairs.select("lang", "a", "b", F.expr(f"coalesce(terms * {neither}, 0L)").alias("value")),
-        summed(counts.withColumnsRenamed({"source": "a", "n": "n_a"}).join(pairs, ["lang", "a"]),
-               f"{_difference(own_a, none_b)} - {neither}"),
-        summed(counts.withColumnsRenamed({"source": "b", "n": "n_b"}).join(pairs, ["lang", "b"]),
-               f"{_difference(none_a, own_b)} - {neither}"),
+        summed(cells.withColumnsRenamed({"source": "a", "share": "p"}).join(pairs, ["lang", "a"]),
+               f"size * ({_difference('p', 'none_b')} - {neither})"),
+        summed(cells.withColumnsRenamed({"source": "b", "share": "q"}).join(pairs, ["lang", "b"]),
+               f"size * ({_difference('none_a', 'q')} - {neither})"),
         summed(both.join(pairs, ["lang", "a", "b"]),
-               f"{_difference(own_a, own_b)} - {_difference(own_a, none_b)} - {_difference(none_a, own_b)} + {neither}"),
+               f"{_difference('p', 'q')} - {_difference('p', 'none_b')} - {_difference('none_a', 'q')} + {neither}"),
     ]
     whole = parts[0].union(parts[1]).union(parts[2]).union(parts[3]).groupBy("lang", "a", "b").agg(
         F.sum("value").alias("value"))
@@ -147,10 +153,12 @@ def source_divergence(docs: DataFrame, text: str = "text", lang: str = "lang", s
     """
     checkpoint_root(docs.sparkSession)
     bound_batches(docs.sparkSession)
-    every = term_counts(docs, text, lang, source).checkpoint()
-    kept = every.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs")) \
-        .filter(F.col("docs") >= least_docs).drop("docs")
-    used = every.drop("docs").join(kept, ["lang", "term"]).checkpoint()
+    # Dealt by language and term once, which serves the sums of the sources and those of the language.
+    term = Window.partitionBy("lang", "term")
+    used = term_counts(docs, text, lang, source).repartition("lang", "term") \
+        .groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")) \
+        .withColumn("lang_n", F.sum("n").over(term)).withColumn("lang_docs", F.sum("docs").over(term)) \
+        .filter(F.col("lang_docs") >= least_docs).drop("docs", "lang_docs").checkpoint()
     totals = used.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     langs = used.groupBy("lang").agg(F.countDistinct("term").alias("terms"), F.sum("n").alias("lang_total"))
     groups = docs.select(_named(lang).alias("lang"), _named(source).alias("source")).distinct() \
