@@ -17,8 +17,7 @@ NO_PYTHON = ["category_progress", "status_json", "category_dashboard", "shop_fee
              "snapshot_latest", "constraint_audit", "cross_listed_products",
              "category_hierarchy", "feed_request_exports"]
 PARSING = ["product_extract", "size_availability", "category_meta_extract",
-           "listing_link_extract", "price_history", "product_changes", "ingest_backlog",
-           "discovery_yield"]
+           "listing_link_extract", "product_changes", "ingest_backlog", "discovery_yield"]
 
 
 def _plan(df) -> str:
@@ -40,6 +39,17 @@ def test_parsing_only_through_arrow_batches(spark, name):
     assert "MapInPandas" in plan
 
 
+@pytest.mark.parametrize("name", ["price_history", "availability_history"])
+def test_histories_parse_each_page_once(spark, name, monkeypatch):
+    plans = []
+    frame = type(spark.range(0))
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df, *a, **k: plans.append(_plan(df)) or checkpoint(df, *a, **k))
+    plans.append(_plan(getattr(jobs, name)(spark, data_dir("sf0.001"))))
+    assert sum(plan.count("MapInPandas") for plan in plans) == 1 and "MapInPandas" not in plans[-1]
+    assert not any("BatchEvalPython" in plan or "CartesianProduct" in plan for plan in plans)
+
+
 def test_scans_read_only_needed_columns(spark):
     plan = _plan(jobs.category_progress(spark, data_dir("sf0.01")))
     assert "ReadSchema: struct<id:bigint,category_id:bigint>" in plan

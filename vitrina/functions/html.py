@@ -57,9 +57,20 @@ class Element:
             stack.extend(c for c in reversed(node.children) if isinstance(c, Element))
 
 
-class _TreeBuilder(HTMLParser):
-    def __init__(self, source: str):
+class _PageParser(HTMLParser):
+    """Reads a marked section such as ``<![if IE]>`` as browsers do: a comment up to the next ``>``."""
+
+    def __init__(self):
         super().__init__(convert_charrefs=True)
+
+    def parse_marked_section(self, i, report=1):
+        end = self.rawdata.find(">", i)
+        return end + 1 if end >= 0 else len(self.rawdata)
+
+
+class _TreeBuilder(_PageParser):
+    def __init__(self, source: str):
+        super().__init__()
         self.source = source
         self.root = Element("#document", {}, None)
         self.stack = [self.root]
@@ -115,13 +126,14 @@ class _TreeBuilder(HTMLParser):
 
 
 def parse(source: str) -> Element:
-    """Parse a document into an element tree; never raises on bad markup."""
+    """Parse a document into an element tree.
+
+    Bad markup is read as browsers read it.  An error of the parser itself is
+    the caller's to report: what came before it is not the whole page.
+    """
     builder = _TreeBuilder(source)
-    try:
-        builder.feed(source)
-        builder.close()
-    except Exception:  # a malformed tail must not lose what was parsed
-        pass
+    builder.feed(source)
+    builder.close()
     if len(builder.stack) > 1:
         builder._close_from(1, len(source))
     return builder.root
@@ -292,9 +304,9 @@ class _FirstMatch(Exception):
     pass
 
 
-class _AttributeScanner(HTMLParser):
+class _AttributeScanner(_PageParser):
     def __init__(self, compound: "_Compound", attr: str):
-        super().__init__(convert_charrefs=True)
+        super().__init__()
         self.compound = compound
         self.attr = attr
         self.found: str | None = None
@@ -324,8 +336,6 @@ def first_attribute(source: str, selector: Selector, attr: str) -> str | None:
             scanner.close()
         except _FirstMatch:
             return scanner.found
-        except Exception:  # a malformed tail ends the scan without a match
-            return None
         return None
     found = selector.select(parse(source), first=True)
     return found[0].attrs.get(attr, "") if found else None
