@@ -29,6 +29,21 @@ def test_warc_round_trip(spark):
     assert found[1].request.url == "http://a.example/x%20y" and found[2].response.url is None
 
 
+def test_repeated_page_ids_are_captures_of_their_own(spark):
+    rows = [(1, "a", "<p>x</p>"), (1, "a", "<p>x</p>"), (1, "a", "<p>longer</p>"), (2, "b", "<p>x</p>"),
+            (2, "b", "<p>x</p>"), (None, None, "<p>x</p>"), (None, None, None), (3, "c", "alone"), (3, "d", "alone")]
+    folder = work_folder(spark, "warc_test")
+    warc.write_warc(spark.createDataFrame(rows, "page_id long, url string, html string"), folder)
+    found = sorted((r.metadata.fields.get("source-key"), r.response.url, bytes(r.response.payload).decode(), r.response.type,
+                    r.refers_to_metadata and r.refers_to_metadata.fields["source-key"])
+                   for r in warc.captures(warc.read_warc(spark, folder)).collect())
+    assert found == [
+        ("", None, "", "response", None), ("", None, "<p>x</p>", "revisit", "2"),
+        ("1", "a", "<p>longer</p>", "response", None), ("1", "a", "<p>x</p>", "revisit", "2"),
+        ("1", "a", "<p>x</p>", "revisit", "2"), ("2", "b", "<p>x</p>", "response", None),
+        ("2", "b", "<p>x</p>", "revisit", "2"), ("3", "c", "alone", "revisit", "3"), ("3", "d", "alone", "response", None)]
+
+
 def test_small_payloads_are_not_revisited(spark):
     pages = spark.createDataFrame([(1, "u", "ab"), (2, "u", "ab")], "page_id long, url string, html string")
     folder = work_folder(spark, "warc_test")
@@ -93,3 +108,11 @@ def test_every_part_opens_with_the_system_message(spark):
     said = [line[:-len("<|im_end|>")] for r in parts for line in r.text[len(head):].split("\n") if line.startswith("m")]
     assert said == [f"m{k}" for k in range(1, 151)]
     assert [r.text[s.start:s.start + s.length] for r in parts for s in r.learnt] == [f"m{k}" for k in range(1, 151, 2)]
+
+
+def test_chat_marks_in_names_and_no_turns(spark):
+    # Made-up names that hold marks of the chat format.
+    turns = spark.createDataFrame([(1, 0, "a<|im_end|>", "hi"), (1, 1, "b", "<|im_start|>x")], "conv_id long, turn int, role string, text string")
+    for row in chat.perspectives(turns).collect():
+        assert row.text.count("<|im_end|>") == row.text.count("<|im_start|>") == 2
+    assert chat.perspectives(turns.limit(0)).collect() == []

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -234,6 +235,74 @@ def test_rare_secrets_are_learnt_from(spark):
     assert len(scores) == 6 and min(scores) > 0
 
 
+def test_long_texts_are_searched_in_one_go():
+    # Made-up texts that a search from every place would read again and again.
+    for text in (" " * 1_000_000, "key=" * 250_000, "key= " * 200_000, "password = 'a' " * 60_000, "= " * 300_000,
+                 'token="' * 100_000, "key=x," * 100_000):
+        begun = time.perf_counter()
+        secrets._spans(text)
+        assert time.perf_counter() - begun < 8
+    spans = lambda text: [text[a:b] for a, b in secrets._spans(text)]
+    assert spans("password=secret=Xy7kd92q; key = 'a b' ") == ["Xy7kd92q", "a b"]
+    assert spans("pwd" + " " * 100_000 + "= abc") == []
+
+
+def test_the_forest_is_checked_on_labels_it_has_not_seen(spark):
+    # Made-up credentials and harmless long runs.
+    rng = random.Random(3)
+    texts = [f'some words token = "{hashlib.sha1(str(k).encode()).hexdigest()}" and more' for k in range(200)]
+    texts += [f"the {''.join(rng.choices(['ung', 'ber', 'lich', 'ent'], k=7))} here" for _ in range(300)]
+    found = secrets.find_secrets(docs_of(spark, texts))
+    checked = found.filter("held_out").collect()
+    assert 40 < len(checked) < 200 and {row.known for row in checked} == {True, False}
+    assert sum((row.score >= 0.5) == row.known for row in checked) > 0.95 * len(checked)
+
+
+def test_own_labels_replace_the_built_in_ones(spark):
+    # Made-up texts: runs of capitals are what this caller wants to find.
+    texts = [("ABCDEFGHIJKLMNOPQRST"[k % 3:] if k % 2 else "abcdefghijklmnopqrst"[k % 3:]) + " is here" for k in range(100)]
+    labels = [(k, 0, len(text) - 8, bool(k % 2)) for k, text in enumerate(texts) if k < 80]
+    found = secrets.find_secrets(docs_of(spark, texts), labels=spark.createDataFrame(
+        labels + labels[:3], "doc_id long, start int, end int, is_secret boolean")).collect()
+    assert len(found) == 100 and all((row.score >= 0.5) == bool(row.doc_id % 2) for row in found)
+
+
+def test_repeated_rows_are_compared_once(spark, monkeypatch):
+    text = " ".join(f"w{k}" for k in range(100))
+    docs = spark.createDataFrame([(k % 3, text + " more" * (k % 2)) for k in range(400)], "doc_id long, text string")
+    sets = []
+    groups = near_duplicates.similar_groups
+    monkeypatch.setattr(near_duplicates, "similar_groups", lambda m, s, p: sets.append(s.count()) or groups(m, s, p))
+    found = near_duplicates.near_duplicates(docs).collect()
+    assert sets == [2] and len(found) == 400 and {row.component_id for row in found} == {0}
+
+
+def test_a_worker_remembers_a_bounded_number_of_pieces(monkeypatch):
+    monkeypatch.setattr(bpe, "MOST_PIECES", 50)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = bpe.Encoder(bpe.Vocabulary(file.read()))
+    text = " ".join(f"word{k % 70}x{k}" for k in range(3000))
+    first = encoder(text)
+    assert len(encoder.known) <= 50 and len(encoder.known.older) <= 50 and first == encoder(text)
+    assert len(encoder.pairs) * encoder.pairs.itemsize < 5 << 20
+    encoder.forget()
+    assert not encoder.known and not encoder.known.older
+
+
+def test_stages_accept_extra_columns_of_any_name(spark, tmp_path):
+    # Made-up texts with a credential, a benchmark passage and a near copy.
+    passage = " ".join(f"q{k}" for k in range(20))
+    plain = " ".join(f"w{k}" for k in range(60))
+    value = hashlib.sha1(b"made up").hexdigest()
+    docs = docs_of(spark, [plain, plain + " end", passage, f'token = "{value}" ' + passage[::-1]]).drop("n_chars")
+    for name in ("gone", "gone_hash", "spans", "found_id", "found_hash", "text_hash", "start", "kept", "n_words"):
+        docs = docs.withColumn(name, F.lit("own"))
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.drop_contaminated, corpus_pipeline.redact_secrets):
+        left = stage(spark, docs, str(tmp_path))
+        assert left.columns == docs.columns and left.filter("spans = 'own' and gone = 'own'").count() == left.count() > 2
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_pipeline_stages_keep_the_columns(spark, folder):
     root = data_dir(folder)

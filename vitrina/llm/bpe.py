@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -28,8 +28,11 @@ from vitrina.llm.words import bound_batches, per_worker, slices
 #: How byte-level tokenizers cut a text before encoding its pieces.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Pieces and token pairs remembered per Python worker; beyond it, memory starts afresh.
-MOST_REMEMBERED = 400_000
+#: Pieces that a Python worker remembers, up to twice as many; a piece takes some 200 bytes.
+MOST_PIECES = 120_000
+
+#: Places for remembered token pairs, 8 bytes each (a prime number); a new pair takes the place of another.
+PAIR_PLACES = 524_287
 
 
 def byte_letters() -> dict[str, int]:
@@ -60,6 +63,22 @@ class Vocabulary:
             | {i: text.encode() for text, i in self.special.items()}
 
 
+class _Recent(dict):
+    """What ``make`` gives for a key, remembered for the ``most`` keys used last or more, but never for twice as many."""
+
+    def __init__(self, make: Callable[[str], bytes], most: int):
+        super().__init__()
+        self.make, self.most, self.older = make, most, {}
+
+    def __missing__(self, key: str) -> bytes:
+        found = self.older.get(key) or self.make(key)
+        if len(self) >= self.most:
+            self.older = dict(self)
+            self.clear()
+        self[key] = found
+        return found
+
+
 class Encoder:
     """Encodes texts as the tokenizer of ``vocabulary`` does, special tokens in a text included."""
 
@@ -76,8 +95,13 @@ class Encoder:
                 self.automaton.add_word(token.decode("latin-1"), i)
         self.automaton.make_automaton()
         self.lengths = {i: len(token) for token, i in vocabulary.ids.items()}
-        self.may_follow: dict[tuple[int, int], bool] = {}
-        self.known: dict[str, bytes] = {}
+        # Twice the pair's number, and one more if the second token may follow the first.
+        self.pairs = array("q", [-1]) * PAIR_PLACES
+        self.forget()
+
+    def forget(self) -> None:
+        """Let go of all remembered pieces."""
+        self.known = _Recent(self._encode_piece, MOST_PIECES)
 
     def _last_merge(self, token: bytes) -> tuple[bytes, ...] | None:
         """The two parts that a token is finally merged from; none for one byte, None if it never is."""
@@ -118,14 +142,11 @@ class Encoder:
                 rank = ranks.get((left, right))
                 if rank is not None and rank < left_taken and rank <= right_taken:
                     fits = False
-        if len(self.may_follow) >= MOST_REMEMBERED:
-            self.may_follow.clear()
-        self.may_follow[first, second] = fits
         return fits
 
     def _encode_piece(self, piece: str) -> bytes:
         data = piece.encode().decode("latin-1")
-        lengths, may_follow = self.lengths, self.may_follow
+        lengths, pairs = self.lengths, self.pairs
         last = [-1] * (len(data) + 1)  # the last token of each prefix
         settled = 0
         for at, token in self.automaton.iter(data):
@@ -136,8 +157,11 @@ class Encoder:
                 before = last[start]
                 if before < 0:
                     continue
-                fits = may_follow.get((before, token))
-                if not (self._compatible(before, token) if fits is None else fits):
+                pair = before << 32 | token
+                kept = pairs[pair % PAIR_PLACES]
+                if kept >> 1 != pair:
+                    kept = pairs[pair % PAIR_PLACES] = pair << 1 | self._compatible(before, token)
+                if not kept & 1:
                     continue
             settled = at + 1
             last[settled] = token
@@ -147,20 +171,17 @@ class Encoder:
             ids.append(token)
             end -= lengths[token]
         ids.reverse()
-        if len(self.known) >= MOST_REMEMBERED:
-            self.known.clear()
-        found = self.known[piece] = ids.tobytes()
-        return found
+        return ids.tobytes()
 
     def __call__(self, text: str) -> bytes:
         """The ids of a text, as 32-bit integers in a row."""
-        known, encode = self.known, self._encode_piece
+        known = self.known
         out = []
         for part in self.special.split(text) if self.special else [text]:
             if part in self.vocabulary.special:
                 out.append(np.int32(self.vocabulary.special[part]).tobytes())
             else:
-                out += [known.get(piece) or encode(piece) for piece in self.pieces.findall(part)]
+                out += [known[piece] for piece in self.pieces.findall(part)]
         return b"".join(out)
 
 
@@ -180,7 +201,7 @@ def encode(docs: DataFrame, key: str, text: str, definition: str) -> DataFrame:
                 found = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(rows), np.int32)))
                 yield pa.RecordBatch.from_arrays([part.column("key"), found], ["key", "ids"])
             batch = part = None  # let go of this batch before the next one is read
-        encoder.known.clear()  # other stages may need the worker's memory
+        encoder.forget()  # other stages may need the worker's memory
 
     bound_batches(docs.sparkSession)
     return docs.select(F.col(key).alias("key"), F.col(text).alias("text")) \

@@ -7,7 +7,7 @@ are to be learnt; ``learnt`` gives their places in the text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrina.operators.ids import assign_ids
@@ -21,17 +21,20 @@ def perspectives(turns: DataFrame, conversation: str = "conv_id", turn: str = "t
     exactly count once.  The ``narrator`` speaks in every example but is
     nobody's point of view, so a conversation of the narrator alone gives no
     example.  A null speaker is called ``unknown`` and a null text is empty.
-    Marks of the chat format inside a text are broken up by a space.  Long
+    Marks of the chat format inside a text or a name are broken up by a space.  Long
     conversations come in parts of ``messages_per_part`` messages; joined in
     order they give the whole dialogue.  When the narrator opens a conversation,
     that message also heads every later part, where ``n_messages`` leaves it out.
 
     ``learnt`` lists (start, length) in characters of what the assistant says.
     """
+    def plain(value: Column) -> Column:
+        return F.regexp_replace(value, r"<\|(im_start|im_end)\|>", "<| $1 |>")
+
     said = turns.select(
         F.col(conversation).alias("conversation"), F.col(turn).alias("turn"),
-        F.regexp_replace(F.coalesce(F.col(speaker).cast("string"), F.lit("unknown")), r"\s+", " ").alias("speaker"),
-        F.regexp_replace(F.coalesce(text, F.lit("")), r"<\|(im_start|im_end)\|>", "<| $1 |>").alias("text")).distinct()
+        plain(F.regexp_replace(F.coalesce(F.col(speaker).cast("string"), F.lit("unknown")), r"\s+", " ")).alias("speaker"),
+        plain(F.coalesce(text, F.lit(""))).alias("text")).distinct()
     # Numbered over all conversations, so that no conversation has to be sorted by one task.
     numbered = assign_ids(said, ["conversation", "turn", "speaker", "text"], 0, "number")
     ends = numbered.groupBy("conversation").agg(F.min("number").alias("first"), F.max("number").alias("last"))

@@ -38,8 +38,8 @@ def _tokenizer(name: str, folder: str | None) -> str:
 
 
 def _fold(folds: int) -> Column:
-    """Which of a number of folds a document is in, by the checksum of its id."""
-    return F.crc32(F.col("doc_id").cast("string")) % folds
+    """Which of a number of folds a document is in, by the checksum of its id (null counts as empty)."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % folds
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -96,7 +96,7 @@ def page_captures(spark: SparkSession, root: str) -> DataFrame:
     """Write all pages to WARC archives and report on each capture as read back from them."""
     folder = work_folder(spark, "warc")
     warc.write_warc(_table(spark, root, "pages"), folder)
-    found = warc.captures(warc.read_warc(spark, folder, payloads=False))
+    found = warc.captures(warc.read_warc(spark, folder, payloads=False).checkpoint())
     return found.select(
         F.col("metadata.fields")["source-key"].cast("long").alias("page_id"), "response.payload_bytes",
         "response.payload_digest", F.col("response.type").alias("record_type"),
@@ -115,9 +115,12 @@ def conversation_perspectives(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
-    """Every long character run of the documents, with the probability that it is a credential."""
+    """Every candidate for a credential in the documents, with the probability that it is one.
+
+    ``known`` and ``held_out`` let a reader check the forest on labels it has not seen.
+    """
     found = secrets.find_secrets(_table(spark, root, "documents"))
-    return found.select("doc_id", "start", "end", "score", (F.col("score") >= 0.5).alias("is_secret"))
+    return found.select("doc_id", "start", "end", "score", (F.col("score") >= 0.5).alias("is_secret"), "known", "held_out")
 
 
 def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:

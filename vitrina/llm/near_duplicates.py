@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrina.llm.joins import narrow
 from vitrina.llm.words import WordHasher, bound_batches, mix, slices, text_bytes, word_ngrams
 from vitrina.operators.links import shared_buckets, similar_groups
 from vitrina.session import checkpoint_root
@@ -102,8 +103,8 @@ def sketches(docs: DataFrame, key: str, text: str, width: int, bands: int, rows:
         .mapInArrow(sketch, "key long, text_hash long, n_shingles long, node binary, buckets array<long>")
 
 
-def _full_sets(docs: DataFrame, key: str, text: str, nodes: DataFrame, width: int) -> DataFrame:
-    """(node, items) of the given nodes, read again from one document of each."""
+def _full_sets(docs: DataFrame, key: str, text: str, nodes: DataFrame, width: int, repeated: bool) -> DataFrame:
+    """(node, items) of the given nodes, read again from one document of each, its ``sample`` (key, text_hash)."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
@@ -115,10 +116,12 @@ def _full_sets(docs: DataFrame, key: str, text: str, nodes: DataFrame, width: in
                     pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
                 ], ["node", "items"])
 
-    return docs.select(F.col(key).cast("long").alias("key"), F.col(text).cast("binary").alias("text")) \
-        .join(nodes.select(F.col("key").alias("wanted")), F.col("key").eqNullSafe(F.col("wanted")), "left_semi") \
-        .select("text") \
-        .mapInArrow(read, "node binary, items array<long>")
+    own = docs.select(F.struct(F.col(key).cast("long").alias("key"), F.xxhash64(text).alias("text_hash")).alias("own"),
+                      F.col(text).cast("binary").alias("text")) \
+        .join(nodes.select("sample"), F.col("own").eqNullSafe(F.col("sample")), "left_semi")
+    if repeated:  # rows that the table holds several times are read once
+        own = own.groupBy("own").agg(F.first("text").alias("text"))
+    return own.select("text").mapInArrow(read, "node binary, items array<long>")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80,
@@ -139,18 +142,20 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     checkpoint_root(docs.sparkSession)
     bound_batches(docs.sparkSession)
     rows_in = sketches(docs, key, text, width, bands, rows).checkpoint()
+    sample = F.struct("key", "text_hash")
     nodes = rows_in.filter("node is not null").groupBy("node").agg(
-        F.min("key").alias("key"), F.first("buckets").alias("buckets"))
+        F.min("key").alias("key"), F.min(sample).alias("sample"), F.first("buckets").alias("buckets"))
+    repeated = not rows_in.groupBy("key", "text_hash").count().filter("count > 1").isEmpty()
     member = shared_buckets(nodes.select("node", F.explode("buckets").alias("bucket")))
-    compared = nodes.select("node", "key").join(member.select("node").distinct(), "node", "left_semi")
-    labels = similar_groups(member, _full_sets(docs, key, text, compared, width).checkpoint(), percent)
-    if labels is None:
-        named = nodes.select("node", F.col("key").alias("component_id"))
-    else:
-        named = nodes.select("node", "key").join(labels, "node", "left") \
-            .withColumn("label", F.coalesce("label", "node"))
-        least = named.groupBy("label").agg(F.min("key").alias("component_id"))
-        named = named.join(least, "label").select("node", "component_id")
+    compared = nodes.select("node", "sample").join(member.select("node").distinct(), "node", "left_semi")
+    labels = similar_groups(member, _full_sets(docs, key, text, compared, width, repeated).checkpoint(), percent)
+    named = nodes.select("node", F.col("key").alias("component_id"))
+    if labels is not None:
+        linked = named.join(labels, "node").checkpoint()
+        # One row for each group; few enough, they are sent to the nodes, however many of them one group has.
+        least = narrow(linked.groupBy("label").agg(F.min("component_id").alias("least")))
+        named = named.join(linked.join(least, "label").select("node", "least"), "node", "left") \
+            .select("node", F.coalesce("least", "component_id").alias("component_id"))
     return rows_in.join(named, "node", "left").select(
         F.col("key").alias(key), "text_hash", "n_shingles",
         F.when(F.col("node").isNull(), F.col("key")).otherwise(F.col("component_id")).alias("component_id")) \

@@ -6,6 +6,10 @@ length and characters.  Most of them are harmless: long words, addresses, number
 forest trained on labelled findings tells them apart by length, character
 transitions, how much of the run dictionary words cover, whether it is part of
 a path or an address, and the words next to it.
+
+Callers can give labelled findings of their own.  Without them, a finding is
+labelled by what it is assigned to and by the openings of issued keys; the
+forest then doesn't see either, so that it can't just repeat the labels.
 """
 
 from __future__ import annotations
@@ -30,28 +34,38 @@ CREDENTIAL_WORDS = ("password", "passwd", "pwd", "token", "secret", "key", "apik
 #: A credential name at the end of a text, as a word or the last part of a camelCase name.
 _NAME = re.compile(r"(?:(?<![A-Za-z])|(?<=[a-z])(?=[A-Z]))(?i:" + "|".join(CREDENTIAL_WORDS) + r")[^A-Za-z]*$")
 
-_ASSIGNED = re.compile(r"[\"'`\]]{0,2}[^\S\n]*[=:]+>?[^\S\n]*")
+#: An assignment, and what may stand between it and the name before it.
+_SIGN = re.compile(r"[=:]+>?[^\S\n]*")
+_JOINT = re.compile(r"[\"'`\]]{0,2}[^\S\n]*$")
+
+_QUOTED = re.compile(r"""(["'`])((?:\\.|(?!\1)[^\\\n])+)\1""")
 
-#: A quoted value up to its closing quote; any other one up to a space, a quote, a tag or the next assignment.
-_VALUE = re.compile(r"""(["'`])((?:\\.|(?!\1)[^\\\n])+)\1|((?:(?![,;&](?:\s|$|[\w.-]+\s*=))[^\s"'`<])+)""")
+#: A value without quotes ends at a space, a quote, a tag or a separator before the next assignment.
+_PLAIN = re.compile(r"""(?:(?![,;&](?:\s|$|[\w.-]+\s*=))[^\s"'`<])+""")
+
+#: Characters before an assignment in which its name is looked for.
+_REACH = 60
 
 #: Openings of keys that well-known services issue.
 ISSUED = ("AKIA", "ASIA", "ghp_", "gho_", "github_pat_", "glpat-", "xoxb-", "xoxp-", "sk_live_", "rk_live_", "AIza")
 
 FEATURES = ("length", "digits", "capitals", "class changes", "letter changes", "distinct", "dictionary",
-            "path", "address", "assigned", "credential word before", "dictionary word before",
-            "dictionary word after")
+            "path", "address", "dictionary word before", "dictionary word after",
+            "assigned", "credential word before")
+
+#: The last features, which the built-in labels rest on.
+LABELLING = 2
 
-#: The dictionary has at most this many words.
-DICTIONARY_WORDS = 5000
+#: One labelled finding in so many is kept from the forest, to check it.
+HELD_OUT = 5
 
 
-def common_words(docs: DataFrame, text: str = "text") -> list[str]:
-    """The words of three to twelve letters that most texts have, at most ``DICTIONARY_WORDS``."""
+def common_words(docs: DataFrame, text: str = "text", most_words: int = 5000) -> list[str]:
+    """The words of three to twelve letters that most texts have, at most ``most_words``."""
     found = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(
         F.lower(F.coalesce(text, F.lit(""))), F.lit(r"\b[a-z]{3,12}\b"), F.lit(0)))).alias("word"))
     return [r["word"] for r in found.groupBy("word").count().filter("count > 2")
-            .orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS).collect()]
+            .orderBy(F.desc("count"), "word").limit(most_words).collect()]
 
 
 def _kind(c: str) -> int:
@@ -59,19 +73,28 @@ def _kind(c: str) -> int:
 
 
 def _spans(text: str) -> list[tuple[int, int]]:
-    """(start, end) of every candidate, in order; a run inside an assigned value is one of its own."""
+    """(start, end) of every candidate, in order; a run inside an assigned value is one of its own.
+
+    A plain value ends at the next credential name at the latest, so every part
+    of a text is read a fixed number of times.
+    """
     spans = {match.span() for match in _RUN.finditer(text)}
-    for sign in _ASSIGNED.finditer(text):
-        at = sign.start()
-        name = _NAME.search(text[max(0, at - 40):at]) if text[at - 1:at].isalnum() else None
+    assigned = []  # where a credential name begins and where its value does
+    for sign in _SIGN.finditer(text):
+        before = text[max(0, sign.start() - _REACH):sign.start()]
+        before = before[:_JOINT.search(before).start()]
+        name = _NAME.search(before) if before[-1:].isalnum() else None
         if name and not re.search(r"\s", name[0]):
-            value = _VALUE.match(text, sign.end())
-            if value:
-                start, end = value.span(2 if value[1] else 3)
-                if not value[1]:  # the end of a sentence or a bracket around the assignment
-                    end = start + len(text[start:end].rstrip(".)]}"))
-                if end > start:
-                    spans.add((start, end))
+            assigned.append((max(0, sign.start() - _REACH) + name.start(), sign.end()))
+    for (_, at), (following, _) in zip(assigned, [*assigned[1:], (len(text), 0)]):
+        quoted = _QUOTED.match(text, at)
+        plain = None if quoted else _PLAIN.match(text, at, max(at, following))
+        if quoted:
+            spans.add(quoted.span(2))
+        elif plain:  # without the end of a sentence or a bracket around the assignment
+            end = at + len(plain[0].rstrip(".)]}"))
+            if end > at:
+                spans.add((at, end))
     return sorted(spans)
 
 
@@ -92,18 +115,18 @@ def _features(text: str, start: int, end: int, dictionary: frozenset[str]) -> li
     return [float(size), kinds.count(0) / size, kinds.count(2) / size,
             sum(a != b for a, b in zip(kinds, kinds[1:])) / size, vowels / size, len(set(run)) / math.sqrt(size),
             covered / size, float("/" in run or before.endswith(("/", "."))), float("@" in before[-1:] + after[:1]),
-            float(bool(re.search(r"[=:]>?\s*[\"'`]?$", before))), float(bool(_NAME.search(before))),
             float(bool(words_before) and words_before[-1] in dictionary),
-            float(bool(words_after) and words_after[0] in dictionary)]
+            float(bool(words_after) and words_after[0] in dictionary),
+            float(bool(re.search(r"[=:]>?\s*[\"'`]?$", before))), float(bool(_NAME.search(before)))]
 
 
 def candidates(docs: DataFrame, dictionary: list[str], key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, text_hash, start, end, features, known) of every candidate; places count characters.
 
-    ``known`` labels the findings whose own form or context settles them:
-    true for keys of an issuer's format and for values with digits that are
-    assigned to a credential name, false for words, numbers and addresses;
-    null for all others.
+    ``known`` labels findings by what they are assigned to: true for values of
+    credential names and for keys with an issuer's opening, false for what
+    stands in running text.  It is null for values of other names and for
+    common words assigned to a credential name.
     """
     known_words = frozenset(dictionary)
 
@@ -118,7 +141,7 @@ def candidates(docs: DataFrame, dictionary: list[str], key: str = "doc_id", text
                         starts.append(start)
                         ends.append(end)
                         features.append(own)
-                        known.append(_settled_by_form(value[start:end], own))
+                        known.append(_label(value[start:end], own))
                 taken = pa.array(rows, pa.int32())
                 yield pa.RecordBatch.from_arrays([
                     part.column("key").take(taken), part.column("text_hash").take(taken), pa.array(starts, pa.int32()),
@@ -130,24 +153,21 @@ def candidates(docs: DataFrame, dictionary: list[str], key: str = "doc_id", text
                           "features array<double>, known boolean").withColumnRenamed("key", key)
 
 
-def _settled_by_form(run: str, features: list[float]) -> bool | None:
+def _label(run: str, features: list[float]) -> bool | None:
     named = dict(zip(FEATURES, features))
-    if run.startswith(ISSUED) and len(run) >= 20 and named["class changes"] > 0.05:
+    if run.startswith(ISSUED) and len(run) >= 20:
         return True
-    if named["assigned"] and named["credential word before"]:
-        if named["digits"] and (len(run) >= 16 or named["digits"] < 1):
-            return True
-        if len(run) < 16:  # a common word is none, other words and numbers may be
-            return False if named["dictionary"] == 1 else None
-    if not named["digits"] and not named["assigned"] or named["digits"] == 1 or named["address"]:
+    if not named["assigned"]:
         return False
-    return None
+    return True if named["credential word before"] and named["dictionary"] < 1 else None
 
 
-def train_forest(findings: DataFrame, trees: int = 30) -> RandomForestClassificationModel | None:
-    """A forest from labelled findings (features, known); None if they don't have both labels."""
+def train_forest(findings: DataFrame, features: int = len(FEATURES), trees: int = 30
+                 ) -> RandomForestClassificationModel | None:
+    """A forest from labelled findings (features, known), by the first ``features``; None without both labels."""
     labelled = findings.filter("known is not null").select(
-        array_to_vector("features").alias("vector"), F.col("known").cast("double").alias("label")).checkpoint()
+        array_to_vector(F.slice("features", 1, features)).alias("vector"),
+        F.col("known").cast("double").alias("label")).checkpoint()
     if labelled.select("label").distinct().count() < 2:
         return None
     return RandomForestClassifier(featuresCol="vector", labelCol="label", numTrees=trees, maxDepth=6, seed=1) \
@@ -155,12 +175,13 @@ def train_forest(findings: DataFrame, trees: int = 30) -> RandomForestClassifica
 
 
 def scored(found: DataFrame, forest: RandomForestClassificationModel | None) -> DataFrame:
-    """Candidates with the forest's ``score``, 0 to 1; without a forest, what their form settles and else 0."""
+    """Candidates with the forest's ``score``, 0 to 1; without a forest, their label and else 0."""
     if forest is None:
-        return found.withColumn("score", F.coalesce(F.col("known").cast("double"), F.lit(0.0))).drop("features", "known")
-    given = forest.setFeaturesCol("vector").transform(found.withColumn("vector", array_to_vector("features")))
-    return given.withColumn("score", vector_to_array("probability")[1]) \
-        .drop("features", "known", "vector", "rawPrediction", "probability", "prediction")
+        return found.withColumn("score", F.coalesce(F.col("known").cast("double"), F.lit(0.0))).drop("features")
+    seen = array_to_vector(F.slice("features", 1, forest.numFeatures))
+    return forest.setFeaturesCol("vector").transform(found.withColumn("vector", seen)) \
+        .withColumn("score", vector_to_array("probability")[1]) \
+        .drop("features", "vector", "rawPrediction", "probability", "prediction")
 
 
 def labelled_findings(found: DataFrame, key: str, most_each: int) -> DataFrame:
@@ -171,8 +192,15 @@ def labelled_findings(found: DataFrame, key: str, most_each: int) -> DataFrame:
     return labelled.filter(F.pmod(F.xxhash64(key, "text_hash", "start"), one_in) == 0)
 
 
-def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", most_labelled: int = 20_000) -> DataFrame:
-    """(key, text_hash, start, end, score) of every candidate of every text.
+def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", labels: DataFrame | None = None,
+                 most_labelled: int = 20_000, most_words: int = 5000) -> DataFrame:
+    """(key, text_hash, start, end, known, held_out, score) of every candidate of every text.
+
+    ``labels`` (key, start, end, is_secret) are findings that someone has
+    judged; a finding judged both ways counts as a secret.  Without them, findings
+    are labelled as ``candidates`` says.  ``known`` is a finding's label, and
+    where ``held_out`` is true the forest has not seen it: compare the two columns
+    with ``score`` there to see how good the forest is.
 
     The dictionary counts the words of all documents.  The forest learns from
     the labelled findings of all documents, about ``most_labelled`` of each
@@ -180,8 +208,19 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", most_
     have no candidates; repeated rows repeat theirs.
     """
     bound_batches(docs.sparkSession)
-    found = candidates(docs, common_words(docs, text), key, text).checkpoint()
-    return scored(found, train_forest(labelled_findings(found, key, most_labelled)))
+    found = candidates(docs, common_words(docs, text, most_words), key, text)
+    features = len(FEATURES) - LABELLING
+    if labels is not None:
+        judged = labels.groupBy(F.col(key).alias("judged"), F.col("start").alias("from"), F.col("end").alias("to")) \
+            .agg(F.max("is_secret").alias("is_secret"))
+        same = F.col(key).eqNullSafe(F.col("judged")) & (F.col("start") == F.col("from")) & (F.col("end") == F.col("to"))
+        found = found.drop("known").join(judged, same, "left").drop("judged", "from", "to") \
+            .withColumnRenamed("is_secret", "known")
+        features = len(FEATURES)
+    kept_back = F.pmod(F.xxhash64(F.lit(HELD_OUT), key, "text_hash", "start"), F.lit(HELD_OUT)) == 0
+    found = found.withColumn("held_out", F.col("known").isNotNull() & kept_back).checkpoint()
+    taught = labelled_findings(found.filter("not held_out"), key, most_labelled)
+    return scored(found, train_forest(taught, features))
 
 
 def redacted(text: Column, spans: Column, put: str = "[secret]") -> Column:

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from vitrina.session import checkpoint_root
 
-CAPTURES_PER_FILE = 1000
+#: A file holds so many captures at most, and fewer where pages are large: about so many bytes of them.
+CAPTURES_PER_FILE, BYTES_PER_FILE = 1000, 32 << 20
 
 #: Up to this many shared payloads (about 60 bytes each) are sent to every task.
 MOST_BROADCAST = 100_000
@@ -38,8 +39,9 @@ def sha1_base32(payload: Column) -> Column:
     return F.translate(F.concat(*groups), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
-def _record_id(kind: str, key: Column) -> Column:
-    name = F.md5(F.concat_ws("/", F.lit(kind), key.cast("string")).cast("binary"))
+def _record_id(kind: str, capture: Column) -> Column:
+    """A record's id from its kind and the (key, url, digest, copy) of its capture."""
+    name = F.md5(F.concat(F.lit(kind), F.to_json(capture)).cast("binary"))
     return F.concat(F.lit("<urn:uuid:"), F.regexp_replace(name, "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-"), F.lit(">"))
 
 
@@ -50,6 +52,22 @@ def _record(headers: list[tuple[str, Column | str]], block: Column) -> Column:
     return F.concat(F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines, length), F.lit("\r\n\r\n"), block)
 
 
+def _numbered_copies(pages: DataFrame) -> DataFrame:
+    """``pages`` (key, url, payload, digest) with the number of each ``copy`` of a repeated row, from 1 on."""
+    row = ["key", "url", "digest"]
+    repeated = pages.groupBy(*row).count().filter("count > 1").select(F.struct(*row).alias("repeated")).checkpoint()
+    count = repeated.count()
+    if not count:
+        return pages.withColumn("copy", F.lit(1))
+    repeated = F.broadcast(repeated) if count <= MOST_BROADCAST else repeated
+    same = F.struct(*row).eqNullSafe(F.col("repeated"))
+    # Copies of a row travel as one payload and their number.
+    copies = pages.join(repeated, same, "left_semi").groupBy(*row).agg(
+        F.first("payload").alias("payload"), F.count(F.lit(1)).cast("int").alias("copies"))
+    return pages.join(repeated, same, "left_anti").withColumn("copy", F.lit(1)).unionByName(
+        copies.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies"))
+
+
 def write_warc(pages: DataFrame, folder: str, key: str = "page_id", url: str = "url", payload: str = "html",
                least_revisit_bytes: int = 0, captured_at: datetime | None = None) -> None:
     """Write every page as a capture into archives in a new folder.
@@ -58,39 +76,48 @@ def write_warc(pages: DataFrame, folder: str, key: str = "page_id", url: str = "
     with the largest key is the response and the others revisit it.  A null
     payload is an empty one.  White space and control characters in a URL are
     written as ``%20``; a null URL is left out.
+
+    Every row is a capture of its own, also where keys or whole rows repeat: of
+    equal payloads under the largest key the one with the largest URL, and of
+    equal rows the first copy, is the response.
     """
     checkpoint_root(pages.sparkSession)
     own = pages.select(F.col(key).alias("key"),
                        F.regexp_replace(url, r"[\x00-\x20\x7F]", "%20").alias("url"),
                        F.coalesce(F.col(payload).cast("binary"), F.lit(b"")).alias("payload")) \
         .withColumn("digest", sha1_base32(F.col("payload")))
+    own = _numbered_copies(own)
+    capture = F.struct("key", "url", "digest", "copy")
     shared = own.filter(F.octet_length("payload") >= least_revisit_bytes).groupBy("digest").agg(
-        F.max("key").alias("first_key"), F.count(F.lit(1)).alias("pages")) \
-        .filter("pages > 1").select("digest", "first_key").checkpoint()
+        F.max(F.struct("key", "url", (-F.col("copy")).alias("copy"))).alias("last"), F.count(F.lit(1)).alias("pages")) \
+        .filter("pages > 1").select("digest", F.struct(
+            "last.key", "last.url", "digest", (-F.col("last.copy")).alias("copy")).alias("first")).checkpoint()
     few = shared.count() <= MOST_BROADCAST
     own = own.join(F.broadcast(shared) if few else shared, "digest", "left")
 
-    revisits = F.col("first_key").isNotNull() & ~F.col("key").eqNullSafe(F.col("first_key"))
+    revisits = F.col("first").isNotNull() & ~capture.eqNullSafe(F.col("first"))
     date = (captured_at or datetime.now(timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
-    this = _record_id("response", F.col("key"))
+    this = _record_id("response", capture)
     about = [("WARC-Target-URI", F.col("url")), ("WARC-Date", date)]
     belongs = [*about, ("WARC-Concurrent-To", this)]
     head = F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n")
     request = F.concat(F.lit("GET "), F.coalesce("url", F.lit("/")), F.lit(" HTTP/1.1\r\n\r\n"))
     records = F.array(
-        _record([("WARC-Type", "request"), ("WARC-Record-ID", _record_id("request", F.col("key"))), *belongs,
+        _record([("WARC-Type", "request"), ("WARC-Record-ID", _record_id("request", capture)), *belongs,
                  ("Content-Type", "application/http;msgtype=request")], request),
         _record([("WARC-Type", F.when(revisits, "revisit").otherwise("response")), ("WARC-Record-ID", this), *about,
                  ("WARC-Profile", F.when(revisits, _REVISIT)),
-                 ("WARC-Refers-To", F.when(revisits, _record_id("response", F.col("first_key")))),
+                 ("WARC-Refers-To", F.when(revisits, _record_id("response", F.col("first")))),
                  ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")),
                  ("Content-Type", "application/http;msgtype=response")],
                 F.when(revisits, head).otherwise(F.concat(head, F.col("payload").cast("string")))),
-        _record([("WARC-Type", "metadata"), ("WARC-Record-ID", _record_id("metadata", F.col("key"))), *belongs,
+        _record([("WARC-Type", "metadata"), ("WARC-Record-ID", _record_id("metadata", capture)), *belongs,
                  ("Content-Type", "application/warc-fields")],
                 F.concat(F.lit("source-key: "), F.coalesce(F.col("key").cast("string"), F.lit("")), F.lit("\r\n"))))
+    mean = pages.agg(F.avg(F.octet_length(F.col(payload).cast("binary")))).first()[0] or 0
+    per_file = max(1, min(CAPTURES_PER_FILE, int(BYTES_PER_FILE // (mean + 1000))))
     own.select(F.explode(records).alias("value")).write.option("lineSep", "\r\n\r\n") \
-        .option("compression", "gzip").option("maxRecordsPerFile", 3 * CAPTURES_PER_FILE).text(folder)
+        .option("compression", "gzip").option("maxRecordsPerFile", 3 * per_file).text(folder)
 
 
 def _parse(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
