@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.llm import bpe, decontaminate, near_duplicates, quality, secrets
@@ -18,11 +18,15 @@ from vitrina.llm.joins import narrow
 from vitrina.session import work_folder
 
 
+def _is(docs: DataFrame, found: DataFrame) -> Column:
+    """Whether a document is the one of a finding (doc_id, text_hash); ids may be null or shared by several texts."""
+    return docs["doc_id"].eqNullSafe(found["doc_id"]) & (F.xxhash64(docs["text"]) == found["text_hash"])
+
+
 def _without(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """Documents without the ones in ``found`` (doc_id, text_hash); ids may be null or shared by several texts."""
-    gone = narrow(found.select(F.col("doc_id").alias("gone"), F.col("text_hash").alias("gone_hash")).distinct())
-    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("gone")) & (F.xxhash64("text") == F.col("gone_hash")),
-                     "left_anti")
+    """Documents without the found ones."""
+    gone = narrow(found.select("doc_id", "text_hash").distinct())
+    return docs.join(gone, _is(docs, gone), "left_anti")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -47,17 +51,16 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Replace credentials in the texts; ``n_chars`` counts the new text."""
-    found = secrets.find_secrets(docs).filter("score >= 0.5").distinct().groupBy("doc_id", "text_hash") \
-        .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    found = narrow(found.withColumnsRenamed({"doc_id": "found_id", "text_hash": "found_hash"}))
-    here = F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.xxhash64("text") == F.col("found_hash"))
-    joined = docs.join(found, here, "left")
-    changed = F.col("spans").isNotNull()
-    return joined.withColumn("text", F.when(changed, secrets.redacted(F.col("text"), F.col("spans")))
-                             .otherwise(F.col("text"))) \
-        .withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars"))
-                    .cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """Replace credentials in the texts; ``n_chars``, if there is one, counts the new text."""
+    found = narrow(secrets.find_secrets(docs).filter("score >= 0.5").select("doc_id", "text_hash", "start", "end")
+                   .distinct().groupBy("doc_id", "text_hash")
+                   .agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+    changed = found["spans"].isNotNull()
+    text = F.when(changed, secrets.redacted(docs["text"], found["spans"])).otherwise(docs["text"])
+    new = {"text": text, "n_chars": F.when(changed, F.length(text)).otherwise(docs["n_chars"])} \
+        if "n_chars" in docs.columns else {"text": text}
+    return docs.join(found, _is(docs, found), "left").select(
+        *(new.get(c, docs[c]).cast(docs.schema[c].dataType).alias(c) for c in docs.columns))
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -50,7 +50,11 @@ def connected_labels(links: DataFrame) -> DataFrame:
             .agg(F.min("label").alias("near"))
         lower = labels.join(near, "node").select(
             "node", F.col("label").alias("old"), F.least("label", "near").alias("label"))
-        onward = labels.select(F.col("node").alias("label"), F.col("label").alias("next"))
+        # Few labels have a lower one themselves; sent to the nodes, they leave a large group spread out.
+        onward = settled(labels.filter("node != label").join(
+            labels.select(F.col("label").alias("node")).distinct(), "node", "left_semi")
+            .select(F.col("node").alias("label"), F.col("label").alias("next")))
+        onward = F.broadcast(onward) if onward.count() <= MOST_BROADCAST else onward
         lower = settled(lower.join(onward, "label", "left").select(
             "node", "old", F.least("label", "next").alias("label")))
         labels = lower.select("node", "label")
