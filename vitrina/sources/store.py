@@ -3,7 +3,8 @@
 Parquet tables cannot be updated in place, so every change to the catalog is
 computed with joins and written as a new version.  A version only holds the
 tables that changed; its commit record maps every table name to the folder
-that holds it, so unchanged tables are never copied.  The record is written
+that holds it, or to the versions of its buckets (``sources/buckets.py``), so
+unchanged tables and buckets are never copied.  The record is written
 after all table data, so a job that dies half way leaves an unreferenced
 folder and the previous version stays current.  Records also carry the id of
 the stream batch that produced them, which lets a replayed batch be skipped.
@@ -15,11 +16,13 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrina.schemas import TABLES
+from vitrina.sources.buckets import Buckets, bucket_paths, write_buckets
 from vitrina.sources.catalog import Catalog, table_path
 
 
@@ -73,24 +76,35 @@ class CatalogStore:
             return False
         return batch_id in (self._batches or set())
 
-    def paths(self) -> dict[str, str]:
+    def paths(self) -> dict[str, str | dict]:
         head = self.head()
         return {} if head is None else dict(head["tables"])
 
-    def read(self, name: str) -> DataFrame:
-        paths = self.paths()
-        if name not in paths:
-            raise KeyError(f"table {name!r} is not in store {self.root}")
-        reader = self.spark.read
-        if name in TABLES:
-            reader = reader.schema(TABLES[name])
-        return reader.parquet(paths[name])
+    def read(self, name: str, buckets: Iterable[int] | None = None, schema: str | None = None,
+             tables: dict | None = None) -> DataFrame:
+        """A table of the newest version, or of the commit record ``tables``.
+
+        ``buckets`` limits a bucketed table to some of its buckets.  With a
+        ``schema``, a table that is not in the store yet is an empty one.
+        """
+        found = self.paths() if tables is None else tables
+        schema = TABLES.get(name.removeprefix("start_"), schema)
+        if name not in found:
+            if schema is None or tables is not None:
+                raise KeyError(f"table {name!r} is not in store {self.root}")
+            return self.spark.createDataFrame([], schema)
+        record = found[name]
+        paths = [record] if isinstance(record, str) else bucket_paths(self.root, record, buckets)
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        return reader.parquet(*paths)
 
     def catalog(self) -> Catalog:
         return Catalog(self.spark, None, **{n: self.read(n) for n in self.paths()})
 
     # -- writing ---------------------------------------------------------
-    def _log(self, version: int, batch_id: str | None, tables: dict[str, str]) -> None:
+    def _log(self, version: int, batch_id: str | None, tables: dict[str, str | dict]) -> None:
         committed = dt.datetime.now(dt.timezone.utc).isoformat()
         record = [(version, batch_id, committed, json.dumps(tables, sort_keys=True))]
         (self.spark.createDataFrame(
@@ -112,14 +126,23 @@ class CatalogStore:
         self._log(version, batch_id, tables)
         return version
 
-    def commit(self, frames: dict[str, DataFrame], batch_id: str | None = None) -> int:
-        """Write the changed tables as one new version and record it."""
+    def commit(self, frames: dict[str, DataFrame | Buckets], batch_id: str | None = None,
+               kept: dict[str, str] | None = None) -> int:
+        """Write the changed tables, or their changed buckets, as one new version and record it.
+
+        ``kept`` maps further names to tables whose state in this version they
+        keep, whatever happens to the table later; nothing is copied for them.
+        """
         version = self.version() + 1
         folder = f"{self.root}/v{version:08d}"
         tables = self.paths()
         for name, frame in frames.items():
             path = table_path(folder, name)
-            frame.write.mode("overwrite").parquet(path)
-            tables[name] = path
+            if isinstance(frame, Buckets):
+                tables[name] = write_buckets(frame, path, name, version, tables.get(name))
+            else:
+                frame.write.mode("overwrite").parquet(path)
+                tables[name] = path
+        tables.update({name: tables[table] for name, table in (kept or {}).items()})
         self._log(version, batch_id, tables)
         return version
