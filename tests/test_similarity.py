@@ -104,3 +104,21 @@ def test_classifier_beats_majority_on_held_out(spark):
     accuracy = held.agg(F.avg(F.col("correct").cast("double"))).collect()[0][0]
     majority = held.groupBy("category_id").count().agg(F.max("count")).collect()[0][0] / held.count()
     assert accuracy > 0.9 > majority
+
+
+def test_words_are_lower_cased_before_they_are_cut(spark):
+    # Made-up texts: the superscript and the Roman numeral are no decimal digits, and a capital dotted I leaves a mark.
+    rows = [(1, "10 a b"), (2, "10² a B"), (3, "10Ⅷ A b"), (4, "İs d٠"), (5, "i s D٠"), (6, "is d٠")]
+    words = spark.createDataFrame(rows, "id long, text string").select("id", similarity.words(F.col("text")).alias("w"))
+    assert {r.id: r.w for r in words.collect()} == {
+        1: ["10", "a", "b"], 2: ["10", "a", "b"], 3: ["10", "a", "b"],
+        4: ["i", "s", "d٠"], 5: ["i", "s", "d٠"], 6: ["is", "d٠"]}
+    groups = similarity.similar_text_groups(spark.createDataFrame(rows, "id long, text string"))
+    assert {tuple(r) for r in groups.collect()} == {(1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 4, 2), (5, 4, 2)}
+
+
+def test_similar_texts_without_a_common_bucket_are_found(spark):
+    product, rows = _products(spark)
+    # One band of 60 values is shared by equal sets only.
+    groups = similarity.similar_text_groups(similarity.product_text(product), bands=1, rows=60)
+    assert {tuple(r) for r in groups.collect()} == _pairwise_groups({pid: _sh(n, t) for pid, n, t in rows})

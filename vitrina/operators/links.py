@@ -87,15 +87,17 @@ def _compared(edges: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         F.lit(100) * F.col("common") >= F.lit(percent) * (F.col("total") - F.col("common"))).alias("linked")))
 
 
-def similar_groups(member: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
+def similar_groups(member: DataFrame, sets: DataFrame, percent: int, complete: bool = False) -> DataFrame | None:
     """(node, label) of every node linked with another one; None without any link.
 
     ``member`` comes from ``shared_buckets`` and ``sets`` has each of its nodes'
     distinct ``items``.  Two nodes are linked when their sets' Jaccard
-    similarity is ``percent`` / 100 or more.
+    similarity is ``percent`` / 100 or more.  With ``complete``, similar pairs are
+    found among all ``sets``, also where two share no bucket; the buckets then
+    only save work on large groups.
     """
     with shuffles_removed(sets.sparkSession):
-        return _linked_groups(member, sets, percent)
+        return _linked_groups(member, sets, percent, complete)
 
 
 def _labelled(member: DataFrame, labels: DataFrame | None) -> DataFrame:
@@ -106,7 +108,7 @@ def _labelled(member: DataFrame, labels: DataFrame | None) -> DataFrame:
     return state.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
 
 
-def _linked_groups(member: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
+def _linked_groups(member: DataFrame, sets: DataFrame, percent: int, complete: bool) -> DataFrame | None:
     fullness = member.groupBy("node").agg(F.sum("size").alias("fullness"))
     member = settled(member.join(fullness, "node").select("bucket", F.struct("fullness", "node").alias("member")))
     links = tried = labels = None
@@ -133,13 +135,18 @@ def _linked_groups(member: DataFrame, sets: DataFrame, percent: int) -> DataFram
         pairs = checked.select("node", "hub")
         tried = pairs if tried is None else tried.union(pairs)
 
-    state = _labelled(member, labels)
-    several = state.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high")
-    left = settled(state.join(several, "bucket", "left_semi").select("node", "label").distinct())
-    count = left.count()
-    if not count:
-        return labels
-    own = sets.join(F.broadcast(left) if count <= MOST_BROADCAST else left, "node").select("node", "label", "items")
+    if complete:
+        own = sets.select("node", "items") if labels is None else sets.select("node", "items").join(labels, "node", "left")
+        own = own.withColumn("label", F.col("node") if labels is None else F.coalesce("label", "node"))
+    else:
+        state = _labelled(member, labels)
+        several = state.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")) \
+            .filter("low < high")
+        left = settled(state.join(several, "bucket", "left_semi").select("node", "label").distinct())
+        count = left.count()
+        if not count:
+            return labels
+        own = sets.join(F.broadcast(left) if count <= MOST_BROADCAST else left, "node").select("node", "label", "items")
     found = _compared(possible_pairs(own, percent), sets, percent).filter("linked") \
         .select(F.col("node").alias("a"), F.col("hub").alias("b"))
     if found.isEmpty():
