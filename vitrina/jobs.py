@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.operators import (analytics, audit, extract, feed, history, merge, quarantine,
+from vitrina.operators import (analytics, audit, cleanup, compaction, drift, extract, feed, history, merge, quarantine,
                                reports, snapshots)
 from vitrina.schemas import CATALOG_TABLES
 from vitrina.session import work_folder
@@ -149,6 +149,15 @@ def category_delete_cascade(spark: SparkSession, root: str) -> DataFrame:
     return _commit(spark, root, "category_delete_cascade", frames).read("removed")
 
 
+def catalog_cleanup(spark: SparkSession, root: str) -> DataFrame:
+    """Write the catalog without orphans and doubled rows; returns what became of every row."""
+    c = _catalog(spark, root)
+    tables = {name: c.table(name) for name in CATALOG_TABLES}
+    maps = cleanup.survivor_maps(tables)
+    frames = cleanup.cleaned(tables, maps) | {"cleanup": cleanup.cleanup_report(tables, maps)}
+    return _commit(spark, root, "catalog_cleanup", frames).read("cleanup")
+
+
 # -- export feed ------------------------------------------------------------
 
 def _feed(c: Catalog, category_ids: DataFrame | None = None, gender=FEED_GENDER,
@@ -434,6 +443,20 @@ def availability_history(spark: SparkSession, root: str) -> DataFrame:
     return history.availability_history(history.parsed_fetches(c.snapshot, c.page))
 
 
+def snapshot_compaction(spark: SparkSession, root: str) -> DataFrame:
+    """Write the stored fetches that are still needed as a new table; returns them with the reasons."""
+    c = _catalog(spark, root)
+    needed = compaction.needed_fetches(c.snapshot, c.page).checkpoint()
+    _commit(spark, root, "snapshot_compaction", {"snapshot": compaction.kept_fetches(c.snapshot, needed)})
+    return needed.drop(*compaction.ADDRESS)
+
+
+def extraction_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and product field, how often the field was found, against the week before."""
+    c = _catalog(spark, root)
+    return drift.extraction_drift(c.snapshot, c.page)
+
+
 def product_changes(spark: SparkSession, root: str) -> DataFrame:
     """Stored products that differ from their newest ready page."""
     c = _catalog(spark, root)
