@@ -12,7 +12,11 @@ import pytest
 
 from vitrina import jobs
 from vitrina.operators import reports
+from vitrina.operators.overview import catalog_overview
+from vitrina.plans import crawl
+from vitrina.sources.catalog import Catalog
 from vitrina.sources.store import CatalogStore
+from vitrina.streaming import build
 from vitrina.streaming import catalog as streams
 from vitrina.streaming import monitor, quality
 
@@ -129,16 +133,26 @@ def test_progress_stream_follows_versions(spark, split):
     assert [r.value for r in published] == [status]
 
 
-def test_catalog_build_stream(spark, split):
-    store = _run_in_two_halves(split, lambda src, cat, st: streams.catalog_build(
-        spark, src, cat, st, NOW, max_files_per_trigger=1))
-    start = {n: spark.read.parquet(f"{split[2]}/{n}.parquet") for n in ("category", "page", "product")}
-    for name, table in start.items():
-        got = store.read(name)
+def _passes(spark, catalog):
+    """The catalog after crawl passes over all fetches, repeated until one changes nothing."""
+    c = Catalog(spark, catalog)
+    tables = crawl.CatalogTables(c.category, c.page, c.product, c.size)
+    before = None
+    while True:
+        prints = {name: crawl.fingerprint(table) for name, table in tables.as_dict().items()}
+        if prints == before:
+            return tables
+        before = prints
+        tables = crawl.crawl_pass(tables, c.snapshot, NOW)
+        tables = crawl.CatalogTables(*[table.checkpoint() for table in tables.as_dict().values()])
+
+
+def test_catalog_build_stream_ends_where_repeated_passes_do(spark, split):
+    store = _run_in_two_halves(split, lambda src, cat, st: build.catalog_build(
+        spark, src, cat, st, NOW, max_files_per_trigger=1, buckets=4))
+    want = catalog_overview(*_passes(spark, split[2]).as_dict().values())
+    assert spark_rows(catalog_overview(*[store.read(n) for n in ("category", "page", "product", "size")])) == spark_rows(want)
+    for name in ("category", "page", "product", "size"):
+        got, start = store.read(name), spark.read.parquet(f"{split[2]}/{name}.parquet")
         assert got.select("id").distinct().count() == got.count()
-        assert table.join(got, "id", "left_anti").count() == 0
-    single = jobs.catalog_build(spark, split[2]).collect()
-    rows = {r.table_name: r.rows for r in single}
-    # several passes ingest at least what one pass over all fetches does
-    assert store.read("product").count() >= rows["product"]
-    assert store.read("page").count() >= rows["page"]
+        assert start.join(got, "id", "left_anti").count() == 0

@@ -19,8 +19,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.operators import (analytics, audit, cleanup, compaction, drift, extract, feed, history, merge, quarantine,
-                               reports, snapshots)
+from vitrina.operators import (analytics, audit, cleanup, compaction, drift, extract, feed, history, merge,
+                               overview, quarantine, reports, snapshots)
 from vitrina.schemas import CATALOG_TABLES
 from vitrina.session import work_folder
 from vitrina.plans import crawl, export
@@ -527,16 +527,26 @@ def stream_product_ingest(spark: SparkSession, root: str) -> DataFrame:
     return store.read("product")
 
 
+def _streamed_catalog(spark: SparkSession, root: str, job: str) -> CatalogStore:
+    from vitrina.streaming import build
+    query, store = build.catalog_build(spark, _snapshot_source(root), root, work_folder(spark, job), CRAWL_CLOCK,
+                                       max_files_per_trigger=INGEST_FILES)
+    query.awaitTermination()
+    return store
+
+
 def stream_catalog_build(spark: SparkSession, root: str) -> DataFrame:
     """Enrich, discover and ingest over one stream; row counts of the last version."""
-    from vitrina.streaming import catalog as streams
-    query, store = streams.catalog_build(
-        spark, _snapshot_source(root), root, work_folder(spark, "stream_catalog_build"),
-        CRAWL_CLOCK)
-    query.awaitTermination()
+    store = _streamed_catalog(spark, root, "stream_catalog_build")
     return _version_summary(spark, store, store.version())
 
 
+def stream_catalog_build_fixed(spark: SparkSession, root: str) -> DataFrame:
+    """The whole catalog kept current from one stream; every final page with its category and product."""
+    store = _streamed_catalog(spark, root, "stream_catalog_build_fixed")
+    return overview.catalog_overview(*[store.read(name) for name in CATALOG_TABLES])
+
+
 def stream_progress(spark: SparkSession, root: str) -> DataFrame:
     """Progress counts refreshed from the catalog's committed versions; the final table."""
     from vitrina.streaming import monitor
