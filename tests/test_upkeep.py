@@ -9,7 +9,7 @@ import pytest
 
 from vitrina import jobs, schemas
 from vitrina.functions import html as H
-from vitrina.operators import cleanup, compaction, history, snapshots
+from vitrina.operators import cleanup, compaction, history, refresh, snapshots
 from vitrina.operators.drift import FIELDS
 from vitrina.schemas import CATALOG_TABLES
 from vitrina.sources.catalog import Catalog, read_table
@@ -153,3 +153,43 @@ def test_drift_matches_a_plain_count(spark, folder):
             want.append((day, field, len(own), found, found / len(own), sum(p[field] for p in week) / len(week) if week else None))
     got = jobs.extraction_drift(spark, root)
     assert spark_rows(got) == rows_of(pd.DataFrame(want, columns=got.columns))
+
+
+SHOWN = """<div class="ContentAreaWrapper"><div class="ICProductVariationArea"><h1 itemprop="name">{}</h1></div>
+<div class="PriceArea"><b class="Price">{}</b></div><div class="ICVariationSelect"><ul>{}</ul></div></div>"""
+
+
+def test_refresh_tells_what_an_import_has_to_change(spark):
+    # Made-up products: a new price and sizes, an older fetch, an unready newer one, an unfinished one and no change.
+    then, old, new = (pd.Timestamp(f"2026-06-0{k}", tz="UTC").to_pydatetime() for k in (2, 1, 3))
+    sizes = "<li><button>M</button></li><li class='disabled'><button>L</button></li><li><button>S</button></li>"
+    product = spark.createDataFrame(
+        [(k, 10 + k, f"u{k}", f"u{k}", *[""] * 6, f"n{k}", "10€", k != 4, 0, old, then if k != 5 else None) for k in range(1, 7)],
+        schemas.PRODUCT)
+    page = spark.createDataFrame([(10 + k, f"u{k}", old, None, True, 7, 0) for k in range(1, 6)], schemas.PAGE)
+    size = spark.createDataFrame([(1, 1, False, "M"), (2, 1, True, "L"), (3, 1, True, "XL"), (4, 1, False, "L")], schemas.SIZE)
+    fetches = [("u1", SHOWN.format("n1", "20 €", sizes), None, new), ("u2", SHOWN.format("x", "1€", ""), None, old),
+               ("u3", "<p>gone</p>", None, new), ("u4", SHOWN.format("x", "1€", ""), None, new),
+               ("u5", SHOWN.format("n5", "10€", ""), None, then), ("u6", SHOWN.format("x", "1€", ""), None, new)]
+    snapshot = spark.createDataFrame(fetches, schemas.SNAPSHOT)
+    done = refresh.refresh_products(page, product, size, snapshot, new)
+    changes = refresh.change_set(page, product, size, done, 90.0, 500.0)
+    assert [tuple(row) for row in changes.collect()] == [
+        (1, 7, ["price_cleaned"], "1400", "2300", 2, 3, ["S"], ["M"], ["L"])]
+    feed = refresh.partial_feed(page, done.product, done.size, changes, "", 90.0, 500.0)
+    assert {row.product_id for row in feed.collect()} == {None, 1}
+    kept = "id not in (1, 5)"
+    assert product.filter(kept).exceptAll(done.product).isEmpty() and done.product.count() == 6
+    again = refresh.refresh_products(page, done.product, done.size, snapshot, new)
+    assert refresh.change_set(page, done.product, done.size, again, 90.0, 500.0).isEmpty()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_a_second_refresh_changes_nothing(spark, folder):
+    c = Catalog(spark, data_dir(folder))
+    now = pd.Timestamp("2026-06-15", tz="UTC").to_pydatetime()
+    first = refresh.refresh_products(c.page, c.product, c.size, c.snapshot, now)
+    changes = refresh.change_set(c.page, c.product, c.size, first, 90.0, 500.0)
+    assert spark_rows(changes) == spark_rows(jobs.catalog_refresh(spark, data_dir(folder))) and not changes.isEmpty()
+    second = refresh.refresh_products(c.page, first.product, first.size, c.snapshot, now)
+    assert refresh.change_set(c.page, first.product, first.size, second, 90.0, 500.0).isEmpty()

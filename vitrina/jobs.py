@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.operators import (analytics, audit, cleanup, compaction, drift, extract, feed, history, merge,
-                               overview, quarantine, reports, snapshots)
+                               overview, quarantine, refresh, reports, snapshots)
 from vitrina.schemas import CATALOG_TABLES
 from vitrina.session import work_folder
 from vitrina.plans import crawl, export
@@ -457,6 +457,21 @@ def extraction_drift(spark: SparkSession, root: str) -> DataFrame:
     return drift.extraction_drift(c.snapshot, c.page)
 
 
+def catalog_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh finished products from newer fetches; returns what the next import has to change.
+
+    Writes the new tables as one version, and a feed of the changed products only.
+    """
+    c = _catalog(spark, root)
+    new = refresh.refresh_products(c.page, c.product, c.size, c.snapshot, CRAWL_CLOCK)
+    changes = refresh.change_set(c.page, c.product, c.size, new, FEED_COURSE, FEED_MARGIN)
+    store = _commit(spark, root, "catalog_refresh", {"product": new.product, "size": new.size, "changes": changes})
+    changes = store.read("changes")
+    export.write_feed_csv(refresh.partial_feed(c.page, new.product, new.size, changes, FEED_GENDER, FEED_COURSE, FEED_MARGIN),
+                          f"{store.root}/feed")
+    return changes
+
+
 def product_changes(spark: SparkSession, root: str) -> DataFrame:
     """Stored products that differ from their newest ready page."""
     c = _catalog(spark, root)

@@ -2,15 +2,16 @@
 
 Parquet enforces no keys, so the source schema's constraints are checked as
 queries: primary keys, unique keys, foreign keys, NOT NULL columns and text
-length limits.  Every rule is a grouped count or an anti join; the result has
-exactly one row per (table, rule) with the number of offending rows.
+length limits.  Each table is scanned once for all rules on its own rows and
+joined once with its parent; the result has exactly one row per (table, rule)
+with the number of offending rows.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrina.schemas import LIMITED_TEXT, TEXT_LIMIT
@@ -22,40 +23,40 @@ FOREIGN_KEYS = {"page": ("category_id", "category"), "product": ("page_id", "pag
 TABLE_ORDER = ("category", "page", "product", "size")
 
 
-def _duplicated_rows(table: DataFrame, keys: tuple[str, ...], null_counts: bool) -> Column:
-    counts = table.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    offending = F.col("n") > 1
-    if null_counts:
-        offending = offending | reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-    return counts.agg(F.coalesce(F.sum(F.when(offending, F.col("n"))), F.lit(0))
-                      .cast("bigint").alias("violations"))
+def _row_rules(name: str, table: DataFrame) -> DataFrame:
+    """(table_name, rule, violations) of all rules that rows of one table can break alone, from a single scan.
+
+    Grouping sets count the rows of each id, of each unique key and of the whole
+    table side by side.
+    """
+    keys = UNIQUE_KEYS.get(name, ())
+    missing = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in table.columns if c != "updated_at"])
+    too_long = reduce(lambda a, b: a | b, [F.coalesce(F.char_length(c) > TEXT_LIMIT, F.lit(False))
+                                           for c in LIMITED_TEXT[name]])
+    rows = table.select("id", *keys, missing.alias("missing"), too_long.alias("too_long"))
+    sets = [("id",), *([keys] if keys else []), ()]
+    counts = rows.groupingSets(sets, "id", *keys).agg(
+        F.grouping("id").alias("no_id"), (F.grouping(keys[0]) if keys else F.lit(1)).alias("no_key"),
+        F.count(F.lit(1)).alias("n"), F.count_if("missing").alias("missing"), F.count_if("too_long").alias("too_long"))
+    by_id, by_key, whole = F.col("no_id") == 0, F.col("no_key") == 0, F.col("no_id") + F.col("no_key") == 2
+    found = {"primary_key": F.sum(F.when(by_id & ((F.col("n") > 1) | F.col("id").isNull()), F.col("n"))),
+             "unique": F.sum(F.when(by_key & (F.col("n") > 1), F.col("n"))),
+             "not_null": F.sum(F.when(whole, F.col("missing"))), "length": F.sum(F.when(whole, F.col("too_long")))}
+    if not keys:
+        del found["unique"]
+    return counts.agg(*[F.coalesce(count, F.lit(0)).cast("bigint").alias(rule) for rule, count in found.items()]) \
+        .select(F.lit(name).alias("table_name"), F.expr(
+            f"stack({len(found)}, " + ", ".join(f"'{rule}', {rule}" for rule in found) + ") AS (rule, violations)"))
 
 
 def constraint_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """(table_name, rule, violations) for the 18 rules over the four tables."""
-    parts = []
-
-    def add(name: str, rule: str, frame: DataFrame) -> None:
-        parts.append(frame.select(F.lit(name).alias("table_name"), F.lit(rule).alias("rule"),
-                                  F.col("violations").cast("bigint")))
-
-    for name in TABLE_ORDER:
-        t = tables[name]
-        add(name, "primary_key", _duplicated_rows(t, ("id",), True))
-        if name in UNIQUE_KEYS:
-            add(name, "unique", _duplicated_rows(t, UNIQUE_KEYS[name], False))
-        if name in FOREIGN_KEYS:
-            column, parent = FOREIGN_KEYS[name]
-            parent_ids = tables[parent].select(F.col("id").alias(column)).distinct()
-            orphans = t.select(column).join(parent_ids, column, "left_anti")
-            add(name, "foreign_key", orphans.agg(F.count(F.lit(1)).alias("violations")))
-        not_null = reduce(lambda a, b: a | b,
-                          [F.col(c).isNull() for c in t.columns if c != "updated_at"])
-        add(name, "not_null", t.agg(F.count_if(not_null).alias("violations")))
-        too_long = reduce(lambda a, b: a | b,
-                          [F.coalesce(F.char_length(c) > TEXT_LIMIT, F.lit(False))
-                           for c in LIMITED_TEXT[name]])
-        add(name, "length", t.agg(F.count_if(too_long).alias("violations")))
+    parts = [_row_rules(name, tables[name]) for name in TABLE_ORDER]
+    for name, (column, parent) in FOREIGN_KEYS.items():
+        parent_ids = tables[parent].select(F.col("id").alias(column)).distinct()
+        orphans = tables[name].select(column).join(parent_ids, column, "left_anti")
+        parts.append(orphans.agg(F.count(F.lit(1)).alias("violations")).select(
+            F.lit(name).alias("table_name"), F.lit("foreign_key").alias("rule"), "violations"))
     return reduce(DataFrame.unionByName, parts)
 
 
