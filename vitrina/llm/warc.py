@@ -52,10 +52,13 @@ def _record(headers: list[tuple[str, Column | str]], block: Column) -> Column:
     return F.concat(F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines, length), F.lit("\r\n\r\n"), block)
 
 
-def _numbered_copies(pages: DataFrame) -> DataFrame:
-    """``pages`` (key, url, payload, digest) with the number of each ``copy`` of a repeated row, from 1 on."""
+def _numbered_copies(pages: DataFrame, rows: DataFrame) -> DataFrame:
+    """``pages`` (key, url, payload, digest) with the number of each ``copy`` of a repeated row, from 1 on.
+
+    ``rows`` has the same rows without their payloads.
+    """
     row = ["key", "url", "digest"]
-    repeated = pages.groupBy(*row).count().filter("count > 1").select(F.struct(*row).alias("repeated")).checkpoint()
+    repeated = rows.groupBy(*row).count().filter("count > 1").select(F.struct(*row).alias("repeated")).checkpoint()
     count = repeated.count()
     if not count:
         return pages.withColumn("copy", F.lit(1))
@@ -86,12 +89,13 @@ def write_warc(pages: DataFrame, folder: str, key: str = "page_id", url: str = "
                        F.regexp_replace(url, r"[\x00-\x20\x7F]", "%20").alias("url"),
                        F.coalesce(F.col(payload).cast("binary"), F.lit(b"")).alias("payload")) \
         .withColumn("digest", sha1_base32(F.col("payload")))
-    own = _numbered_copies(own)
+    rows = own.select("key", "url", "digest", F.octet_length("payload").alias("bytes")).checkpoint()
+    own = _numbered_copies(own, rows)
     capture = F.struct("key", "url", "digest", "copy")
-    shared = own.filter(F.octet_length("payload") >= least_revisit_bytes).groupBy("digest").agg(
-        F.max(F.struct("key", "url", (-F.col("copy")).alias("copy"))).alias("last"), F.count(F.lit(1)).alias("pages")) \
+    shared = rows.filter(F.col("bytes") >= least_revisit_bytes).groupBy("digest").agg(
+        F.max(F.struct("key", "url")).alias("last"), F.count(F.lit(1)).alias("pages")) \
         .filter("pages > 1").select("digest", F.struct(
-            "last.key", "last.url", "digest", (-F.col("last.copy")).alias("copy")).alias("first")).checkpoint()
+            "last.key", "last.url", "digest", F.lit(1).alias("copy")).alias("first")).checkpoint()
     few = shared.count() <= MOST_BROADCAST
     own = own.join(F.broadcast(shared) if few else shared, "digest", "left")
 
@@ -114,7 +118,7 @@ def write_warc(pages: DataFrame, folder: str, key: str = "page_id", url: str = "
         _record([("WARC-Type", "metadata"), ("WARC-Record-ID", _record_id("metadata", capture)), *belongs,
                  ("Content-Type", "application/warc-fields")],
                 F.concat(F.lit("source-key: "), F.coalesce(F.col("key").cast("string"), F.lit("")), F.lit("\r\n"))))
-    mean = pages.agg(F.avg(F.octet_length(F.col(payload).cast("binary")))).first()[0] or 0
+    mean = rows.agg(F.avg("bytes")).first()[0] or 0
     per_file = max(1, min(CAPTURES_PER_FILE, int(BYTES_PER_FILE // (mean + 1000))))
     own.select(F.explode(records).alias("value")).write.option("lineSep", "\r\n\r\n") \
         .option("compression", "gzip").option("maxRecordsPerFile", 3 * per_file).text(folder)
