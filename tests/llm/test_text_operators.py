@@ -284,7 +284,7 @@ def test_a_worker_remembers_a_bounded_number_of_pieces(monkeypatch):
     text = " ".join(f"word{k % 70}x{k}" for k in range(3000))
     first = encoder(text)
     assert len(encoder.known) <= 50 and len(encoder.known.older) <= 50 and first == encoder(text)
-    assert len(encoder.pairs) * encoder.pairs.itemsize < 5 << 20
+    assert len(encoder.pairs) * encoder.pairs.itemsize < 20 << 20
     encoder.forget()
     assert not encoder.known and not encoder.known.older
 

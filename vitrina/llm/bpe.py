@@ -32,7 +32,7 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 MOST_PIECES = 120_000
 
 #: Places for remembered token pairs, 8 bytes each (a prime number); a new pair takes the place of another.
-PAIR_PLACES = 524_287
+PAIR_PLACES = 2_097_143
 
 
 def byte_letters() -> dict[str, int]:
