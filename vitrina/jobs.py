@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.operators import (analytics, audit, cleanup, compaction, drift, extract, feed, history, merge,
-                               overview, quarantine, refresh, reports, snapshots)
+                               overview, quarantine, refresh, reports, snapshots, whole_shop, withdrawal)
 from vitrina.schemas import CATALOG_TABLES
 from vitrina.session import work_folder
 from vitrina.plans import crawl, export
@@ -179,6 +179,16 @@ def shop_feed_csv(spark: SparkSession, root: str) -> DataFrame:
     return export.feed_files(spark, path, rows)
 
 
+def whole_shop_import(spark: SparkSession, root: str) -> DataFrame:
+    """Write one import of the category tree with every product once; returns its numbered rows."""
+    c = _catalog(spark, root)
+    rows = whole_shop.import_rows(c.category, c.page, c.product, c.size, FEED_GENDER, FEED_COURSE, FEED_MARGIN)
+    store = _commit(spark, root, "whole_shop_import", {"import": rows})
+    rows = store.read("import")
+    export.write_import_csv(rows, f"{store.root}/import")
+    return whole_shop.numbered_rows(rows)
+
+
 def feed_request_exports(spark: SparkSession, root: str) -> DataFrame:
     """The feed of every export form request, with its own rate, margin and gender."""
     c = _catalog(spark, root)
@@ -472,6 +482,20 @@ def catalog_refresh(spark: SparkSession, root: str) -> DataFrame:
     return changes
 
 
+def catalog_withdrawal(spark: SparkSession, root: str) -> DataFrame:
+    """Take products whose page is gone out of the catalog; returns them.
+
+    Writes the tables without them as one version, and a last feed that takes them off sale.
+    """
+    c = _catalog(spark, root)
+    gone = withdrawal.withdrawn_products(c.page, c.product, c.size, c.snapshot).checkpoint()
+    frames = withdrawal.without_withdrawn(c.page, c.product, c.size, gone) | {"withdrawn": gone}
+    store = _commit(spark, root, "catalog_withdrawal", frames)
+    export.write_feed_csv(withdrawal.last_feed(c.page, c.product, c.size, gone, FEED_GENDER, FEED_COURSE, FEED_MARGIN),
+                          f"{store.root}/feed")
+    return store.read("withdrawn").drop("page_id")
+
+
 def product_changes(spark: SparkSession, root: str) -> DataFrame:
     """Stored products that differ from their newest ready page."""
     c = _catalog(spark, root)

@@ -298,6 +298,22 @@ def extract_product_links(docs: DataFrame, profile: ShopProfile = DEFAULT_PROFIL
     return listing_links(parse_listing_links(docs, profile), profile)
 
 
+def shows_product(html: str, profile: ShopProfile = DEFAULT_PROFILE) -> F.Column:
+    """Whether the document in column ``html`` shows a product; null if it can't be read."""
+    def shown(html: str, sel: "H.Selector") -> bool | None:
+        try:
+            return H.has_element(H.parse(html), sel)
+        except Exception:  # one bad document must not fail the task
+            return None
+
+    @F.pandas_udf("boolean")
+    def ready(documents: pd.Series) -> pd.Series:
+        sel = H.Selector(profile.ready)
+        return pd.Series([None if html is None else shown(html, sel) for html in documents], dtype="object")
+
+    return ready(html)
+
+
 def ready_products(records: DataFrame) -> DataFrame:
     """Records of pages that show a product (the product wrapper is present).
 

@@ -62,11 +62,17 @@ def category_products(product: DataFrame, page: DataFrame) -> DataFrame:
     return product.join(pages, "page_id", "inner")
 
 
-def sizes_per_product(size: DataFrame) -> DataFrame:
-    """(product_id, sizes): a product's sizes ordered by raw value, NULLs last."""
+def sizes_per_product(size: DataFrame, by_id: bool = False) -> DataFrame:
+    """(product_id, sizes): a product's sizes ordered by raw value, NULLs last.
+
+    With ``by_id``, equal values are ordered by the size's id.
+    """
     entry = F.struct(F.col("value").isNull().alias("missing"), F.col("value").alias("value"),
-                     F.col("available").alias("available"))
-    return size.groupBy("product_id").agg(F.sort_array(F.collect_list(entry)).alias("sizes"))
+                     *([F.col("id")] if by_id else []), F.col("available").alias("available"))
+    sizes = F.sort_array(F.collect_list(entry))
+    if by_id:
+        sizes = F.transform(sizes, lambda s: s.dropFields("id"))
+    return size.groupBy("product_id").agg(sizes.alias("sizes"))
 
 
 def product_stock(sizes: Column) -> Column:
@@ -91,13 +97,14 @@ def product_facts(product: DataFrame, page: DataFrame, size: DataFrame,
 
 
 def facts_of(prods: DataFrame, size: DataFrame, course: float | Column = 1.0,
-             margin: float | Column = 0.0, carry: tuple[str, ...] = ()) -> DataFrame:
+             margin: float | Column = 0.0, carry: tuple[str, ...] = (), by_size_id: bool = False) -> DataFrame:
     """Feed values of product rows that already carry their ``category_id``.
 
     ``course`` and ``margin`` may be columns of ``prods`` (one export request
-    per row); ``carry`` names further columns to keep.
+    per row); ``carry`` names further columns to keep.  ``by_size_id`` orders
+    equal size values by id.
     """
-    joined = prods.join(sizes_per_product(size).withColumnRenamed("product_id", "id"), "id", "left")
+    joined = prods.join(sizes_per_product(size, by_size_id).withColumnRenamed("product_id", "id"), "id", "left")
     price, price_error = convert_price("price_cleaned", course, margin)
     qname = sanitize_quotes("name")
     sizes = F.coalesce(F.col("sizes"), F.array().cast(

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from vitrina.operators.analytics import (FEED_REQUEST_PARAMS_SQL, export_price_sql,
                                         feed_request_params, price_error_sql)
-from vitrina.operators.feed import (FEED_COLUMNS, category_products, facts_of,
+from vitrina.operators.feed import (FEED_COLUMNS, HEADER_LABELS, category_products, facts_of,
                                     preamble_rows, product_feed_rows, request_feed_sql)
 from vitrina.operators.ids import assign_ids
+from vitrina.operators.whole_shop import order_keys
 
 CSV_OPTIONS = {
     "quoteAll": "true", "quote": '"', "escape": '"', "sep": ",", "lineSep": "\n",
@@ -46,6 +47,20 @@ def write_feed_csv(feed: DataFrame, path: str, parts: int | None = None) -> None
         .partitionBy("category_id").options(**CSV_OPTIONS).csv(path)
 
 
+def write_import_csv(rows: DataFrame, path: str) -> None:
+    """Write the import of a whole shop in order, its column labels first.
+
+    Tasks write ranges of the order as part files, which joined in name order
+    are the import; no task gets more than its share of a large category.
+    """
+    labels = rows.sparkSession.createDataFrame(
+        [(None, None, None, *HEADER_LABELS)], ", ".join(
+            ["path string", "product_id bigint", "row_seq int", *[f"`{c}` string" for c in FEED_COLUMNS]]))
+    keys = order_keys()
+    labels.unionByName(rows.select(*labels.columns)).withColumns(keys).repartitionByRange(*keys) \
+        .sortWithinPartitions(*keys).select(*FEED_COLUMNS).write.options(**CSV_OPTIONS).csv(path)
+
+
 def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
     """The written feed files, with ``category_id`` and the file of each row."""
     schema = ", ".join(f"`{c}` string" for c in FEED_COLUMNS) + ", category_id bigint"
