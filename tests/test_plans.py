@@ -39,12 +39,27 @@ def test_parsing_only_through_arrow_batches(spark, name):
     assert "MapInPandas" in plan
 
 
-@pytest.mark.parametrize("name", ["price_history", "availability_history"])
-def test_histories_parse_each_page_once(spark, name, monkeypatch):
+@pytest.fixture
+def checkpointed(spark, monkeypatch):
+    """The plans of all tables that a job checkpoints."""
     plans = []
     frame = type(spark.range(0))
     checkpoint = frame.checkpoint
     monkeypatch.setattr(frame, "checkpoint", lambda df, *a, **k: plans.append(_plan(df)) or checkpoint(df, *a, **k))
+    return plans
+
+
+def test_withdrawal_parses_each_page_once(spark, checkpointed):
+    jobs.catalog_withdrawal(spark, data_dir("sf0.001"))
+    assert sum(plan.count("ArrowEvalPython") for plan in checkpointed) == 1
+    assert not any("CartesianProduct" in plan or "BroadcastNestedLoopJoin" in plan for plan in checkpointed)
+    parsing = next(plan for plan in checkpointed if "ArrowEvalPython" in plan)
+    assert "html_after_click" not in parsing and "IsNotNull(html)" in parsing
+
+
+@pytest.mark.parametrize("name", ["price_history", "availability_history"])
+def test_histories_parse_each_page_once(spark, name, checkpointed):
+    plans = checkpointed
     plans.append(_plan(getattr(jobs, name)(spark, data_dir("sf0.001"))))
     assert sum(plan.count("MapInPandas") for plan in plans) == 1 and "MapInPandas" not in plans[-1]
     assert not any("BatchEvalPython" in plan or "CartesianProduct" in plan for plan in plans)

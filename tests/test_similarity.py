@@ -8,8 +8,11 @@ import random
 
 from pyspark.sql import functions as F
 
+from vitrina import jobs
 from vitrina.operators import classify, similarity
 
+from conftest import data_dir
+
 
 def _words(rng, n):
     return [f"w{rng.randrange(400)}" for _ in range(n)]
@@ -106,6 +109,12 @@ def test_classifier_beats_majority_on_held_out(spark):
     assert accuracy > 0.9 > majority
 
 
+def test_wording_suggests_the_category(spark):
+    held = jobs.product_text_categories(spark, data_dir("sf0.1")).filter("held_out").checkpoint()
+    majority = held.groupBy("category_id").count().agg(F.max("count")).first()[0]
+    assert held.filter("correct").count() > 3 * majority
+
+
 def test_words_are_lower_cased_before_they_are_cut(spark):
     # Made-up texts: the superscript and the Roman numeral are no decimal digits, and a capital dotted I leaves a mark.
     rows = [(1, "10 a b"), (2, "10² a B"), (3, "10Ⅷ A b"), (4, "İs d٠"), (5, "i s D٠"), (6, "is d٠")]

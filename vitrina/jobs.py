@@ -639,3 +639,10 @@ def product_category_classifier(spark: SparkSession, root: str) -> DataFrame:
     _, predictions = classify.train_and_predict(
         classify.labelled_products(c.product, c.page, c.category))
     return predictions
+
+
+def product_text_categories(spark: SparkSession, root: str) -> DataFrame:
+    """The category that each product text's wording suggests, beside its own, to find misplaced products."""
+    from vitrina.operators import classify
+    texts = spark.read.parquet(f"{root.rstrip('/')}/product_text.parquet")
+    return classify.train_and_predict(classify.labelled_texts(texts))[1]

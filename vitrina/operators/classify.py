@@ -26,11 +26,16 @@ def labelled_products(product: DataFrame, page: DataFrame, category: DataFrame)
     prods = category_products(product.select("id", "page_id", "name", "manufacturer",
                                              "description_text"), page) \
         .join(known, "category_id", "left_semi")
+    return labelled_texts(prods)
+
+
+def labelled_texts(products: DataFrame) -> DataFrame:
+    """(product_id, category, text, held_out) of products that name their ``category_id`` themselves."""
     text = F.concat_ws(" ", "name", "manufacturer", "manufacturer", "description_text")
     held_out = F.pmod(F.xxhash64(F.lit("split"), F.col("id")), F.lit(5)) == 0
-    return prods.select(F.col("id").alias("product_id"),
-                        F.col("category_id").cast("string").alias("category"),
-                        text.alias("text"), held_out.alias("held_out"))
+    return products.select(F.col("id").alias("product_id"),
+                           F.col("category_id").cast("string").alias("category"),
+                           text.alias("text"), held_out.alias("held_out"))
 
 
 def category_pipeline(features: int = 1 << 15, smoothing: float = 0.1) -> Pipeline:
