@@ -131,3 +131,15 @@ def test_similar_texts_without_a_common_bucket_are_found(spark):
     # One band of 60 values is shared by equal sets only.
     groups = similarity.similar_text_groups(similarity.product_text(product), bands=1, rows=60)
     assert {tuple(r) for r in groups.collect()} == _pairwise_groups({pid: _sh(n, t) for pid, n, t in rows})
+
+
+def test_texts_are_linked_by_short_numbers(spark, monkeypatch):
+    # Made-up texts; whole digests in each row would triple what the joins move.
+    seen = []
+    find = similarity.links.similar_groups
+    monkeypatch.setattr(similarity.links, "similar_groups",
+                        lambda member, sets, *a, **k: seen.extend([member, sets]) or find(member, sets, *a, **k))
+    rows = [(None, "a b c d"), (5, "a b c d"), (5, "x y z"), (7, "x y z")]
+    got = similarity.similar_text_groups(spark.createDataFrame(rows, "id long, text string")).collect()
+    assert collections.Counter(map(tuple, got)) == collections.Counter([(None, 5, 2), (5, 5, 2), (5, 5, 2), (7, 5, 2)])
+    assert {dict(frame.dtypes)["node"] for frame in seen} == {"bigint"}
