@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 from contextlib import redirect_stdout
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -30,6 +31,18 @@ def test_deeply_nested_page_is_read_whole(spark):
     assert found.text == "inside" and found.error is None
 
 
+def test_workers_get_few_large_pages_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(extract, "SLICE", 1_000_000)  # to see batches as they come
+    pages = spark.range(0, 3000, numPartitions=1).select(F.repeat(F.lit("x"), 10_000).alias("html"))
+
+    def total(batches):
+        for batch in batches:
+            yield pd.DataFrame({"bytes": [batch["html"].str.len().sum()]})
+
+    sizes = [row.bytes for row in extract.parse_pages(pages, total, "bytes long").collect()]
+    assert sum(sizes) == 30_000_000 and max(sizes) < 10_000_000
+
+
 def test_record_with_an_error_is_no_product(spark):
     rows = spark.createDataFrame([("a", True, None), ("b", True, "ValueError: x"), ("c", False, None)],
                                  "url string, ready boolean, error string")

@@ -23,7 +23,8 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrina.llm.words import bound_batches, per_worker, slices
+from vitrina.llm.words import per_worker, slices
+from vitrina.session import bound_batches
 
 #: How byte-level tokenizers cut a text before encoding its pieces.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from vitrina.llm.byte_words import LETTERS, word_blocks
 from vitrina.llm.joins import narrow
-from vitrina.llm.words import bound_batches, slices
-from vitrina.session import checkpoint_root
+from vitrina.llm.words import slices
+from vitrina.session import bound_batches, checkpoint_root
 
 #: Counts that a task holds before it hands them on.
 MOST_HELD = 400_000

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrina.llm.words import bound_batches
+from vitrina.session import bound_batches
 
 
 class Ftrl:

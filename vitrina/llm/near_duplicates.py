@@ -29,9 +29,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrina.llm.joins import narrow
-from vitrina.llm.words import WordHasher, bound_batches, mix, slices, text_bytes, word_ngrams
+from vitrina.llm.words import WordHasher, mix, slices, text_bytes, word_ngrams
 from vitrina.operators.links import shared_buckets, similar_groups
-from vitrina.session import checkpoint_root
+from vitrina.session import bound_batches, checkpoint_root
 
 
 def shingle_sets(hasher: WordHasher, texts: pa.Array, width: int) -> list[np.ndarray]:

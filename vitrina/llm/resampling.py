@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from vitrina.llm.byte_words import LETTERS_AND_DIGITS, word_blocks
 from vitrina.llm.running import running_totals
-from vitrina.llm.words import bound_batches, slices
-from vitrina.session import checkpoint_root
+from vitrina.llm.words import slices
+from vitrina.session import bound_batches, checkpoint_root
 
 
 def ngram_hashes(text: bytes | None, longest: int) -> Iterator[list[list[int]]]:

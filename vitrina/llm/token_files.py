@@ -33,7 +33,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.llm.bpe import byte_letters
-from vitrina.llm.words import bound_batches, per_worker, slices
+from vitrina.llm.words import per_worker, slices
+from vitrina.session import bound_batches
 
 BITS = 20
 LANES = 4096

@@ -15,7 +15,6 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
 
 #: Bytes hashed at a time; working memory is about 40 times as much.
 BLOCK_BYTES = 1 << 20
@@ -148,17 +147,6 @@ def per_worker(key: Hashable, make: Callable[[], Any]) -> Any:
     return kept[key]
 
 
-def bound_batches(spark: SparkSession, most_bytes: int = 8 << 20) -> None:
-    """Let this session hand texts to Python in batches of 8 MB at most.
-
-    Spark's own limit is 64 MB, of which every running task holds several
-    copies, inside and outside the JVM.  A limit that the session set itself stays.
-    """
-    name = "spark.sql.execution.arrow.maxBytesPerBatch"
-    if spark.conf.get(name) == "67108864b":
-        spark.conf.set(name, f"{most_bytes}b")
-
-
 def parts(texts: pa.Array, most_bytes: int = 2 << 20) -> Iterator[pa.Array]:
     """A column in slices of about ``most_bytes``, one row at least: what working memory follows."""
     _, offsets = text_bytes(texts)

@@ -74,7 +74,7 @@ def needed_fetches(snapshot: DataFrame, page: DataFrame,
 
     docs = fetches.join(page.select("url").distinct(), "url", "left_semi").select(
         "url", "html", F.lit(None).cast("string").alias("html_after_click"), *ADDRESS)
-    parsed = docs.mapInPandas(extract.in_slices(_parse(profile)), extract.PRODUCT_FIELDS + ", file string, row long")
+    parsed = extract.parse_pages(docs, _parse(profile), extract.PRODUCT_FIELDS + ", file string, row long")
     ready = extract.ready_products(parsed).select(
         *ADDRESS, F.substring(clean_price("price_text"), 1, TEXT_LIMIT).alias("price_cleaned"), "size_labels", "disabled_labels")
     shown = placed.join(ready, [*ADDRESS]).groupBy("url", "fetched_at").agg(F.max(F.struct(

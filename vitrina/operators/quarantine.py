@@ -54,7 +54,7 @@ def classify_snapshots(snapshot: DataFrame, page_urls: DataFrame,
                            cheap.alias("_cheap"),
                            (F.coalesce(F.col("_product"), F.lit(False)) & cheap.isNull())
                            .alias("_parse"))
-    parsed = staged.mapInPandas(extract.in_slices(_parse_flagged(profile)), CLASSIFIED_FIELDS)
+    parsed = extract.parse_pages(staged, _parse_flagged(profile), CLASSIFIED_FIELDS)
     _, price_error = convert_price(F.substring(clean_price("price_text"), 1, TEXT_LIMIT),
                                    course, margin)
     reason = (F.when(F.col("_cheap").isNotNull(), F.col("_cheap"))

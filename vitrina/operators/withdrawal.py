@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrina.operators import extract, feed
-from vitrina.session import checkpoint_root
+from vitrina.session import bound_batches, checkpoint_root
 
 #: End of a complete document.
 COMPLETE = r"(?iU)</html>\s*\z"
@@ -29,6 +29,7 @@ def withdrawn_products(page: DataFrame, product: DataFrame, size: DataFrame, sna
     whose catalog page is missing have no ``category_id``.
     """
     checkpoint_root(product.sparkSession)
+    bound_batches(product.sparkSession)
     owned = product.select("id", "page_id", "url", F.coalesce("updated_at", "created_at").alias("written"))
     oldest = owned.groupBy("url").agg(F.min("written").alias("oldest"))
     fetches = snapshot.filter("html IS NOT NULL").join(oldest, "url").filter("fetched_at > oldest").select(
