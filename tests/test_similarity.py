@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from vitrina import jobs
 from vitrina.operators import classify, similarity
+from vitrina.operators.prefixes import possible_pairs
 
 from conftest import data_dir
 
@@ -143,3 +144,14 @@ def test_texts_are_linked_by_short_numbers(spark, monkeypatch):
     got = similarity.similar_text_groups(spark.createDataFrame(rows, "id long, text string")).collect()
     assert collections.Counter(map(tuple, got)) == collections.Counter([(None, 5, 2), (5, 5, 2), (5, 5, 2), (7, 5, 2)])
     assert {dict(frame.dtypes)["node"] for frame in seen} == {"bigint"}
+
+
+def test_sets_over_few_items_are_not_all_compared(spark):
+    draw = random.Random(5)
+    sets = [set(draw.sample(range(200), 50)) for _ in range(280)]
+    sets += [set(sorted(own)[2:]) | {200 + k} for k, own in enumerate(sets[:20])]
+    similar = {(a, b) for a in range(300) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    assert len(similar) == 20
+    table = spark.createDataFrame([(k, k, sorted(own)) for k, own in enumerate(sets)], "node long, label long, items array<long>")
+    pairs = {(max(row), min(row)) for row in possible_pairs(table, 80).collect()}
+    assert similar <= pairs and len(pairs) < 100

@@ -136,7 +136,9 @@ def _linked_groups(member: DataFrame, sets: DataFrame, percent: int, complete: b
         tried = pairs if tried is None else tried.union(pairs)
 
     if complete:
-        own = sets.select("node", "items") if labels is None else sets.select("node", "items").join(labels, "node", "left")
+        # Hashes suffice to find pairs, and take less room in the join than long items.
+        own = sets.select("node", F.transform("items", lambda item: F.xxhash64(item)).alias("items"))
+        own = own if labels is None else own.join(labels, "node", "left")
         own = own.withColumn("label", F.col("node") if labels is None else F.coalesce("label", "node"))
     else:
         state = _labelled(member, labels)
