@@ -14,6 +14,8 @@ from vitrina import jobs
 from vitrina.functions.prices import convert_price
 from vitrina.operators import extract, history, quarantine
 from vitrina.sources.catalog import Catalog
+from vitrina.sources.store import CatalogStore
+from vitrina.streaming.common import run_stream, snapshot_stream
 
 
 def test_deeply_nested_page_is_read_whole(spark):
@@ -43,6 +45,25 @@ def test_workers_get_few_large_pages_at_a_time(spark, monkeypatch):
     assert sum(sizes) == 30_000_000 and max(sizes) < 10_000_000
 
 
+def test_streams_hand_workers_few_large_pages_too(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(extract, "SLICE", 1_000_000)  # to see batches as they come
+    session = spark.newSession()  # where no other job has set a limit yet
+    session.range(0, 3000, numPartitions=1).select(F.repeat(F.lit("x"), 10_000).alias("html")) \
+        .write.parquet(f"{tmp_path}/source")
+
+    def total(batches):
+        for batch in batches:
+            yield pd.DataFrame({"bytes": [batch["html"].str.len().sum()]})
+
+    def handle(batch, tag):
+        return {"sizes": session.range(1).crossJoin(extract.parse_pages(batch.select("html"), total, "bytes long"))}
+
+    store = CatalogStore(session, f"{tmp_path}/store")
+    run_stream(snapshot_stream(session, f"{tmp_path}/source"), "sizes", store, handle).awaitTermination()
+    sizes = [row.bytes for row in store.read("sizes").collect()]
+    assert sum(sizes) == 30_000_000 and max(sizes) < 10_000_000
+
+
 def test_record_with_an_error_is_no_product(spark):
     rows = spark.createDataFrame([("a", True, None), ("b", True, "ValueError: x"), ("c", False, None)],
                                  "url string, ready boolean, error string")
